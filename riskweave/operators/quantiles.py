@@ -7,10 +7,12 @@ bracketing instead:
 
 1. one pass computes the count and ``percentile_approx`` just below and just
    above each wanted rank, a bracket that contains the exact value;
-2. one pass counts, per bracket, the rows below it and the rows and
-   (approximately) distinct values inside it, which also verifies it;
-3. a bracket that still holds too many distinct values is narrowed with
-   ``percentile_approx`` over its own rows, and step 2 repeats;
+2. one pass counts, per bracket, the rows below it and inside it, which
+   also verifies that it holds the wanted rank;
+3. a bracket that still holds too many rows is narrowed with
+   ``percentile_approx`` over its own rows, and step 2 repeats (when
+   narrowing stops shrinking a bracket because one value repeats a lot, its
+   distinct values are counted instead, and gathered when few);
 4. the value counts inside the brackets (a bounded set) are gathered and the
    exact order statistic is read off from the count below plus the running
    count inside.
@@ -33,8 +35,8 @@ from riskweave.functions.columns import measure
 
 #: Relative rank error asked of ``percentile_approx``.
 ACCURACY = 10_000
-#: Largest number of distinct values gathered for one bracket.
-MAX_BRACKET_DISTINCT = 100_000
+#: Largest number of rows (or distinct values) gathered for one bracket.
+MAX_BRACKET_ROWS = 200_000
 #: Grid used to narrow a bracket that is still too wide.
 _NARROW_GRID = [i / 256 for i in range(257)]
 _MAX_ROUNDS = 12
@@ -54,6 +56,7 @@ class _Target:
     below: int = 0
     inside: int = 0
     distinct: int = 0
+    previous_inside: int | None = None
     lo_value: float | None = None
     hi_value: float | None = None
 
@@ -81,8 +84,10 @@ class _Plan:
     def __init__(self, df: DataFrame, columns: Sequence[str], groups: Sequence[str]):
         self.groups = list(groups)
         self.columns = list(columns)
-        self.values = {i: measure(c) for i, c in enumerate(self.columns)}
-        self.df = df
+        # Clean each measure once, so later expressions stay small enough
+        # for whole-stage code generation.
+        self.df = df.select(*self.groups, *[measure(c).alias(f"_v{i}") for i, c in enumerate(self.columns)])
+        self.values = {i: F.col(f"_v{i}") for i in range(len(self.columns))}
 
     # -- values as (groups..., cid, v) rows, used when brackets differ per group
     def long_values(self) -> DataFrame:
@@ -113,7 +118,7 @@ class _Plan:
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
                     groups: Sequence[str] = (), accuracy: int = ACCURACY,
-                    max_bracket_distinct: int = MAX_BRACKET_DISTINCT,
+                    max_bracket_rows: int = MAX_BRACKET_ROWS,
                     ) -> dict[tuple, dict[str, tuple[int, list[float | None]]]]:
     """Exact interpolated quantiles of ``columns`` per group.
 
@@ -130,7 +135,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     for i, v in plan.values.items():
         aggs.append(F.count(v).alias(f"n{i}"))
         aggs.append(F.percentile_approx(v, fracs, accuracy).alias(f"pa{i}"))
-    first = (df.groupBy(*plan.groups).agg(*aggs) if plan.groups else df.agg(*aggs)).collect()
+    source = plan.df
+    first = (source.groupBy(*plan.groups).agg(*aggs) if plan.groups else source.agg(*aggs)).collect()
 
     result: dict[tuple, dict[str, tuple[int, list[float | None]]]] = {}
     targets: list[_Target] = []
@@ -151,21 +157,33 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
                 targets.append(t)
 
     pending = targets
+    if not plan.groups and targets and max(t.n for t in targets) * 10 <= max_bracket_rows * accuracy:
+        pending = _resolve_in_one_pass(plan, targets)
     for _ in range(_MAX_ROUNDS):
         if not pending:
             break
         _count_brackets(plan, pending)
-        recount, narrow, gather = [], [], []
+        recount, narrow, gather, stalled = [], [], [], []
         for t in pending:
             if not (t.below <= t.r_lo and t.below + t.inside > t.r_hi):
                 t.lo, t.hi = None, None          # bracket missed its rank: widen to all values
                 recount.append(t)
             elif t.lo is not None and t.lo == t.hi:
                 t.lo_value = t.hi_value = t.lo   # a single value fills the bracket
-            elif t.distinct > max_bracket_distinct:
-                narrow.append(t)
-            else:
+            elif t.inside <= max_bracket_rows:
                 gather.append(t)
+            elif t.previous_inside is not None and t.inside >= t.previous_inside:
+                stalled.append(t)
+            else:
+                narrow.append(t)
+        if stalled:
+            _count_distinct(plan, stalled)
+            for t in stalled:
+                if t.distinct > max_bracket_rows:
+                    raise RuntimeError("exact quantile bracket holds too many distinct values")
+            gather += stalled
+        for t in narrow:
+            t.previous_inside = t.inside
         _gather(plan, gather)
         _narrow(plan, narrow, accuracy)
         pending = recount + narrow
@@ -178,6 +196,66 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     return result
 
 
+def _resolve_in_one_pass(plan: _Plan, targets: list[_Target]) -> list[_Target]:
+    """Count below and gather inside every bracket with one aggregation.
+
+    Per column, a value inside any of its brackets is kept as is; any other
+    value is replaced by the index of the gap between bracket bounds it falls
+    in.  Grouping by (column, gap, value) then yields, in rows bounded by the
+    bracket sizes, both the count below each bracket and the value counts
+    inside it.  Only used while the brackets are known to be small (the
+    column has at most ``max_bracket_rows * accuracy / 10`` values); targets
+    it cannot resolve are returned.
+    """
+    by_column: dict[int, list[_Target]] = {}
+    for t in targets:
+        by_column.setdefault(t.cid, []).append(t)
+    parts, bounds = [], {}
+    for cid, ts in by_column.items():
+        v = plan.values[cid]
+        edges = sorted({b for t in ts for b in (t.lo, t.hi)})
+        bounds[cid] = edges
+        gap = F.lit(0)
+        for edge in edges:
+            gap = gap + (v >= F.lit(edge)).cast("int")
+        inside = F.lit(False)
+        for t in ts:
+            inside = inside | _between(v, t.lo, t.hi)
+        # One narrow branch per column: a columnar scan reads only that column.
+        parts.append(plan.df.where(v.isNotNull()).select(
+            F.lit(cid).alias("cid"), F.when(inside, F.lit(-1)).otherwise(gap).alias("gap"),
+            F.when(inside, v).alias("v")))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionAll(p)
+    rows = union.groupBy("cid", "gap", "v").count().collect()
+    per_column: dict[int, list] = {}
+    for r in rows:
+        per_column.setdefault(r["cid"], []).append((r["gap"], r["v"], r["count"]))
+    unresolved = []
+    for cid, ts in by_column.items():
+        edges = bounds[cid]
+        groups = per_column.get(cid, [])
+        values = sorted((v, c) for g, v, c in groups if g == -1)
+        for t in ts:
+            below = sum(c for g, v, c in groups
+                        if (g == -1 and v < t.lo) or (g != -1 and g < len(edges) and edges[g] <= t.lo))
+            inside = [(v, c) for v, c in values if t.lo <= v <= t.hi]
+            t.below, t.inside = below, sum(c for _, c in inside)
+            if not (t.below <= t.r_lo and t.below + t.inside > t.r_hi):
+                unresolved.append(t)
+                continue
+            seen = t.below
+            for value, count in inside:
+                if t.lo_value is None and seen + count > t.r_lo:
+                    t.lo_value = value
+                if seen + count > t.r_hi:
+                    t.hi_value = value
+                    break
+                seen += count
+    return unresolved
+
+
 def _count_brackets(plan: _Plan, targets: list[_Target]) -> None:
     """Rows below, rows inside and distinct values inside each bracket."""
     if not plan.groups:
@@ -185,44 +263,54 @@ def _count_brackets(plan: _Plan, targets: list[_Target]) -> None:
         for k, t in enumerate(targets):
             v = plan.values[t.cid]
             inside = _between(v, t.lo, t.hi)
-            aggs += [F.count_if(_below(v, t.lo)).alias(f"b{k}"),
-                     F.count_if(inside).alias(f"i{k}"),
-                     F.approx_count_distinct(F.when(inside, v)).alias(f"d{k}")]
+            aggs += [F.count_if(_below(v, t.lo)).alias(f"b{k}"), F.count_if(inside).alias(f"i{k}")]
         row = plan.df.agg(*aggs).collect()[0]
         for k, t in enumerate(targets):
-            t.below, t.inside, t.distinct = int(row[f"b{k}"]), int(row[f"i{k}"]), int(row[f"d{k}"])
+            t.below, t.inside = int(row[f"b{k}"]), int(row[f"i{k}"])
         return
     v = F.col("v")
     lo, hi = F.col("lo"), F.col("hi")
     inside = (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
     rows = (plan.joined(targets).groupBy("tid")
             .agg(F.count_if(lo.isNotNull() & (v < lo)).alias("below"),
-                 F.count_if(inside).alias("inside"),
-                 F.approx_count_distinct(F.when(inside, v)).alias("distinct"))
+                 F.count_if(inside).alias("inside"))
             .collect())
     by_tid = {r["tid"]: r for r in rows}
     for k, t in enumerate(targets):
         r = by_tid.get(k)
-        t.below, t.inside, t.distinct = (0, 0, 0) if r is None else (
-            int(r["below"]), int(r["inside"]), int(r["distinct"]))
+        t.below, t.inside = (0, 0) if r is None else (int(r["below"]), int(r["inside"]))
+
+
+def _hits(plan: _Plan, targets: list[_Target]) -> DataFrame:
+    """(tid, v) for every present value inside a target's bracket."""
+    if not plan.groups:
+        any_hit = F.lit(False)
+        for t in targets:
+            any_hit = any_hit | _between(plan.values[t.cid], t.lo, t.hi)
+        items = F.array(*[
+            F.when(_between(plan.values[t.cid], t.lo, t.hi),
+                   F.struct(F.lit(k).alias("tid"), plan.values[t.cid].alias("v")))
+            for k, t in enumerate(targets)])
+        return (plan.df.where(any_hit).select(F.explode(items).alias("s"))
+                .where(F.col("s").isNotNull()).select("s.tid", "s.v"))
+    v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
+    return (plan.joined(targets)
+            .where((lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi)))
+            .select("tid", "v"))
+
+
+def _count_distinct(plan: _Plan, targets: list[_Target]) -> None:
+    rows = _hits(plan, targets).groupBy("tid").agg(F.approx_count_distinct("v").alias("d")).collect()
+    found = {r["tid"]: int(r["d"]) for r in rows}
+    for k, t in enumerate(targets):
+        t.distinct = found.get(k, 0)
 
 
 def _gather(plan: _Plan, targets: list[_Target]) -> None:
     """Collect the value counts inside each (narrow) bracket and resolve ranks."""
     if not targets:
         return
-    if not plan.groups:
-        items = F.array(*[
-            F.struct(F.lit(k).alias("tid"), plan.values[t.cid].alias("v"),
-                     _between(plan.values[t.cid], t.lo, t.hi).alias("hit"))
-            for k, t in enumerate(targets)])
-        hits = (plan.df.select(F.explode(F.filter(items, lambda s: s["hit"])).alias("s"))
-                .select("s.tid", "s.v"))
-    else:
-        v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
-        hits = (plan.joined(targets)
-                .where((lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi)))
-                .select("tid", "v"))
+    hits = _hits(plan, targets)
     rows = hits.groupBy("tid", "v").count().collect()
     per_target: dict[int, list[tuple[float, int]]] = {}
     for r in rows:

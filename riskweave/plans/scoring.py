@@ -118,7 +118,7 @@ r AS (SELECT RequestId, arg_min_null(features, ReceivedAt) AS features, count(*)
       FROM score_requests GROUP BY RequestId),
 o AS (SELECT r.*, CASE WHEN features IS NULL THEN 'missing_features'
                       WHEN len(features) <> len(m.weights) THEN 'wrong_length'
-                      WHEN len(list_filter(features, x -> x IS NULL OR isnan(x))) > 0 THEN 'missing_value'
+                      WHEN len(list_filter(features, lambda x: x IS NULL OR isnan(x))) > 0 THEN 'missing_value'
                       ELSE 'accepted' END AS outcome FROM r, m)
 SELECT outcome, CAST(count(*) AS BIGINT) AS requests, CAST(sum(deliveries) AS BIGINT) AS deliveries
 FROM o GROUP BY outcome
