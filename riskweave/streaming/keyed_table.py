@@ -1,0 +1,84 @@
+"""A table keyed by some columns, updated by micro-batches, exactly once.
+
+Each committed micro-batch writes a full snapshot of the table into its own
+folder ``epoch=<batch id>``; a snapshot counts once its ``_SUCCESS`` marker
+exists.  A batch is merged into the newest snapshot of an *earlier* batch,
+so when Structured Streaming replays a batch after a failure it rebuilds the
+same snapshot from the same base: nothing is applied twice and nothing is
+lost, while the stream's own progress lives in its checkpoint.
+
+Rewriting the snapshot costs one pass over the table per micro-batch, which
+suits tables keyed by customer or request; a transactional table format
+with MERGE would update only the changed files.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PREFIX = "epoch="
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = list(key)
+        self._written: list[int] = []
+
+    # -- file system access through Hadoop, so any cluster file system works
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return root.getFileSystem(conf), root, jvm
+
+    def versions(self) -> list[int]:
+        """Committed snapshot ids, ascending."""
+        fs, root, jvm = self._fs()
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(_PREFIX):
+                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+                if fs.exists(marker):
+                    found.append(int(name[len(_PREFIX):]))
+        return sorted(found)
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{_PREFIX}{version}"
+
+    def read(self) -> DataFrame | None:
+        """The newest committed snapshot, or None before the first batch."""
+        versions = self.versions()
+        return self.spark.read.parquet(self._folder(versions[-1])) if versions else None
+
+    def merge(self, updates: DataFrame, batch_id: int,
+              combine: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None) -> None:
+        """Write the snapshot of ``batch_id``: the previous snapshot merged with ``updates``.
+
+        Without ``combine``, rows of ``updates`` replace stored rows with the
+        same key and add new keys.
+        """
+        earlier = [v for v in self.versions() if v < batch_id]
+        base = self.spark.read.parquet(self._folder(earlier[-1])) if earlier else None
+        if combine is not None:
+            merged = combine(base, updates)
+        elif base is None:
+            merged = updates
+        else:
+            merged = base.join(updates.select(*self.key), self.key, "left_anti").unionByName(updates)
+        merged.write.mode("overwrite").parquet(self._folder(batch_id))
+        self._written.append(batch_id)
+        self._drop_superseded()
+
+    def _drop_superseded(self) -> None:
+        """Delete snapshots this object wrote in this run once two newer ones exist."""
+        fs, _, jvm = self._fs()
+        while len(self._written) > 2:
+            old = self._written.pop(0)
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self._folder(old)), True)
