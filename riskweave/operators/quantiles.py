@@ -185,7 +185,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
         for t in narrow:
             t.previous_inside = t.inside
         _gather(plan, gather)
-        _narrow(plan, narrow, accuracy)
+        _narrow(plan, narrow, max(accuracy, ACCURACY))
         pending = recount + narrow
     if pending:
         raise RuntimeError("exact quantile brackets did not converge")

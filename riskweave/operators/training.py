@@ -61,15 +61,32 @@ def labelled_rows(txns: DataFrame, runs: DataFrame) -> DataFrame:
 
 def training_table(txns: DataFrame, runs: DataFrame) -> DataFrame:
     """Labelled rows with every feature gap filled by that feature's exact median over the rows."""
-    rows = labelled_rows(txns, runs)
+    rows = _cached(labelled_rows(txns, runs))
     filled = ExactMedianImputer(inputCols=FEATURES).fit(rows).transform(rows)
     return filled.select("TransactionId", KEY, *FEATURES, LABEL)
 
 
-def _prepared(df: DataFrame) -> DataFrame:
-    """Checkpoint to shared storage, then cache for the fits' repeated passes."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+#: Rows per partition of a table the fits scan many times.
+ROWS_PER_PARTITION = 1_000_000
+
+
+def _prepared(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Checkpoint to shared storage, then cache for the fits' repeated passes.
+
+    The table is spread over at least as many partitions as the cluster has
+    cores (and one per million rows beyond that), so every pass of every fit
+    runs in parallel even when the statistics before it ran in few tasks.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = rows if rows is not None else df.count()
+    parts = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_PARTITION))
+    return df.repartition(parts).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _cached(df: DataFrame) -> DataFrame:
+    """Cache an intermediate that several statistics passes read."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def logistic_estimator(c_value: float = 1.0) -> PenalizedLogisticRegression:
@@ -80,7 +97,7 @@ def logistic_estimator(c_value: float = 1.0) -> PenalizedLogisticRegression:
 def forest_estimator(num_trees: int = 100, max_depth: int = 5) -> tuple[Pipeline, RandomForestClassifier]:
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees,
                                 maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=SEED,
-                                cacheNodeIds=True, maxMemoryInMB=512)
+                                cacheNodeIds=True, maxMemoryInMB=1024)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     return Pipeline(stages=[assembler, rf]), rf
 
@@ -106,7 +123,7 @@ class SearchResult:
         return self.params[self.best_index]
 
 
-def search(train: DataFrame, folds: int = 5, parallelism: int = 4,
+def search(train: DataFrame, folds: int = 5, parallelism: int = 8,
            logistic_grid=LOGISTIC_GRID, forest_grid=FOREST_GRID) -> list[SearchResult]:
     """Cross-validated grid search of both model kinds on a table with a ``fold`` column.
 
@@ -142,7 +159,7 @@ def search(train: DataFrame, folds: int = 5, parallelism: int = 4,
 
 def search_table(txns: DataFrame, runs: DataFrame, test_share: float = 0.2, folds: int = 5) -> DataFrame:
     """Training rows (ids not held out), gaps filled with training medians, with label and fold."""
-    rows = labelled_rows(txns, runs).where(~is_test("TransactionId", SEED, test_share))
+    rows = _cached(labelled_rows(txns, runs).where(~is_test("TransactionId", SEED, test_share)))
     imputer = ExactMedianImputer(inputCols=FEATURES).fit(rows)
     train = imputer.transform(rows)
     fold_table = stratified_folds(train, "TransactionId", LABEL, folds, SEED)
@@ -150,7 +167,7 @@ def search_table(txns: DataFrame, runs: DataFrame, test_share: float = 0.2, fold
             .withColumn("label", F.col(LABEL).cast("double")))
 
 
-def grid_search(txns: DataFrame, runs: DataFrame, parallelism: int = 4) -> DataFrame:
+def grid_search(txns: DataFrame, runs: DataFrame, parallelism: int = 8) -> DataFrame:
     """One row per grid setting: model, params, position, mean CV ROC AUC, is_best."""
     train = _prepared(search_table(txns, runs))
     try:
@@ -166,7 +183,7 @@ def grid_search(txns: DataFrame, runs: DataFrame, parallelism: int = 4) -> DataF
 
 
 def train_and_select(txns: DataFrame, runs: DataFrame, model_path: str, test_share: float = 0.2,
-                     folds: int = 5, parallelism: int = 4) -> DataFrame:
+                     folds: int = 5, parallelism: int = 8) -> DataFrame:
     """Search both kinds, evaluate the winners on held-out ids, save and verify the better one.
 
     The saved model is a ``PipelineModel`` of the median imputer fitted on
@@ -174,7 +191,7 @@ def train_and_select(txns: DataFrame, runs: DataFrame, model_path: str, test_sha
     Returns one row per kind with the held-out metrics and the CV AUC.
     """
     spark = txns.sparkSession
-    rows = labelled_rows(txns, runs).withColumn("is_test", is_test("TransactionId", SEED, test_share))
+    rows = _cached(labelled_rows(txns, runs).withColumn("is_test", is_test("TransactionId", SEED, test_share)))
     train_rows = rows.where(~F.col("is_test"))
     imputer = ExactMedianImputer(inputCols=FEATURES).fit(train_rows)
     train = imputer.transform(train_rows)
@@ -206,6 +223,7 @@ def train_and_select(txns: DataFrame, runs: DataFrame, model_path: str, test_sha
     finally:
         train.unpersist()
         test.unpersist()
+        rows.unpersist()
     return spark.createDataFrame(
         [tuple(o) for o in out],
         "model string, params string, accuracy double, precision double, recall double, "
