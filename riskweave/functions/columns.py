@@ -40,6 +40,11 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(days)
 
 
+def date_from_parts(year: str | Column, month: str | Column, day: str | Column) -> Column:
+    """A date from year, month and day columns; an impossible date raises under ANSI mode."""
+    return F.make_date(_col(year), _col(month), _col(day))
+
+
 def utc_hour(ts: str | Column) -> Column:
     """Hour of day, 0 to 23, of a timestamp in UTC."""
     micros_of_day = F.pmod(F.unix_micros(_col(ts)), F.lit(MICROS_PER_DAY))

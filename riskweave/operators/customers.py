@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.columns import measure, utc_date
+from riskweave.functions.columns import date_from_parts, measure, utc_date
 
 KEY = "CustomerId"
 AGGREGATE_COLUMNS = ["TotalAmount", "AvgAmount", "StdAmount", "TxnCount"]
@@ -40,15 +40,23 @@ def aggregate_exprs(amount: str = "Amount") -> list[Column]:
     ]
 
 
+#: Date part columns an enriched table may carry instead of a start time.
+DATE_PARTS = ("TxnYear", "TxnMonth", "TxnDay")
+
+
 def rfm_exprs(snapshot: dt.date | str, amount: str = "Amount",
-              start_time: str = "TransactionStartTime") -> list[Column]:
+              start_time: str | None = "TransactionStartTime") -> list[Column]:
     """Recency in days at ``snapshot``, row count and signed sum of present amounts.
 
     Recency uses the UTC date of the latest start time; it is negative for
     payments after the snapshot and null when every start time is null.
+    With ``start_time=None`` the date comes from the year, month and day
+    columns of an already enriched table.
     """
+    last_day = (utc_date(F.max(start_time)) if start_time is not None
+                else F.max(date_from_parts(*DATE_PARTS)))
     return [
-        F.datediff(_as_date(snapshot), utc_date(F.max(start_time))).alias("Recency"),
+        F.datediff(_as_date(snapshot), last_day).alias("Recency"),
         F.count(F.lit(1)).alias("Frequency"),
         F.coalesce(F.sum(measure(amount)), F.lit(0.0)).alias("Monetary"),
     ]
@@ -65,7 +73,13 @@ def customer_aggregates(txns: DataFrame, key: str = KEY, amount: str = "Amount")
 
 def customer_rfm(txns: DataFrame, snapshot: dt.date | str, key: str = KEY,
                  amount: str = "Amount", start_time: str = "TransactionStartTime") -> DataFrame:
-    """One row per customer: Recency, Frequency, Monetary at ``snapshot``."""
+    """One row per customer: Recency, Frequency, Monetary at ``snapshot``.
+
+    A table without the start time but with TxnYear, TxnMonth and TxnDay
+    (for example the output of ``time_features``) is accepted too.
+    """
+    if start_time not in txns.columns and all(c in txns.columns for c in DATE_PARTS):
+        start_time = None
     return with_customer(txns, key).groupBy(key).agg(*rfm_exprs(snapshot, amount, start_time))
 
 

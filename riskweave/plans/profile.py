@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskweave.operators import activity, profiling
 from riskweave.operators.features import CategoryOneHot, ExactMedianImputer, PopulationStandardScaler
@@ -253,3 +254,48 @@ SELECT g."column", CAST(g.bin AS INTEGER) AS bin, g.lo + (g.bin - 1) * g.w AS lo
        CAST(coalesce(c.n, 0) AS BIGINT) AS count
 FROM g LEFT JOIN c ON c."column" = g."column" AND c.bin = g.bin
 """
+
+
+def _as_col(c):
+    return F.col(c) if isinstance(c, str) else c
+
+
+def _long(df: DataFrame, section: str, column, item, value, text=None) -> DataFrame:
+    as_col = _as_col
+    return df.select(F.lit(section).alias("section"), as_col(column).cast("string").alias("column"),
+                     as_col(item).cast("string").alias("item"), as_col(value).cast("double").alias("value"),
+                     (as_col(text).cast("string") if text is not None else F.lit(None).cast("string")).alias("text"))
+
+
+def profile_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole exploratory profile as one long table: section, column, item, value, text.
+
+    Sections: preview rows (as JSON text), overview, summary statistics,
+    histograms, densities, category counts, correlations, missing values and
+    box statistics, each computed by its own job above.
+    """
+    txns = _txns(spark, tables_dir)
+    parts = [
+        _long(profiling.preview(txns), "preview", F.lit(None), "position", F.lit(None),
+              F.to_json(F.struct(*[F.col(c) for c in txns.columns]))),
+    ]
+    overview = profiling.table_overview(txns)
+    parts += [_long(overview, "overview", "column", F.lit(k), k, "data_type") for k in ("rows", "non_null")]
+    summary = profiling.summary_statistics(txns)
+    parts += [_long(summary, "summary", "column", F.lit(k), k)
+              for k in ("count", "mean", "std", "min", "p25", "p50", "p75", "max")]
+    parts.append(_long(profiling.histogram(txns, MEASURES), "histogram", "column", "bin", "count",
+                       F.format_string("[%s, %s)", F.col("lower"), F.col("upper"))))
+    parts.append(_long(profiling.density_curve(txns, MEASURES), "density", "column", "point", "density",
+                       F.col("x").cast("string")))
+    parts.append(_long(profiling.category_counts(txns), "category_counts", "column", "value", "count"))
+    parts.append(_long(profiling.correlation_matrix(txns, MEASURES), "correlation", "column_a", "column_b",
+                       "correlation"))
+    parts.append(_long(profiling.missing_values(txns), "missing_values", "column", F.lit("missing"), "missing"))
+    box = profiling.box_statistics(txns, MEASURES)
+    parts += [_long(box, "box", "column", F.lit(k), k) for k in
+              ("q1", "median", "q3", "lower_fence", "upper_fence", "lower_whisker", "upper_whisker", "outliers")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -56,3 +56,9 @@ def test_attach_aggregates_keeps_every_customer_row(spark, edge_rows):
     assert out.columns[:5] == ["CustomerId", "TotalAmount", "AvgAmount", "StdAmount", "TxnCount"]
     per_customer = out.groupBy("CustomerId").agg({"TotalAmount": "max", "TransactionId": "count"}).collect()
     assert {r["CustomerId"]: r["count(TransactionId)"] for r in per_customer} == {10: 2, 20: 2, 30: 1, 40: 1}
+
+
+def test_rfm_from_date_parts_equals_rfm_from_timestamp(spark, edge_rows):
+    from riskweave.operators.features import time_features
+    snap = dt.date(2025, 7, 1)
+    assert rows_of(cust.customer_rfm(time_features(edge_rows), snap)) == rows_of(cust.customer_rfm(edge_rows, snap))
