@@ -299,3 +299,82 @@ def profile_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+_COLUMNS = ("TransactionId, BatchId, AccountId, SubscriptionId, CustomerId, CurrencyCode, CountryCode, ProviderId, "
+            "ProductId, ProductCategory, ChannelId")
+
+TIME_FEATURES_SQL = f"""
+SELECT {_COLUMNS}, Amount, Value, PricingStrategy, FraudResult, ReceivedAt,
+       CAST(timezone('UTC', TransactionStartTime) AS DATE) AS TxnDate,
+       CAST(hour(timezone('UTC', TransactionStartTime)) AS INTEGER) AS TxnHour,
+       CAST(day(timezone('UTC', TransactionStartTime)) AS INTEGER) AS TxnDay,
+       CAST(month(timezone('UTC', TransactionStartTime)) AS INTEGER) AS TxnMonth,
+       CAST(year(timezone('UTC', TransactionStartTime)) AS INTEGER) AS TxnYear
+FROM transactions
+"""
+
+SELECT_FEATURES_SQL = "SELECT Amount, Value, PricingStrategy, FraudResult FROM transactions"
+
+_MEDIANS = f"""(SELECT quantile_cont({_AMOUNT}, 0.5) AS ma, quantile_cont({_VALUE}, 0.5) AS mv FROM transactions)"""
+
+IMPUTE_MEDIAN_SQL = f"""
+SELECT {_COLUMNS}, CAST(coalesce({_AMOUNT}, ma) AS DOUBLE) AS Amount, CAST(coalesce({_VALUE}, mv) AS DOUBLE) AS Value,
+       TransactionStartTime, PricingStrategy, FraudResult, ReceivedAt
+FROM transactions, {_MEDIANS} m
+"""
+
+STANDARDIZE_SQL = f"""
+WITH s AS (SELECT avg({_AMOUNT}) AS am, stddev_pop({_AMOUNT}) AS asd, avg({_VALUE}) AS vm, stddev_pop({_VALUE}) AS vsd
+           FROM transactions)
+SELECT {_COLUMNS},
+       CAST(CASE WHEN {_AMOUNT} IS NULL THEN NULL WHEN asd = 0 THEN 0 ELSE ({_AMOUNT} - am) / asd END AS DOUBLE) AS Amount,
+       CAST(CASE WHEN {_VALUE} IS NULL THEN NULL WHEN vsd = 0 THEN 0 ELSE ({_VALUE} - vm) / vsd END AS DOUBLE) AS Value,
+       TransactionStartTime, PricingStrategy, FraudResult, ReceivedAt
+FROM transactions, s
+"""
+
+PREPROCESS_SQL = f"""
+WITH f AS (SELECT t.*, coalesce({_AMOUNT}, ma) AS fa, coalesce({_VALUE}, mv) AS fv FROM transactions t, {_MEDIANS} m),
+s AS (SELECT avg(fa) AS am, stddev_pop(fa) AS asd, avg(fv) AS vm, stddev_pop(fv) AS vsd FROM f)
+SELECT CustomerId, TransactionId, BatchId, AccountId, SubscriptionId, CurrencyCode, CountryCode, ProviderId, ProductId,
+       ProductCategory, ChannelId,
+       CAST(CASE WHEN asd = 0 THEN 0 ELSE (fa - am) / asd END AS DOUBLE) AS Amount,
+       CAST(CASE WHEN vsd = 0 THEN 0 ELSE (fv - vm) / vsd END AS DOUBLE) AS Value,
+       TransactionStartTime, PricingStrategy, FraudResult, ReceivedAt
+FROM f, s
+"""
+
+TABLE_OVERVIEW_SQL = """
+SELECT CAST(position AS INTEGER) AS position, "column", data_type, CAST(rows AS BIGINT) AS rows, CAST(non_null AS BIGINT) AS non_null
+FROM (SELECT * FROM (VALUES
+  (1, 'TransactionId', 'bigint'), (2, 'BatchId', 'bigint'), (3, 'AccountId', 'bigint'), (4, 'SubscriptionId', 'bigint'),
+  (5, 'CustomerId', 'bigint'), (6, 'CurrencyCode', 'string'), (7, 'CountryCode', 'int'), (8, 'ProviderId', 'string'),
+  (9, 'ProductId', 'string'), (10, 'ProductCategory', 'string'), (11, 'ChannelId', 'string'), (12, 'Amount', 'double'),
+  (13, 'Value', 'double'), (14, 'TransactionStartTime', 'timestamp'), (15, 'PricingStrategy', 'int'),
+  (16, 'FraudResult', 'int'), (17, 'ReceivedAt', 'timestamp')) v(position, "column", data_type)) c
+JOIN (SELECT count(*) AS rows,
+       [count(TransactionId), count(BatchId), count(AccountId), count(SubscriptionId), count(CustomerId),
+        count(CurrencyCode), count(CountryCode), count(ProviderId), count(ProductId), count(ProductCategory),
+        count(ChannelId), count(CASE WHEN NOT isnan(Amount) THEN 1 END), count(CASE WHEN NOT isnan(Value) THEN 1 END),
+        count(TransactionStartTime), count(PricingStrategy), count(FraudResult), count(ReceivedAt)] AS counts
+      FROM transactions) t ON TRUE
+CROSS JOIN LATERAL (SELECT t.counts[c.position] AS non_null) x
+"""
+
+_NUMERIC = ["TransactionId", "BatchId", "AccountId", "SubscriptionId", "CustomerId", "CountryCode", "Amount", "Value",
+            "PricingStrategy", "FraudResult"]
+
+SUMMARY_STATISTICS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", CAST(count(x) AS BIGINT) AS count, CAST(avg(x) AS DOUBLE) AS mean,
+       CAST(stddev_samp(x) AS DOUBLE) AS std, CAST(min(x) AS DOUBLE) AS min,
+       CAST(quantile_cont(x, 0.25) AS DOUBLE) AS p25, CAST(quantile_cont(x, 0.5) AS DOUBLE) AS p50,
+       CAST(quantile_cont(x, 0.75) AS DOUBLE) AS p75, CAST(max(x) AS DOUBLE) AS max
+FROM (SELECT CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END AS x FROM transactions) t"""
+    for c in _NUMERIC)
+
+OUTLIER_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", TransactionId, CustomerId, ReceivedAt, x AS value
+FROM (SELECT TransactionId, CustomerId, ReceivedAt, CASE WHEN NOT isnan({c}) THEN {c} END AS x FROM transactions) t,
+     (SELECT quantile_cont(CASE WHEN NOT isnan({c}) THEN {c} END, 0.25) AS q1,
+             quantile_cont(CASE WHEN NOT isnan({c}) THEN {c} END, 0.75) AS q3 FROM transactions) q
+WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)""" for c in ("Amount", "Value"))

@@ -123,3 +123,87 @@ o AS (SELECT r.*, CASE WHEN features IS NULL THEN 'missing_features'
 SELECT outcome, CAST(count(*) AS BIGINT) AS requests, CAST(sum(deliveries) AS BIGINT) AS deliveries
 FROM o GROUP BY outcome
 """
+
+_FEATURES = """(SELECT CustomerId,
+       CAST(DATE '2025-07-01' - max(CAST(timezone('UTC', TransactionStartTime) AS DATE)) AS INTEGER) AS Recency,
+       count(*) AS Frequency, coalesce(sum(a), 0) AS Monetary, coalesce(sum(a), 0) AS TotalAmount,
+       avg(a) AS AvgAmount, stddev_samp(a) AS StdAmount, count(a) AS TxnCount
+FROM (SELECT *, CASE WHEN NOT isnan(Amount) THEN Amount END AS a FROM transactions WHERE CustomerId IS NOT NULL) t
+GROUP BY CustomerId)"""
+
+_CURRENT = """(SELECT CustomerId, arg_max(is_high_risk, (SnapshotDate, RunId)) AS label
+               FROM risk_label_runs GROUP BY CustomerId)"""
+
+
+def _score_sql_any(model: str, row: str) -> str:
+    """The same for models with six or seven inputs."""
+    def terms(k):
+        return " + ".join(
+            f"{model}.weights[{i + 1}] * (CASE {model}.feature_names[{i + 1}] "
+            + " ".join(f"WHEN '{c}' THEN CAST({row}.{c} AS DOUBLE)" for c in
+                       ("Recency", "Frequency", "Monetary", "TotalAmount", "AvgAmount", "StdAmount", "TxnCount"))
+            + " END)" for i in range(k))
+    return (f"CASE len({model}.weights) WHEN 7 THEN 1 / (1 + exp(-({model}.intercept + {terms(7)}))) "
+            f"WHEN 6 THEN 1 / (1 + exp(-({model}.intercept + {terms(6)}))) END")
+
+
+SCORE_CUSTOMERS_SQL = f"""
+WITH m AS {_PRODUCTION}, f AS {_FEATURES},
+s AS (SELECT f.CustomerId, m.version, {_score_sql_any('m', 'f')} AS p FROM f, m)
+SELECT CustomerId, CAST(version AS BIGINT) AS model_version, CAST(p AS DOUBLE) AS risk_probability,
+       CAST(CASE WHEN p IS NULL THEN NULL WHEN p > 0.5 THEN 1 ELSE 0 END AS INTEGER) AS is_high_risk
+FROM s
+"""
+
+CLASSIFICATION_METRICS_SQL = f"""
+WITH m AS {_PRODUCTION}, f AS {_FEATURES}, l AS {_CURRENT},
+s AS (SELECT l.label, {_score_sql_any('m', 'f')} AS p FROM f JOIN l USING (CustomerId), m),
+c AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = 1 AND p > 0.5) AS tp,
+             count(*) FILTER (WHERE label = 0 AND p > 0.5) AS fp,
+             count(*) FILTER (WHERE label = 1 AND p <= 0.5) AS fn,
+             count(*) FILTER (WHERE (p > 0.5) = (label = 1)) AS correct FROM s WHERE p IS NOT NULL),
+r AS (SELECT n, correct, coalesce(tp / nullif(tp + fp, 0), 0) AS pr, coalesce(tp / nullif(tp + fn, 0), 0) AS rc FROM c)
+SELECT CAST(n AS BIGINT) AS n, CAST(coalesce(correct / nullif(n, 0), 0) AS DOUBLE) AS accuracy,
+       CAST(pr AS DOUBLE) AS precision, CAST(rc AS DOUBLE) AS recall,
+       CAST(coalesce(2 * pr * rc / nullif(pr + rc, 0), 0) AS DOUBLE) AS f1_score
+FROM r
+"""
+
+ROC_AUC_SQL = f"""
+WITH m AS {_PRODUCTION}, f AS {_FEATURES}, l AS {_CURRENT},
+s AS (SELECT l.label, {_score_sql_any('m', 'f')} AS p FROM f JOIN l USING (CustomerId), m),
+k AS (SELECT label, rank() OVER (ORDER BY p) + (count(*) OVER (PARTITION BY p) - 1) / 2.0 AS r
+      FROM s WHERE p IS NOT NULL),
+c AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = 1) AS pos,
+             sum(r) FILTER (WHERE label = 1) AS rsum FROM k)
+SELECT CAST(n AS BIGINT) AS n, CAST(pos AS BIGINT) AS positives,
+       CAST(CASE WHEN pos > 0 AND n > pos THEN (rsum - pos * (pos + 1) / 2.0) / (pos * (n - pos)) END AS DOUBLE) AS roc_auc
+FROM c
+"""
+
+SCORE_BATCH_SQL = f"""
+WITH m AS {_PRODUCTION},
+r AS (SELECT RequestId, min(ReceivedAt) AS ReceivedAt, arg_min_null(CustomerId, ReceivedAt) AS CustomerId,
+             arg_min_null(features, ReceivedAt) AS features FROM score_requests GROUP BY RequestId),
+o AS (SELECT r.*, m.version, m.intercept, m.weights,
+             CASE WHEN features IS NULL THEN 'missing_features'
+                  WHEN len(features) <> len(m.weights) THEN 'wrong_length'
+                  WHEN len(list_filter(features, lambda x: x IS NULL OR isnan(x))) > 0 THEN 'missing_value'
+             END AS reason FROM r, m),
+s AS (SELECT *, CASE WHEN reason IS NULL THEN
+        1 / (1 + exp(-(intercept + list_sum(list_transform(range(1, len(weights) + 1),
+                                                           lambda i: weights[i] * features[i]))))) END AS p FROM o)
+SELECT RequestId, CustomerId, ReceivedAt, CAST(version AS BIGINT) AS model_version, CAST(p AS DOUBLE) AS risk_probability,
+       CAST(CASE WHEN p IS NULL THEN NULL WHEN p > 0.5 THEN 1 ELSE 0 END AS INTEGER) AS is_high_risk,
+       reason AS reject_reason
+FROM s
+"""
+
+SCORE_HISTOGRAM_SQL = f"""
+WITH b AS ({SCORE_BATCH_SQL}),
+c AS (SELECT least(CAST(floor(risk_probability * 10) AS INTEGER) + 1, 10) AS bin, count(*) AS n
+      FROM b WHERE reject_reason IS NULL GROUP BY 1)
+SELECT CAST(g.bin AS INTEGER) AS bin, (g.bin - 1) / 10 AS lower, g.bin / 10 AS upper,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS requests
+FROM range(1, 11) g(bin) LEFT JOIN c ON c.bin = g.bin
+"""
