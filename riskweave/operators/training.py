@@ -158,12 +158,15 @@ def search(train: DataFrame, folds: int = 5, parallelism: int = 8,
 
 
 def search_table(txns: DataFrame, runs: DataFrame, test_share: float = 0.2, folds: int = 5) -> DataFrame:
-    """Training rows (ids not held out), gaps filled with training medians, with label and fold."""
-    rows = _cached(labelled_rows(txns, runs).where(~is_test("TransactionId", SEED, test_share)))
-    imputer = ExactMedianImputer(inputCols=FEATURES).fit(rows)
-    train = imputer.transform(rows)
-    fold_table = stratified_folds(train, "TransactionId", LABEL, folds, SEED)
-    return (train.join(fold_table.select("TransactionId", "fold"), "TransactionId")
+    """Rows of the training table whose ids are not held out, with label and fold.
+
+    Gaps are filled as in :func:`training_table` (medians over all labelled
+    rows); :func:`train_and_select` instead fits its imputer on the training
+    rows only, because it saves that imputer with the model.
+    """
+    rows = training_table(txns, runs).where(~is_test("TransactionId", SEED, test_share))
+    fold_table = stratified_folds(rows, "TransactionId", LABEL, folds, SEED)
+    return (rows.join(fold_table.select("TransactionId", "fold"), "TransactionId")
             .withColumn("label", F.col(LABEL).cast("double")))
 
 
