@@ -170,11 +170,12 @@ def search_table(txns: DataFrame, runs: DataFrame, test_share: float = 0.2, fold
             .withColumn("label", F.col(LABEL).cast("double")))
 
 
-def grid_search(txns: DataFrame, runs: DataFrame, parallelism: int = 8) -> DataFrame:
+def grid_search(txns: DataFrame, runs: DataFrame, parallelism: int = 8, logistic_grid=LOGISTIC_GRID,
+                forest_grid=FOREST_GRID) -> DataFrame:
     """One row per grid setting: model, params, position, mean CV ROC AUC, is_best."""
     train = _prepared(search_table(txns, runs))
     try:
-        results = search(train, parallelism=parallelism)
+        results = search(train, parallelism=parallelism, logistic_grid=logistic_grid, forest_grid=forest_grid)
     finally:
         train.unpersist()
     rows = []
@@ -186,7 +187,8 @@ def grid_search(txns: DataFrame, runs: DataFrame, parallelism: int = 8) -> DataF
 
 
 def train_and_select(txns: DataFrame, runs: DataFrame, model_path: str, test_share: float = 0.2,
-                     folds: int = 5, parallelism: int = 8) -> DataFrame:
+                     folds: int = 5, parallelism: int = 8, logistic_grid=LOGISTIC_GRID,
+                     forest_grid=FOREST_GRID) -> DataFrame:
     """Search both kinds, evaluate the winners on held-out ids, save and verify the better one.
 
     The saved model is a ``PipelineModel`` of the median imputer fitted on
@@ -204,7 +206,7 @@ def train_and_select(txns: DataFrame, runs: DataFrame, model_path: str, test_sha
     test = _prepared(rows.where(F.col("is_test")).withColumn("label", F.col(LABEL).cast("double"))
                      .withColumn("_row", F.monotonically_increasing_id()))
     try:
-        results = search(train, folds, parallelism)
+        results = search(train, folds, parallelism, logistic_grid, forest_grid)
         counts = class_counts(test, "label")
         out, fitted = [], []
         for r in results:
