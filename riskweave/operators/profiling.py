@@ -66,13 +66,14 @@ def table_overview(df: DataFrame) -> DataFrame:
 def summary_statistics(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per numeric column."""
     cols = list(columns) if columns is not None else numeric_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        x = measure(c)
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-    moments = df.agg(*aggs).collect()[0]
-    quartiles = exact_quantiles(df, cols, QUARTILES).get((), {})
+    extra = {}
+    for i in range(len(cols)):
+        x = F.col(f"_v{i}")
+        extra.update({f"n{i}": F.count(x), f"m{i}": F.avg(x), f"s{i}": F.stddev_samp(x),
+                      f"lo{i}": F.min(x), f"hi{i}": F.max(x)})
+    # Moments ride along in the quantiles' first pass: one scan fewer.
+    quartiles = exact_quantiles(df, cols, QUARTILES, extra=extra).get((), {})
+    moments = extra["values"].get((), {})
     rows = []
     for i, c in enumerate(cols):
         q = quartiles.get(c, (0, [None, None, None]))[1]

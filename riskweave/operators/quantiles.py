@@ -118,13 +118,17 @@ class _Plan:
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
                     groups: Sequence[str] = (), accuracy: int = ACCURACY,
-                    max_bracket_rows: int = MAX_BRACKET_ROWS,
+                    max_bracket_rows: int = MAX_BRACKET_ROWS, extra: dict | None = None,
                     ) -> dict[tuple, dict[str, tuple[int, list[float | None]]]]:
     """Exact interpolated quantiles of ``columns`` per group.
 
     Returns ``{group_tuple: {column: (count, [quantile per prob])}}`` where
     ``count`` is the number of present values; quantiles are None when the
     count is 0.  Groups compare null-safely, so a null key is its own group.
+    ``extra`` maps names to aggregate expressions over the cleaned columns
+    (``_v0``, ``_v1``, ... in column order) computed in the same first pass;
+    their values are stored back into ``extra`` per group as
+    ``extra["values"][group][name]``.
     """
     plan = _Plan(df, columns, groups)
     margin = 4.0 / accuracy
@@ -135,8 +139,14 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     for i, v in plan.values.items():
         aggs.append(F.count(v).alias(f"n{i}"))
         aggs.append(F.percentile_approx(v, fracs, accuracy).alias(f"pa{i}"))
+    named = dict(extra or {})
+    named.pop("values", None)
+    aggs += [expr.alias(f"extra_{name}") for name, expr in named.items()]
     source = plan.df
     first = (source.groupBy(*plan.groups).agg(*aggs) if plan.groups else source.agg(*aggs)).collect()
+    if extra is not None:
+        extra["values"] = {tuple(row[g] for g in plan.groups): {name: row[f"extra_{name}"] for name in named}
+                           for row in first}
 
     result: dict[tuple, dict[str, tuple[int, list[float | None]]]] = {}
     targets: list[_Target] = []
