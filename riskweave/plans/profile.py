@@ -378,3 +378,17 @@ FROM (SELECT TransactionId, CustomerId, ReceivedAt, CASE WHEN NOT isnan({c}) THE
      (SELECT quantile_cont(CASE WHEN NOT isnan({c}) THEN {c} END, 0.25) AS q1,
              quantile_cont(CASE WHEN NOT isnan({c}) THEN {c} END, 0.75) AS q3 FROM transactions) q
 WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)""" for c in ("Amount", "Value"))
+
+ONE_HOT_SQL = """
+WITH v AS (SELECT list(DISTINCT ProductCategory ORDER BY ProductCategory) FILTER (WHERE ProductCategory IS NOT NULL) AS vocab,
+                  bool_or(ProductCategory IS NULL) AS has_null FROM transactions),
+l AS (SELECT coalesce(vocab, []) AS vocab, has_null,
+             len(coalesce(vocab, [])) + CASE WHEN has_null THEN 1 ELSE 0 END AS k FROM v)
+SELECT TransactionId, BatchId, AccountId, SubscriptionId, CustomerId, CurrencyCode, CountryCode, ProviderId, ProductId,
+       ChannelId, Amount, Value, TransactionStartTime, PricingStrategy, FraudResult, ReceivedAt,
+       CAST(list_transform(range(1, k + 1), lambda i:
+            CASE WHEN (t.ProductCategory IS NULL AND has_null AND i = k)
+                   OR (t.ProductCategory IS NOT NULL AND i = list_position(vocab, t.ProductCategory))
+                 THEN 1.0 ELSE 0.0 END) AS DOUBLE[]) AS ProductCategory_vector
+FROM transactions t, l
+"""
