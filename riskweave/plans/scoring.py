@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -67,11 +68,18 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("prediction", (F.col("p") > 0.5).cast("int"))
             .persist(StorageLevel.MEMORY_AND_DISK))
     metrics = {r["version"]: r for r in _metrics(long, "label", "prediction", ("version",)).collect()}
+
+    def version_auc(m: sc.RegisteredModel) -> float | None:
+        if m.version not in metrics:
+            return None
+        return _auc(long.where(F.col("version") == m.version), "label", "p")
+
+    # The versions' exact AUCs are independent Spark jobs; submit them together.
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(models)))) as pool:
+        aucs = list(pool.map(version_auc, models))
     rows = []
-    for m in models:
-        part = long.where(F.col("version") == m.version)
+    for m, auc in zip(models, aucs):
         r = metrics.get(m.version)
-        auc = _auc(part, "label", "p") if r is not None else None
         rows.append([m.version, m.stage, int(r["n"]) if r else 0, r["accuracy"] if r else 0.0,
                      r["precision"] if r else 0.0, r["recall"] if r else 0.0, r["f1_score"] if r else 0.0, auc])
     long.unpersist()
