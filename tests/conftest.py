@@ -15,10 +15,8 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="riskweave-tests-")
-        session.conf.set("spark.checkpoint.dir", path)
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    configured = session.conf.get("spark.checkpoint.dir", None)
+    session.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskweave-tests-"))
     yield session
 
 
