@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from riskweave.llm.decontamination import benchmark_leaks
 from riskweave.llm.exact_dedup import exact_duplicates
+from riskweave.llm.html_text import extract_text
+from riskweave.llm.licenses import license_notices
 from riskweave.llm.packing import pack_documents
 from riskweave.llm.quality import Network, crc_remainder, fit_quality, quality_score
 from riskweave.llm.simhash import near_duplicates
@@ -64,3 +66,13 @@ def stored_token_ids(spark: SparkSession, tables: str) -> DataFrame:
     write_token_store(_documents(spark, tables), path, tokenizer_file("byte_bpe_50k.json"))
     return (read_token_store(spark, path)
             .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(spark.read.parquet(f"{tables}/pages.parquet"))
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """The license notices in all documents."""
+    return license_notices(_documents(spark, tables))
