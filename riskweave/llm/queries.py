@@ -12,6 +12,7 @@ from riskweave.llm.licenses import license_notices
 from riskweave.llm.packing import pack_documents
 from riskweave.llm.quality import Network, crc_remainder, fit_quality, quality_score
 from riskweave.llm.simhash import near_duplicates
+from riskweave.llm.substring_dedup import repeated_passages
 from riskweave.llm.token_ids import tokenizer_file
 from riskweave.llm.token_store import read_token_store, write_token_store
 from riskweave.session import new_output_dir
@@ -76,3 +77,9 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """The license notices in all documents."""
     return license_notices(_documents(spark, tables))
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one holds."""
+    return (repeated_passages(_documents(spark, tables))
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
