@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskweave.llm.decontamination import benchmark_leaks
 from riskweave.llm.exact_dedup import exact_duplicates
 from riskweave.llm.html_text import extract_text
+from riskweave.llm.language_model import score_texts
 from riskweave.llm.licenses import license_notices
 from riskweave.llm.packing import pack_documents
 from riskweave.llm.quality import Network, crc_remainder, fit_quality, quality_score
@@ -83,3 +84,10 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without the passages that an earlier one holds."""
     return (repeated_passages(_documents(spark, tables))
             .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
+
+
+def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document is; a seventh of the ids is held out from training."""
+    held_out = F.coalesce(crc_remainder("doc_id", 7) == 2, F.lit(False))
+    scored = score_texts(_documents(spark, tables), ~held_out, tokenizer_file("byte_bpe_50k.json"))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
