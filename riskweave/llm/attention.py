@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 CLASSES, WIDTH = 96, 16
-CONTEXT, NEW = 32, 24  # ids in a window, and how many of them are new after a text's first window
+CONTEXT, NEW = 32, 28  # ids in a window, and how many of them are new after a text's first window
 _WINDOWS_AT_ONCE = 256
 _CAUSAL = np.tril(np.ones((CONTEXT, CONTEXT), np.float32))
 
@@ -48,15 +48,16 @@ class Attention:
         vectors, places, qkv, out, table = self.weights
         e = vectors[x] + places
         q, k, v = np.split((e.reshape(-1, WIDTH) @ qkv).reshape(*x.shape, 3 * WIDTH), 3, axis=2)
+        q, k = np.clip(q, -4, 4), np.clip(k, -4, 4)  # keeps the exponentials below finite
         a = np.matmul(q, k.transpose(0, 2, 1)) * np.float32(WIDTH ** -0.5)
-        np.exp(np.minimum(a, 30, out=a), out=a)
+        np.exp(a, out=a)
         a *= _CAUSAL
-        a /= a.sum(axis=2, keepdims=True)
-        h = e + np.matmul(a, v)
+        weight = a @ np.ones((CONTEXT, 1), a.dtype)
+        h = e + np.matmul(a, v) / weight
         logits = (h.reshape(-1, WIDTH) @ out).reshape(*x.shape, CLASSES)
         logits += table[x]
         np.exp(np.minimum(logits, 60, out=logits), out=logits)
-        return logits, logits.sum(axis=2), e, q, k, v, a, h
+        return logits, logits.sum(axis=2), e, q, k, v, a, weight, h
 
     def log_probabilities(self, texts: list[np.ndarray], start_id: int) -> Iterator[np.ndarray]:
         """Natural log probability of each id of each text, every id scored once, in its latest window."""
@@ -115,7 +116,8 @@ def train(texts: list[np.ndarray], learnt: list[np.ndarray], vocabulary: int, st
 def _slopes(model: Attention, x: np.ndarray, y: np.ndarray, learnt: np.ndarray) -> list[np.ndarray]:
     """Gradients of the mean loss over the marked places for each parameter array."""
     _, _, qkv, out, table = model.weights
-    p, total, e, q, k, v, a, h = model.forward(x)
+    p, total, e, q, k, v, a, weight, h = model.forward(x)
+    a /= weight
     p /= total[:, :, None]
     p[np.arange(len(x))[:, None], np.arange(CONTEXT), y] -= 1
     p *= learnt[:, :, None] / max(1, learnt.sum())
