@@ -30,11 +30,10 @@ def _marked(text: Column) -> Column:
 
     A name is a capitalised word that continues a sentence: it follows a lower-case word or a comma.
     """
-    for pattern, mark in ((rf"(?<=\p{{N}} ?)(?i:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", UNIT),
-                          (r"(?<![\p{L}\p{N}])(?<!\p{N}[.,])(?=\p{N})", NUMBER),
-                          (r"(?<=[\p{Ll},;]\s)(?=\p{Lu}\p{Ll})", NAME)):
-        text = F.regexp_replace(text, pattern, mark + ("$0" if mark == UNIT else ""))
-    return F.ltrim(F.regexp_replace(text, rf"(?<=\p{{N}}){UNIT}", f" {UNIT}"))
+    # each pattern starts with a character, so most of the text is passed over quickly
+    text = F.regexp_replace(text, rf"(\p{{N}}) ?((?i:{'|'.join(UNITS)}))(?![\p{{L}}\p{{N}}])", f"$1 {UNIT}$2")
+    text = F.regexp_replace(text, r"\p{N}(?<![\p{L}\p{N}].)(?<!\p{N}[.,].)", f"{NUMBER}$0")
+    return F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},;]\s.)(?=\p{Ll})", f"{NAME}$0")
 
 
 def _words(marked: Column) -> Column:
