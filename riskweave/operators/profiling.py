@@ -139,6 +139,8 @@ def histogram(df: DataFrame, columns: Sequence[str] = ("Amount", "Value"), bins:
         lo_expr = F.when(F.col("column") == c, F.lit(lo)).otherwise(lo_expr)
         w_expr = F.when(F.col("column") == c, F.lit(w)).otherwise(w_expr)
     grid = spark.createDataFrame(grid_rows, "column string, bin int, lower double, upper double")
+    if not grid_rows:
+        return grid.withColumn("count", F.lit(0).cast("long"))
     counts = (_long_measures(df, [c for c in columns if ranges[c][0] > 0])
               .select("column", F.least(F.floor((F.col("x") - lo_expr) / w_expr).cast("int") + 1,
                                         F.lit(bins)).alias("bin"))

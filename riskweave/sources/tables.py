@@ -28,16 +28,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def same_path(a: str, b: str) -> bool:
-    """True when two paths name the same location."""
-    def norm(p: str) -> str:
+def overlaps(a: str, b: str) -> bool:
+    """True when two paths name the same location or one lies inside the other."""
+    def parts(p: str) -> list[str]:
         p = p[len("file:"):] if p.startswith("file:") else p
-        return os.path.normpath(os.path.abspath(p)) if "://" not in p else p.rstrip("/")
-    return norm(a) == norm(b)
+        return (os.path.normpath(os.path.abspath(p)) if "://" not in p else p.rstrip("/")).split("/")
+    one, other = parts(a), parts(b)
+    shared = min(len(one), len(other))
+    return one[:shared] == other[:shared]
 
 
 def refuse_overwriting_input(output_path: str, *input_paths: str) -> None:
-    """Refuse to write over an input: the job would destroy its own source."""
+    """Refuse to write over, around or into an input: the job would destroy its own source."""
     for src in input_paths:
-        if src and same_path(output_path, src):
-            raise ValueError(f"output path {output_path!r} is the input path; refusing to overwrite it")
+        if src and overlaps(output_path, src):
+            raise ValueError(f"output path {output_path!r} overlaps the input path {src!r}; refusing to overwrite it")

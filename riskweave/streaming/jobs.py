@@ -48,7 +48,7 @@ def customer_aggregates_stream(spark: SparkSession, source_dir: str, output_path
     """Keep per-customer amount aggregates current in a table keyed by CustomerId."""
     records = read_stream(spark, source_dir, schemas.TRANSACTIONS, file_glob)
     aggs = records.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*aggregate_exprs())
-    table = KeyedTable(spark, output_path, [KEY])
+    table = KeyedTable(spark, output_path, [KEY], checkpoint)
     return _run(aggs, checkpoint, lambda df, batch_id: table.merge(df, batch_id), "update", once)
 
 
@@ -60,7 +60,7 @@ def customer_rfm_stream(spark: SparkSession, source_dir: str, output_path: str,
              .agg(F.max("TransactionStartTime").alias("last_start"),
                   F.count(F.lit(1)).alias("Frequency"),
                   F.coalesce(F.sum(measure("Amount")), F.lit(0.0)).alias("Monetary")))
-    table = KeyedTable(spark, output_path, [KEY])
+    table = KeyedTable(spark, output_path, [KEY], checkpoint)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         rows = df.select(KEY, F.datediff(F.lit(snapshot), utc_date("last_start")).alias("Recency"),
@@ -79,7 +79,7 @@ def upsert_transactions_stream(spark: SparkSession, source_dir: str, output_path
     rule, which is idempotent, so replaying records changes nothing.
     """
     records = read_stream(spark, source_dir, schemas.TRANSACTIONS, file_glob)
-    table = KeyedTable(spark, output_path, ["TransactionId"])
+    table = KeyedTable(spark, output_path, ["TransactionId"], checkpoint)
 
     def combine(base: DataFrame | None, batch: DataFrame) -> DataFrame:
         rows = batch if base is None else base.unionByName(batch)
@@ -101,7 +101,7 @@ def score_stream(spark: SparkSession, source_dir: str, output_path: str, checkpo
     first = (requests.groupBy("RequestId")
              .agg(F.min(F.struct("ReceivedAt", "CustomerId", "features")).alias("first"))
              .select("RequestId", "first.ReceivedAt", "first.CustomerId", "first.features"))
-    table = KeyedTable(spark, output_path, ["RequestId"])
+    table = KeyedTable(spark, output_path, ["RequestId"], checkpoint)
     n = len(model.weights)
 
     def handle(df: DataFrame, batch_id: int) -> None:
@@ -121,7 +121,7 @@ def label_runs_stream(spark: SparkSession, source_dir: str, output_path: str, ch
                       file_glob: str | None = None, once: bool = True):
     """Upsert labelling runs, as they land, into the current label per customer."""
     runs = read_stream(spark, source_dir, schemas.RISK_LABEL_RUNS, file_glob)
-    table = KeyedTable(spark, output_path, [KEY])
+    table = KeyedTable(spark, output_path, [KEY], checkpoint)
 
     def combine(base: DataFrame | None, batch: DataFrame) -> DataFrame:
         return merge_label_runs(batch, base)

@@ -1,11 +1,11 @@
 """A table keyed by some columns, updated by micro-batches, exactly once.
 
 Each committed micro-batch writes a full snapshot of the table into its own
-folder ``epoch=<batch id>``; a snapshot counts once its ``_SUCCESS`` marker
-exists.  A batch is merged into the newest snapshot of an *earlier* batch,
-so when Structured Streaming replays a batch after a failure it rebuilds the
-same snapshot from the same base: nothing is applied twice and nothing is
-lost, while the stream's own progress lives in its checkpoint.
+folder, named by a commit number that only grows, the writer and its batch id; a
+snapshot counts once its ``_SUCCESS`` marker exists.  A batch is merged into the
+newest snapshot.  When Structured Streaming replays a batch that this writer has
+committed, nothing is applied twice; a stream with a new checkpoint is a new writer,
+so its batches, numbered from zero again, merge into what is there.
 
 Rewriting the snapshot costs one pass over the table per micro-batch, which
 suits tables keyed by customer or request; a transactional table format
@@ -14,19 +14,23 @@ with MERGE would update only the changed files.
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PREFIX = "epoch="
+_NAME = re.compile(r"commit=(\d+)_(\w*)_(\d+)")
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], writer: str = ""):
+        """``writer`` tells apart the streams that write to the table: a stream's checkpoint location."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
-        self._written: list[int] = []
+        self.writer = hashlib.sha256(writer.encode()).hexdigest()[:16]
+        self._written: list[tuple[int, str, int]] = []
 
     # -- file system access through Hadoop, so any cluster file system works
     def _fs(self):
@@ -35,22 +39,22 @@ class KeyedTable:
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         return root.getFileSystem(conf), root, jvm
 
-    def versions(self) -> list[int]:
-        """Committed snapshot ids, ascending."""
+    def versions(self) -> list[tuple[int, str, int]]:
+        """Committed snapshots in order: commit number, writer and batch id."""
         fs, root, jvm = self._fs()
         if not fs.exists(root):
             return []
         found = []
         for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_PREFIX):
+            name = _NAME.fullmatch(status.getPath().getName())
+            if status.isDirectory() and name:
                 marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
                 if fs.exists(marker):
-                    found.append(int(name[len(_PREFIX):]))
+                    found.append((int(name[1]), name[2], int(name[3])))
         return sorted(found)
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{_PREFIX}{version}"
+    def _folder(self, version: tuple[int, str, int]) -> str:
+        return "{}/commit={}_{}_{}".format(self.path, *version)
 
     def read(self) -> DataFrame | None:
         """The newest committed snapshot, or None before the first batch."""
@@ -59,21 +63,24 @@ class KeyedTable:
 
     def merge(self, updates: DataFrame, batch_id: int,
               combine: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None) -> None:
-        """Write the snapshot of ``batch_id``: the previous snapshot merged with ``updates``.
+        """Write a new snapshot, the newest one merged with ``updates``, unless the batch is committed already.
 
         Without ``combine``, rows of ``updates`` replace stored rows with the
         same key and add new keys.
         """
-        earlier = [v for v in self.versions() if v < batch_id]
-        base = self.spark.read.parquet(self._folder(earlier[-1])) if earlier else None
+        versions = self.versions()
+        if any(v[1:] == (self.writer, batch_id) for v in versions):
+            return
+        base = self.spark.read.parquet(self._folder(versions[-1])) if versions else None
+        version = (versions[-1][0] + 1 if versions else 0, self.writer, batch_id)
         if combine is not None:
             merged = combine(base, updates)
         elif base is None:
             merged = updates
         else:
             merged = base.join(updates.select(*self.key), self.key, "left_anti").unionByName(updates)
-        merged.write.mode("overwrite").parquet(self._folder(batch_id))
-        self._written.append(batch_id)
+        merged.write.mode("overwrite").parquet(self._folder(version))
+        self._written.append(version)
         self._drop_superseded()
 
     def _drop_superseded(self) -> None:

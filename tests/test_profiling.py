@@ -114,3 +114,8 @@ def test_preview_in_stored_order(spark, sf001):
     from riskweave.sources.tables import read_table
     out = profiling.preview(read_table(spark, sf001, "transactions")).orderBy("position").collect()
     assert [r["TransactionId"] for r in out] == first and [r["position"] for r in out] == [1, 2, 3, 4, 5]
+
+
+def test_histogram_of_empty_columns_has_no_rows(spark):
+    df = spark.createDataFrame([(None, float("nan"))], "Amount double, Value double")
+    assert profiling.histogram(df).collect() == []

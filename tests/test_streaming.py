@@ -91,3 +91,24 @@ def test_label_runs_stream_reloads_idempotently(spark, scratch):
     jobs.label_runs_stream(spark, source, out, ck, file_glob="part-*.parquet")
     from riskweave.operators.labels import current_labels
     assert rows_of(KeyedTable(spark, out, ["CustomerId"]).read()) == rows_of(current_labels(runs))
+
+
+def test_a_new_checkpoint_merges_into_the_existing_table(spark, scratch):
+    first, second = (os.path.join(scratch, name) for name in ("first", "second"))
+    out = os.path.join(scratch, "payments")
+    for folder, start in ((first, 0), (second, 20)):
+        os.makedirs(folder)
+        write_parts(payments(spark, start, 17), folder, 0, 2)
+        jobs.upsert_transactions_stream(spark, folder, out, folder + "_ck", file_glob="part-*.parquet")
+    everything = payments(spark, 0, 17).unionByName(payments(spark, 20, 17))
+    assert rows_of(KeyedTable(spark, out, ["TransactionId"]).read()) == rows_of(latest_per_key(everything))
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "t"), ["k"], "a")
+    rows = lambda *r: spark.createDataFrame(r, "k long, v long")
+    table.merge(rows((1, 1), (2, 1)), 0)
+    table.merge(rows((2, 2)), 1)
+    table.merge(rows((2, 2)), 1)
+    KeyedTable(spark, table.path, ["k"], "b").merge(rows((3, 3)), 0)
+    assert rows_of(table.read()) == [(1, 1), (2, 2), (3, 3)] and len(table.versions()) == 3
