@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from riskweave.functions.columns import measure, utc_date
+from riskweave.session import shuffle_partitions
 
 KEY = "CustomerId"
 
@@ -89,10 +90,12 @@ def attach_risk_label(txns: DataFrame, labels: DataFrame, key: str = KEY) -> Dat
     """Every transaction with its customer's current label (null when none).
 
     Any label the rows already carry is dropped first, so the column is
-    replaced, never duplicated.  A left equi-join keeps the row count.
+    replaced, never duplicated.  A left equi-join keeps the row count; the
+    labels are dealt anew before it, so it can split a heavy customer.
     """
     rows = txns.drop("is_high_risk")
-    return rows.join(labels.select(key, "is_high_risk"), key, "left").select(*rows.columns, "is_high_risk")
+    current = labels.select(key, "is_high_risk").repartition(shuffle_partitions(txns))
+    return rows.join(current, key, "left").select(*rows.columns, "is_high_risk")
 
 
 def rfm_as_of_runs(txns: DataFrame, runs: DataFrame, snapshots: list | None = None) -> DataFrame:

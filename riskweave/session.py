@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are designed for.  Adaptive execution re-plans joins at
 #: run time: it turns a join into a broadcast only when the measured side is
@@ -63,3 +63,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the shared folder for one job run."""
     return os.path.join(shared_dir(spark), "riskweave", f"{name}-{uuid.uuid4().hex}")
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that the session's shuffles deal rows to."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,7 +1,10 @@
 """Physical plans of the row-level jobs: built-in expressions only, pushdown and partial aggregation."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from riskweave.operators.customers import attach_aggregates
+from riskweave.operators.labels import attach_risk_label
 from riskweave.plans import customers, labels, profile, scoring
 
 ROW_LEVEL_JOBS = {
@@ -44,3 +47,30 @@ def test_joins_back_to_payments_use_no_window(spark, sf001):
     # A window over all of a customer's payments would put a heavy customer in one task.
     for job in (customers.attach_aggregates, labels.attach_risk_label, labels.rfm_as_of_runs):
         assert "Window" not in plan_text(job(spark, sf001))
+
+
+SPLIT_EARLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+
+@pytest.mark.parametrize("job", ["aggregates", "label"])
+def test_joins_split_a_heavy_customer(spark, job):
+    before = {name: spark.conf.get(name, None) for name in SPLIT_EARLY}
+    try:
+        for name, value in SPLIT_EARLY.items():
+            spark.conf.set(name, value)
+        # two thirds of these made-up payments belong to one customer
+        txns = spark.range(0, 60_000, 1, 6).select(
+            F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id")).alias("CustomerId"), F.rand(1).alias("Amount"))
+        labels = txns.groupBy("CustomerId").agg(F.lit(1).alias("is_high_risk"))
+        joined = attach_aggregates(txns) if job == "aggregates" else attach_risk_label(txns, labels)
+        assert len(joined.collect()) == 60_000
+        assert "skew=true" in plan_text(joined)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
