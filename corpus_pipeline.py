@@ -8,7 +8,6 @@ Rows without an id cannot be named by a decision on groups, so these stages keep
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskweave.llm.decontamination import benchmark_leaks
 from riskweave.llm.exact_dedup import exact_duplicates
