@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.columns import measure, present, utc_date, utc_hour
-from riskweave.operators.quantiles import exact_quantiles
+from riskweave.functions.columns import measure, utc_date, utc_hour
+from riskweave.operators.quantiles import grouped_quantiles
 
 #: Theta sketch size (log2 of nominal entries): exact below 16,384 distinct
 #: keys, relative standard error about 0.8% above.
@@ -79,8 +79,7 @@ def category_amount_statistics(txns: DataFrame, category: str = "ProductCategory
     stats = (txns.groupBy(category)
              .agg(F.count(amt).alias("count"), F.avg(amt).alias("mean"), F.stddev_samp(amt).alias("std"),
                   F.min(amt).alias("min"), F.max(amt).alias("max")))
-    medians = exact_quantiles(txns.where(present("Amount")), ["Amount"], [0.5], groups=[category])
-    rows = [(g[0], values["Amount"][1][0]) for g, values in medians.items()]
-    table = txns.sparkSession.createDataFrame(rows, f"`{category}` string, median double")
-    joined = stats.join(F.broadcast(table), stats[category].eqNullSafe(table[category]), "left")
+    medians = (grouped_quantiles(txns, "Amount", [0.5], [category])
+               .select(F.col(category).alias("_key"), F.col("quantiles")[0].alias("median")))
+    joined = stats.join(medians, stats[category].eqNullSafe(medians["_key"]), "left")
     return joined.select(stats[category], "count", "mean", "std", "min", "median", "max")

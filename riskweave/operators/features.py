@@ -52,8 +52,7 @@ class ExactMedianImputer(Estimator, HasInputCols, DefaultParamsReadable, Default
 
     def _fit(self, dataset: DataFrame) -> "ExactMedianImputerModel":
         cols = self.getInputCols()
-        found = exact_quantiles(dataset, cols, [0.5]).get((), {})
-        medians = {c: found[c][1][0] if c in found else None for c in cols}
+        medians = {c: q[0] for c, (_, q) in exact_quantiles(dataset, cols, [0.5]).items()}
         return ExactMedianImputerModel(inputCols=cols, stats=json.dumps(medians))
 
 

@@ -72,13 +72,12 @@ def summary_statistics(df: DataFrame, columns: Sequence[str] | None = None) -> D
         extra.update({f"n{i}": F.count(x), f"m{i}": F.avg(x), f"s{i}": F.stddev_samp(x),
                       f"lo{i}": F.min(x), f"hi{i}": F.max(x)})
     # Moments ride along in the quantiles' first pass: one scan fewer.
-    quartiles = exact_quantiles(df, cols, QUARTILES, extra=extra).get((), {})
-    moments = extra["values"].get((), {})
+    quartiles = exact_quantiles(df, cols, QUARTILES, extra=extra)
     rows = []
     for i, c in enumerate(cols):
-        q = quartiles.get(c, (0, [None, None, None]))[1]
-        rows.append((c, int(moments[f"n{i}"]), moments[f"m{i}"], moments[f"s{i}"], moments[f"lo{i}"],
-                     q[0], q[1], q[2], moments[f"hi{i}"]))
+        q = quartiles[c][1]
+        rows.append((c, int(extra[f"n{i}"]), extra[f"m{i}"], extra[f"s{i}"], extra[f"lo{i}"],
+                     q[0], q[1], q[2], extra[f"hi{i}"]))
     return df.sparkSession.createDataFrame(
         rows, "column string, count bigint, mean double, std double, min double, "
               "p25 double, p50 double, p75 double, max double")
@@ -260,8 +259,8 @@ def _box_from_quartiles(df: DataFrame, quartiles: dict[str, tuple[float, float,
 
 
 def exact_quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float, float]]:
-    found = exact_quantiles(df, columns, QUARTILES).get((), {})
-    return {c: tuple(found[c][1]) for c in columns if c in found and found[c][0] > 0}
+    found = exact_quantiles(df, columns, QUARTILES)
+    return {c: tuple(q) for c, (n, q) in found.items() if n > 0}
 
 
 def box_statistics(df: DataFrame, columns: Sequence[str] = ("Amount", "Value")) -> DataFrame:

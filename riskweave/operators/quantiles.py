@@ -1,367 +1,177 @@
 """Exact quantiles without merging every distinct value into one task.
 
-Spark's ``percentile`` aggregate is exact but keeps a map of every distinct
-value of a group in one buffer, which one task must merge; for a data-sized
-column that is the whole column.  Here the exact order statistic is found by
-bracketing instead:
-
-1. one pass computes the count and ``percentile_approx`` just below and just
-   above each wanted rank, a bracket that contains the exact value;
-2. one pass counts, per bracket, the rows below it and inside it, which
-   also verifies that it holds the wanted rank;
-3. a bracket that still holds too many rows is narrowed with
-   ``percentile_approx`` over its own rows, and step 2 repeats (when
-   narrowing stops shrinking a bracket because one value repeats a lot, its
-   distinct values are counted instead, and gathered when few);
-4. the value counts inside the brackets (a bounded set) are gathered and the
-   exact order statistic is read off from the count below plus the running
-   count inside.
-
-Quantiles use linear interpolation between closest ranks: position
-``q * (n - 1)`` (0-based) in the sorted present values.  Null and NaN are not
-present values.
+Spark's ``percentile`` is exact but keeps every distinct value of a group in one
+buffer.  Two ways avoid that:
+
+* :func:`exact_quantiles`, for whole columns, picks pivots near each wanted rank with
+  ``percentile_approx`` and counts the values below, at and between them.  Either a pivot
+  holds the rank, or the search goes on between two pivots, without them.  Every pass
+  leaves fewer values, so it ends; only counts and pivots reach the driver.
+* :func:`grouped_quantiles`, for any number of groups, sorts the value counts over all
+  partitions and adds up counts within each partition.
+
+Quantiles use linear interpolation between closest ranks: position ``q * (n - 1)``
+(0-based) in the sorted present values.  Null and NaN are not present values.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.columns import measure
+from riskweave.session import ensure_checkpoint_dir
 
 #: Relative rank error asked of ``percentile_approx``.
 ACCURACY = 10_000
-#: Largest number of rows (or distinct values) gathered for one bracket.
-MAX_BRACKET_ROWS = 200_000
-#: Grid used to narrow a bracket that is still too wide.
-_NARROW_GRID = [i / 256 for i in range(257)]
-_MAX_ROUNDS = 12
+#: Ranks at which the values between two pivots are sampled for the next ones.
+_STEPS = 1000
+_GRID = [i / _STEPS for i in range(_STEPS + 1)]
 
 
 @dataclass
-class _Target:
-    group: tuple
-    cid: int
-    qid: int
-    n: int
-    r_lo: int
-    r_hi: int
-    frac: float
-    lo: float | None = None
-    hi: float | None = None
-    below: int = 0
-    inside: int = 0
-    distinct: int = 0
-    previous_inside: int | None = None
-    lo_value: float | None = None
-    hi_value: float | None = None
-
-
-def _between(v: Column, lo: float | None, hi: float | None) -> Column:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (v >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (v <= F.lit(hi))
-    return v.isNotNull() & cond
-
-
-def _below(v: Column, lo: float | None) -> Column:
-    return F.lit(False) if lo is None else (v < F.lit(lo))
-
+class _Rank:
+    """A wanted rank; once counted, its value lies strictly between ``low`` and ``high``."""
 
-def _interpolate(lo: float, hi: float, frac: float) -> float:
-    return lo + (hi - lo) * frac if hi != lo else lo
+    column: int
+    rank: int
+    fraction: float
+    pivots: list[float]
+    low: float = -math.inf
+    high: float = math.inf
+    value: float | None = None
 
+    def settle(self, value: float, following: float) -> None:
+        self.value = value if following == value else value + (following - value) * self.fraction
 
-class _Plan:
-    """Driver-side bookkeeping shared by the grouped and ungrouped paths."""
 
-    def __init__(self, df: DataFrame, columns: Sequence[str], groups: Sequence[str]):
-        self.groups = list(groups)
-        self.columns = list(columns)
-        # Clean each measure once, so later expressions stay small enough
-        # for whole-stage code generation.
-        self.df = df.select(*self.groups, *[measure(c).alias(f"_v{i}") for i, c in enumerate(self.columns)])
-        self.values = {i: F.col(f"_v{i}") for i in range(len(self.columns))}
-
-    # -- values as (groups..., cid, v) rows, used when brackets differ per group
-    def long_values(self) -> DataFrame:
-        items = F.array(*[F.struct(F.lit(i).alias("cid"), v.alias("v"))
-                          for i, v in self.values.items()])
-        return (self.df.select(*self.groups, F.explode(items).alias("item"))
-                .select(*self.groups, "item.cid", "item.v")
-                .where(F.col("v").isNotNull()))
+@dataclass
+class _Slots:
+    """Counts of one column: slot 2i lies below pivot i, slot 2i + 1 is pivot i itself."""
 
-    def bracket_table(self, targets: list[_Target]) -> DataFrame:
-        spark = self.df.sparkSession
-        rows = [(*t.group, i, t.cid, t.lo, t.hi) for i, t in enumerate(targets)]
-        schema = self.df.select(*self.groups).schema
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        ddl = (ddl + ", " if ddl else "") + "tid INT, b_cid INT, lo DOUBLE, hi DOUBLE"
-        table = spark.createDataFrame(rows, ddl)
-        return F.broadcast(table) if len(rows) <= 200_000 else table
+    pivots: list[float]
+    rows: list = field(default_factory=list)
 
-    def joined(self, targets: list[_Target]) -> DataFrame:
-        values = self.long_values().alias("v")
-        brackets = self.bracket_table(targets).alias("b")
-        cond = F.col("v.cid") == F.col("b.b_cid")
-        for g in self.groups:
-            cond = cond & F.col(f"v.`{g}`").eqNullSafe(F.col(f"b.`{g}`"))
-        return values.join(brackets, cond, "inner").select(
-            "tid", F.col("v.v").alias("v"), "lo", "hi")
+    def interval(self, slot: int) -> tuple[float, float]:
+        i = slot // 2
+        return (self.pivots[i - 1] if i else -math.inf,
+                self.pivots[i] if i < len(self.pivots) else math.inf)
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    groups: Sequence[str] = (), accuracy: int = ACCURACY,
-                    max_bracket_rows: int = MAX_BRACKET_ROWS, extra: dict | None = None,
-                    ) -> dict[tuple, dict[str, tuple[int, list[float | None]]]]:
-    """Exact interpolated quantiles of ``columns`` per group.
-
-    Returns ``{group_tuple: {column: (count, [quantile per prob])}}`` where
-    ``count`` is the number of present values; quantiles are None when the
-    count is 0.  Groups compare null-safely, so a null key is its own group.
-    ``extra`` maps names to aggregate expressions over the cleaned columns
-    (``_v0``, ``_v1``, ... in column order) computed in the same first pass;
-    their values are stored back into ``extra`` per group as
-    ``extra["values"][group][name]``.
+                    accuracy: int = ACCURACY, extra: dict | None = None,
+                    ) -> dict[str, tuple[int, list[float | None]]]:
+    """Exact interpolated quantiles of whole ``columns``.
+
+    Returns ``{column: (count, [quantile per prob])}`` where ``count`` is the number of
+    present values; quantiles are None when it is 0.  ``extra`` maps names to aggregate
+    expressions over the cleaned columns (``_v0``, ``_v1``, ... in column order) that the
+    first pass computes too; their values replace them in ``extra``.
     """
-    plan = _Plan(df, columns, groups)
+    values = df.select(*[measure(c).alias(f"_v{i}") for i, c in enumerate(columns)])
     margin = 4.0 / accuracy
-    fracs = sorted({min(1.0, max(0.0, q + s * margin)) for q in probs for s in (-1, 1)})
-    frac_index = {f: i for i, f in enumerate(fracs)}
-
-    aggs = []
-    for i, v in plan.values.items():
-        aggs.append(F.count(v).alias(f"n{i}"))
-        aggs.append(F.percentile_approx(v, fracs, accuracy).alias(f"pa{i}"))
-    named = dict(extra or {})
-    named.pop("values", None)
-    aggs += [expr.alias(f"extra_{name}") for name, expr in named.items()]
-    source = plan.df
-    first = (source.groupBy(*plan.groups).agg(*aggs) if plan.groups else source.agg(*aggs)).collect()
-    if extra is not None:
-        extra["values"] = {tuple(row[g] for g in plan.groups): {name: row[f"extra_{name}"] for name in named}
-                           for row in first}
-
-    result: dict[tuple, dict[str, tuple[int, list[float | None]]]] = {}
-    targets: list[_Target] = []
-    for row in first:
-        group = tuple(row[g] for g in plan.groups)
-        result[group] = {}
-        for i, c in enumerate(plan.columns):
-            n = int(row[f"n{i}"])
-            result[group][c] = (n, [None] * len(probs))
-            if n == 0:
-                continue
-            pa = row[f"pa{i}"]
-            for qid, q in enumerate(probs):
-                pos = q * (n - 1)
-                t = _Target(group, i, qid, n, math.floor(pos), math.ceil(pos), pos - math.floor(pos))
-                t.lo = float(pa[frac_index[min(1.0, max(0.0, q - margin))]])
-                t.hi = float(pa[frac_index[min(1.0, max(0.0, q + margin))]])
-                targets.append(t)
-
-    pending = targets
-    if not plan.groups and targets and max(t.n for t in targets) * 10 <= max_bracket_rows * accuracy:
-        pending = _resolve_in_one_pass(plan, targets)
-    for _ in range(_MAX_ROUNDS):
-        if not pending:
+    near = [min(1.0, max(0.0, q + s * margin)) for q in probs for s in (-1, 1)]
+    extra = {} if extra is None else extra
+    aggs = [a for i in range(len(columns)) for a in (
+        F.count(f"_v{i}").alias(f"n{i}"), F.percentile_approx(f"_v{i}", near, accuracy).alias(f"p{i}"))]
+    first = values.agg(F.count(F.lit(1)), *aggs, *[e.alias(f"extra_{k}") for k, e in extra.items()]).first()
+    extra.update({k: first[f"extra_{k}"] for k in extra})
+
+    ranks: dict[str, list[_Rank]] = {}
+    for i, c in enumerate(columns):
+        places = [q * (first[f"n{i}"] - 1) for q in probs] if first[f"n{i}"] else []
+        ranks[c] = [_Rank(i, math.floor(p), p - math.floor(p), first[f"p{i}"][2 * k:2 * k + 2])
+                    for k, p in enumerate(places)]
+    pending = [r for rs in ranks.values() for r in rs]
+    while pending:
+        slots = _count_slots(values, pending, accuracy)
+        for r in pending:
+            _advance(r, slots[r.column])
+        pending = [r for r in pending if r.value is None]
+    return {c: (first[f"n{i}"], [r.value for r in ranks[c]] or [None] * len(probs))
+            for i, c in enumerate(columns)}
+
+
+def _count_slots(values: DataFrame, pending: list[_Rank], accuracy: int) -> dict[int, _Slots]:
+    """Count each column's values per slot, and sample those between a rank's own pivots."""
+    by_column = defaultdict(list)
+    for r in pending:
+        by_column[r.column].append(r)
+    slots, branches = {}, []
+    for column, ranks in by_column.items():
+        found = slots[column] = _Slots(sorted({b for r in ranks for b in (*r.pivots, r.low, r.high)}))
+        sampled = [s for s in range(0, 2 * len(found.pivots) + 1, 2) if any(_searched(r, *found.interval(s)) for r in ranks)]
+        v = F.col(f"_v{column}")
+        slot = reduce(lambda a, b: a + b, [(v >= p).cast("int") + (v > p).cast("int") for p in found.pivots], F.lit(0))
+        # One narrow branch per column: its scan reads only that column.
+        branches.append(values.where(v.isNotNull()).select(F.lit(column).alias("column"), slot.alias("slot"), v.alias("v"))
+                        .withColumn("sampled", F.when(F.col("slot").isin(sampled), F.col("v"))))
+    counts = (reduce(DataFrame.unionAll, branches).groupBy("column", "slot")
+              .agg(F.count(F.lit(1)).alias("rows"), F.min("v").alias("least"),
+                   F.percentile_approx("sampled", _GRID, accuracy).alias("sample")))
+    for row in counts.orderBy("column", "slot").collect():
+        slots[row["column"]].rows.append(row)
+    return slots
+
+
+def _searched(r: _Rank, low: float, high: float) -> bool:
+    """Is this interval one that the rank is expected in?"""
+    if r.pivots:
+        return min(r.pivots) <= low and high <= max(r.pivots)
+    return r.low <= low and high <= r.high
+
+
+def _advance(r: _Rank, slots: _Slots) -> None:
+    """Read the rank's value off the counts, or go on within the interval that holds it."""
+    before = 0
+    for i, row in enumerate(slots.rows):
+        if before + row["rows"] > r.rank:
             break
-        _count_brackets(plan, pending)
-        recount, narrow, gather, stalled = [], [], [], []
-        for t in pending:
-            if not (t.below <= t.r_lo and t.below + t.inside > t.r_hi):
-                t.lo, t.hi = None, None          # bracket missed its rank: widen to all values
-                recount.append(t)
-            elif t.lo is not None and t.lo == t.hi:
-                t.lo_value = t.hi_value = t.lo   # a single value fills the bracket
-            elif t.inside <= max_bracket_rows:
-                gather.append(t)
-            elif t.previous_inside is not None and t.inside >= t.previous_inside:
-                stalled.append(t)
-            else:
-                narrow.append(t)
-        if stalled:
-            _count_distinct(plan, stalled)
-            for t in stalled:
-                if t.distinct > max_bracket_rows:
-                    raise RuntimeError("exact quantile bracket holds too many distinct values")
-            gather += stalled
-        for t in narrow:
-            t.previous_inside = t.inside
-        _gather(plan, gather)
-        _narrow(plan, narrow, max(accuracy, ACCURACY))
-        pending = recount + narrow
-    if pending:
-        raise RuntimeError("exact quantile brackets did not converge")
-
-    for t in targets:
-        n, values = result[t.group][plan.columns[t.cid]]
-        values[t.qid] = _interpolate(t.lo_value, t.hi_value, t.frac)
-    return result
-
-
-def _resolve_in_one_pass(plan: _Plan, targets: list[_Target]) -> list[_Target]:
-    """Count below and gather inside every bracket with one aggregation.
-
-    Per column, a value inside any of its brackets is kept as is; any other
-    value is replaced by the index of the gap between bracket bounds it falls
-    in.  Grouping by (column, gap, value) then yields, in rows bounded by the
-    bracket sizes, both the count below each bracket and the value counts
-    inside it.  Only used while the brackets are known to be small (the
-    column has at most ``max_bracket_rows * accuracy / 10`` values); targets
-    it cannot resolve are returned.
-    """
-    by_column: dict[int, list[_Target]] = {}
-    for t in targets:
-        by_column.setdefault(t.cid, []).append(t)
-    parts, bounds = [], {}
-    for cid, ts in by_column.items():
-        v = plan.values[cid]
-        edges = sorted({b for t in ts for b in (t.lo, t.hi)})
-        bounds[cid] = edges
-        gap = F.lit(0)
-        for edge in edges:
-            gap = gap + (v >= F.lit(edge)).cast("int")
-        inside = F.lit(False)
-        for t in ts:
-            inside = inside | _between(v, t.lo, t.hi)
-        # One narrow branch per column: a columnar scan reads only that column.
-        parts.append(plan.df.where(v.isNotNull()).select(
-            F.lit(cid).alias("cid"), F.when(inside, F.lit(-1)).otherwise(gap).alias("gap"),
-            F.when(inside, v).alias("v")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionAll(p)
-    rows = union.groupBy("cid", "gap", "v").count().collect()
-    per_column: dict[int, list] = {}
-    for r in rows:
-        per_column.setdefault(r["cid"], []).append((r["gap"], r["v"], r["count"]))
-    unresolved = []
-    for cid, ts in by_column.items():
-        edges = bounds[cid]
-        groups = per_column.get(cid, [])
-        values = sorted((v, c) for g, v, c in groups if g == -1)
-        for t in ts:
-            below = sum(c for g, v, c in groups
-                        if (g == -1 and v < t.lo) or (g != -1 and g < len(edges) and edges[g] <= t.lo))
-            inside = [(v, c) for v, c in values if t.lo <= v <= t.hi]
-            t.below, t.inside = below, sum(c for _, c in inside)
-            if not (t.below <= t.r_lo and t.below + t.inside > t.r_hi):
-                unresolved.append(t)
-                continue
-            seen = t.below
-            for value, count in inside:
-                if t.lo_value is None and seen + count > t.r_lo:
-                    t.lo_value = value
-                if seen + count > t.r_hi:
-                    t.hi_value = value
-                    break
-                seen += count
-    return unresolved
-
-
-def _count_brackets(plan: _Plan, targets: list[_Target]) -> None:
-    """Rows below, rows inside and distinct values inside each bracket."""
-    if not plan.groups:
-        aggs = []
-        for k, t in enumerate(targets):
-            v = plan.values[t.cid]
-            inside = _between(v, t.lo, t.hi)
-            aggs += [F.count_if(_below(v, t.lo)).alias(f"b{k}"), F.count_if(inside).alias(f"i{k}")]
-        row = plan.df.agg(*aggs).collect()[0]
-        for k, t in enumerate(targets):
-            t.below, t.inside = int(row[f"b{k}"]), int(row[f"i{k}"])
+        before += row["rows"]
+    if row["slot"] % 2:
+        last = r.rank + 1 == before + row["rows"]
+        r.settle(row["least"], slots.rows[i + 1]["least"] if last and i + 1 < len(slots.rows) else row["least"])
         return
-    v = F.col("v")
-    lo, hi = F.col("lo"), F.col("hi")
-    inside = (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
-    rows = (plan.joined(targets).groupBy("tid")
-            .agg(F.count_if(lo.isNotNull() & (v < lo)).alias("below"),
-                 F.count_if(inside).alias("inside"))
-            .collect())
-    by_tid = {r["tid"]: r for r in rows}
-    for k, t in enumerate(targets):
-        r = by_tid.get(k)
-        t.below, t.inside = (0, 0) if r is None else (int(r["below"]), int(r["inside"]))
-
+    r.low, r.high = slots.interval(row["slot"])
+    r.pivots = []
+    if row["sample"]:
+        step = (r.rank - before + 1) * _STEPS // row["rows"]
+        r.pivots = sorted({row["sample"][min(_STEPS, max(0, step + d))] for d in (-1, 0, 1, 2)})
 
-def _hits(plan: _Plan, targets: list[_Target]) -> DataFrame:
-    """(tid, v) for every present value inside a target's bracket."""
-    if not plan.groups:
-        any_hit = F.lit(False)
-        for t in targets:
-            any_hit = any_hit | _between(plan.values[t.cid], t.lo, t.hi)
-        items = F.array(*[
-            F.when(_between(plan.values[t.cid], t.lo, t.hi),
-                   F.struct(F.lit(k).alias("tid"), plan.values[t.cid].alias("v")))
-            for k, t in enumerate(targets)])
-        return (plan.df.where(any_hit).select(F.explode(items).alias("s"))
-                .where(F.col("s").isNotNull()).select("s.tid", "s.v"))
-    v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
-    return (plan.joined(targets)
-            .where((lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi)))
-            .select("tid", "v"))
 
+def grouped_quantiles(df: DataFrame, column: str, probs: Sequence[float], groups: Sequence[str]) -> DataFrame:
+    """Exact interpolated quantiles of ``column`` per group, as the array ``quantiles``.
 
-def _count_distinct(plan: _Plan, targets: list[_Target]) -> None:
-    rows = _hits(plan, targets).groupBy("tid").agg(F.approx_count_distinct("v").alias("d")).collect()
-    found = {r["tid"]: int(r["d"]) for r in rows}
-    for k, t in enumerate(targets):
-        t.distinct = found.get(k, 0)
-
-
-def _gather(plan: _Plan, targets: list[_Target]) -> None:
-    """Collect the value counts inside each (narrow) bracket and resolve ranks."""
-    if not targets:
-        return
-    hits = _hits(plan, targets)
-    rows = hits.groupBy("tid", "v").count().collect()
-    per_target: dict[int, list[tuple[float, int]]] = {}
-    for r in rows:
-        per_target.setdefault(r["tid"], []).append((r["v"], r["count"]))
-    for k, t in enumerate(targets):
-        seen = t.below
-        for value, count in sorted(per_target.get(k, [])):
-            if t.lo_value is None and seen + count > t.r_lo:
-                t.lo_value = value
-            if seen + count > t.r_hi:
-                t.hi_value = value
-                break
-            seen += count
-        if t.lo_value is None or t.hi_value is None:
-            raise RuntimeError("exact quantile bracket lost its target rank")
-
-
-def _narrow(plan: _Plan, targets: list[_Target], accuracy: int) -> None:
-    """Replace each bracket by a tighter one from a grid of approximate ranks inside it."""
-    if not targets:
-        return
-    if not plan.groups:
-        aggs = [F.percentile_approx(F.when(_between(plan.values[t.cid], t.lo, t.hi),
-                                           plan.values[t.cid]), _NARROW_GRID, accuracy).alias(f"g{k}")
-                for k, t in enumerate(targets)]
-        row = plan.df.agg(*aggs).collect()[0]
-        grids = {k: row[f"g{k}"] for k in range(len(targets))}
-    else:
-        v, lo, hi = F.col("v"), F.col("lo"), F.col("hi")
-        rows = (plan.joined(targets)
-                .where((lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi)))
-                .groupBy("tid").agg(F.percentile_approx("v", _NARROW_GRID, accuracy).alias("g"))
-                .collect())
-        grids = {r["tid"]: r["g"] for r in rows}
-    steps = len(_NARROW_GRID) - 1
-    for k, t in enumerate(targets):
-        grid = grids.get(k)
-        if not grid or t.inside == 0:
-            t.lo, t.hi = None, None
-            continue
-        lo_frac = (t.r_lo - t.below) / t.inside
-        hi_frac = (t.r_hi - t.below) / t.inside
-        t.lo = float(grid[max(0, math.floor(lo_frac * steps) - 2)])
-        t.hi = float(grid[min(steps, math.ceil(hi_frac * steps) + 2)])
+    Groups without a present value are left out; a null key is a group of its own.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = [f"_g{i}" for i in range(len(groups))]
+    # Written once, so that a lost executor cannot deal the values to other partitions.
+    counts = (df.select(*[F.col(g).alias(k) for g, k in zip(groups, keys)], measure(column).alias("v"))
+              .where("v IS NOT NULL").groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("rows"))
+              .repartitionByRange(*keys, "v").withColumn("part", F.spark_partition_id()).checkpoint())
+    parts = counts.groupBy(*keys, "part").agg(F.sum("rows").alias("part_rows"))
+    group = Window.partitionBy(*keys)
+    parts = parts.select(*[F.col(k).alias(f"{k}p") for k in keys], F.col("part").alias("p"),
+                         F.sum("part_rows").over(group).alias("n"),
+                         (F.sum("part_rows").over(group.orderBy("part")) - F.col("part_rows")).alias("before"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"{k}p")) for k in keys], F.col("part") == F.col("p"))
+    upto = F.col("before") + F.sum("rows").over(Window.partitionBy(*keys, "part").orderBy("v"))
+    ranked = counts.join(parts, same).withColumn("upto", upto)
+    ends = []
+    for i, q in enumerate(probs):
+        place = F.lit(float(q)) * (F.col("n") - 1)
+        ends += [F.min(F.when(F.col("upto") > F.floor(place), F.col("v"))).alias(f"lo{i}"),
+                 F.min(F.when(F.col("upto") > F.ceil(place), F.col("v"))).alias(f"hi{i}")]
+    found = ranked.groupBy(*keys, "n").agg(*ends)
+    quantiles = []
+    for i, q in enumerate(probs):
+        place, lo, hi = F.lit(float(q)) * (F.col("n") - 1), F.col(f"lo{i}"), F.col(f"hi{i}")
+        quantiles.append(F.when(lo == hi, lo).otherwise(lo + (hi - lo) * (place - F.floor(place))))
+    return found.select(*[F.col(k).alias(g) for g, k in zip(groups, keys)], F.array(*quantiles).alias("quantiles"))

@@ -32,7 +32,7 @@ from riskweave.operators.features import ExactMedianImputer
 from riskweave.operators.labels import current_labels
 from riskweave.operators.logistic import PenalizedLogisticRegression
 from riskweave.operators.splits import check_folds, is_test, stratified_folds
-from riskweave.session import ensure_checkpoint_dir
+from riskweave.session import ensure_checkpoint_dir, shuffle_partitions, written
 
 FEATURES = ["TotalAmount", "AvgAmount", "StdAmount", "TxnCount", "Amount", "Value",
             "PricingStrategy", "FraudResult"]
@@ -47,13 +47,12 @@ SEED = 42
 def labelled_rows(txns: DataFrame, runs: DataFrame) -> DataFrame:
     """Transactions of labelled customers with raw features (NaN as null) and the label.
 
-    Both joins are keyed by customer, so Spark shuffles the transactions at
-    most once for the two of them; adaptive execution broadcasts the
-    per-customer sides when they turn out small.
+    The per-customer tables meet first, so the transactions are joined once.  The
+    result is dealt anew, which lets adaptive execution split a heavy customer.
     """
     labels = current_labels(runs).select(KEY, LABEL)
-    aggs = customer_aggregates(txns)
-    rows = with_customer(txns).join(labels, KEY).join(aggs, KEY)
+    customers = labels.join(customer_aggregates(txns), KEY).repartition(shuffle_partitions(txns))
+    rows = with_customer(txns).join(customers, KEY)
     feats = [F.col(c).cast("double").alias(c) for c in FEATURES[:4]]
     feats += [measure(c).alias(c) for c in FEATURES[4:]]
     return rows.select("TransactionId", KEY, "ReceivedAt", *feats, F.col(LABEL).cast("int").alias(LABEL))
@@ -61,32 +60,31 @@ def labelled_rows(txns: DataFrame, runs: DataFrame) -> DataFrame:
 
 def training_table(txns: DataFrame, runs: DataFrame) -> DataFrame:
     """Labelled rows with every feature gap filled by that feature's exact median over the rows."""
-    rows = _cached(labelled_rows(txns, runs))
+    rows = written(labelled_rows(txns, runs), "labelled_rows")
     filled = ExactMedianImputer(inputCols=FEATURES).fit(rows).transform(rows)
     return filled.select("TransactionId", KEY, *FEATURES, LABEL)
 
 
-#: Rows per partition of a table the fits scan many times.
-ROWS_PER_PARTITION = 1_000_000
+#: Rows per partition of a table the fits scan many times, and its fewest partitions.
+ROWS_PER_PARTITION = 100_000
+LEAST_PARTITIONS = 16
 
 
-def _prepared(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """Checkpoint to shared storage, then cache for the fits' repeated passes.
+def placed(df: DataFrame) -> DataFrame:
+    """The rows, which have a ``TransactionId``, in partitions and an order that follow from them alone.
 
-    The table is spread over at least as many partitions as the cluster has
-    cores (and one per million rows beyond that), so every pass of every fit
-    runs in parallel even when the statistics before it ran in few tasks.
+    Forests draw their samples by partition and position, so this makes a fit
+    repeatable on any number of cores.  Written to shared storage once.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = rows if rows is not None else df.count()
-    parts = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_PARTITION))
-    return df.repartition(parts).checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(df.sparkSession)
+    parts = max(LEAST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
+    order = ["TransactionId", *[c for c in df.columns if c != "TransactionId"]]
+    return df.repartition(parts, "TransactionId").sortWithinPartitions(*order).checkpoint()
 
 
-def _cached(df: DataFrame) -> DataFrame:
-    """Cache an intermediate that several statistics passes read."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def _prepared(df: DataFrame) -> DataFrame:
+    """Placed rows, cached for the fits' repeated passes."""
+    return placed(df).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def logistic_estimator(c_value: float = 1.0) -> PenalizedLogisticRegression:
@@ -196,7 +194,8 @@ def train_and_select(txns: DataFrame, runs: DataFrame, model_path: str, test_sha
     Returns one row per kind with the held-out metrics and the CV AUC.
     """
     spark = txns.sparkSession
-    rows = _cached(labelled_rows(txns, runs).withColumn("is_test", is_test("TransactionId", SEED, test_share)))
+    rows = written(labelled_rows(txns, runs), "labelled_rows")
+    rows = rows.withColumn("is_test", is_test("TransactionId", SEED, test_share))
     train_rows = rows.where(~F.col("is_test"))
     imputer = ExactMedianImputer(inputCols=FEATURES).fit(train_rows)
     train = imputer.transform(train_rows)
@@ -228,7 +227,6 @@ def train_and_select(txns: DataFrame, runs: DataFrame, model_path: str, test_sha
     finally:
         train.unpersist()
         test.unpersist()
-        rows.unpersist()
     return spark.createDataFrame(
         [tuple(o) for o in out],
         "model string, params string, accuracy double, precision double, recall double, "
@@ -255,7 +253,7 @@ def fit_logistic(table: DataFrame, c_value: float = 1.0):
 
 
 def fit_forest(table: DataFrame, num_trees: int = 100, max_depth: int = 5) -> tuple[PipelineModel, DataFrame]:
-    """Fit the forest on a filled training table; returns the model and the cached table."""
-    data = _prepared(table.withColumn("label", F.col(LABEL).cast("double")))
+    """Fit the forest on a filled training table; returns the model and the table as fitted."""
+    data = placed(table.withColumn("label", F.col(LABEL).cast("double")))
     pipeline, _ = forest_estimator(num_trees, max_depth)
     return pipeline.fit(data), data

@@ -65,6 +65,17 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "riskweave", f"{name}-{uuid.uuid4().hex}")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The table, computed once and read back from a fresh folder under the shared folder.
+
+    For intermediate tables that several passes read: each pass scans only its columns,
+    a lost executor costs no recomputation, and no memory stays taken.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session's shuffles deal rows to."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -39,14 +39,17 @@ def test_logistic_matches_independent_solver(spark, c):
 
 def test_forest_learns_planted_rule(spark):
     rng = np.random.default_rng(2)
-    rows = [(float(v), float(w), float(rng.integers(1, 4)), 0.0, float(rng.random()), float(rng.random()),
-             float(rng.integers(0, 9)), float(rng.integers(0, 2)), int(v > 0.5)) for v, w in rng.random((400, 2))]
+    rows = [(i, float(v), float(w), float(rng.integers(1, 4)), 0.0, float(rng.random()), float(rng.random()),
+             float(rng.integers(0, 9)), float(rng.integers(0, 2)), int(v > 0.5)) for i, (v, w) in enumerate(rng.random((400, 2)))]
     cols = ["TotalAmount", "AvgAmount", "StdAmount", "TxnCount", "Amount", "Value", "PricingStrategy", "FraudResult"]
-    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols) + ", is_high_risk int")
+    df = spark.createDataFrame(rows, "TransactionId bigint, " + ", ".join(f"{c} double" for c in cols) + ", is_high_risk int")
     model, data = fit_forest(df, 20, 4)
     scored = model.transform(data).withColumn("p", vector_to_array("probability")[1])
     wrong = scored.where("(p > 0.5) <> (is_high_risk = 1)").count()
     assert wrong <= 8
+    model, data = fit_forest(df.orderBy("Value").repartition(3), 20, 4)
+    again = model.transform(data).select("TransactionId", vector_to_array("probability")[1].alias("q"))
+    assert scored.join(again, "TransactionId").where("p = q").count() == 400
 
 
 def test_segments_obey_laws(spark):

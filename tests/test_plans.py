@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from riskweave.operators.customers import attach_aggregates
 from riskweave.operators.labels import attach_risk_label
+from riskweave.operators.training import labelled_rows
 from riskweave.plans import customers, labels, profile, scoring
+from riskweave.plans.io import labelled_transactions
+from riskweave.sources.tables import read_table
 
 ROW_LEVEL_JOBS = {
     "customer_feature_table": customers.customer_feature_table,
@@ -58,19 +61,32 @@ SPLIT_EARLY = {
 }
 
 
-@pytest.mark.parametrize("job", ["aggregates", "label"])
-def test_joins_split_a_heavy_customer(spark, job):
+@pytest.fixture
+def split_early(spark):
     before = {name: spark.conf.get(name, None) for name in SPLIT_EARLY}
-    try:
-        for name, value in SPLIT_EARLY.items():
-            spark.conf.set(name, value)
-        # two thirds of these made-up payments belong to one customer
-        txns = spark.range(0, 60_000, 1, 6).select(
-            F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id")).alias("CustomerId"), F.rand(1).alias("Amount"))
-        labels = txns.groupBy("CustomerId").agg(F.lit(1).alias("is_high_risk"))
-        joined = attach_aggregates(txns) if job == "aggregates" else attach_risk_label(txns, labels)
-        assert len(joined.collect()) == 60_000
-        assert "skew=true" in plan_text(joined)
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    for name, value in SPLIT_EARLY.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("job", ["aggregates", "label"])
+def test_joins_split_a_heavy_customer(spark, split_early, job):
+    # two thirds of these made-up payments belong to one customer
+    txns = spark.range(0, 60_000, 1, 6).select(
+        F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id")).alias("CustomerId"), F.rand(1).alias("Amount"))
+    labels = txns.groupBy("CustomerId").agg(F.lit(1).alias("is_high_risk"))
+    joined = attach_aggregates(txns) if job == "aggregates" else attach_risk_label(txns, labels)
+    assert len(joined.collect()) == 60_000
+    assert "skew=true" in plan_text(joined)
+
+
+@pytest.mark.parametrize("job", ["training rows", "labelled table"])
+def test_labelling_joins_split_a_heavy_customer(spark, split_early, sf001, job):
+    txns, runs = (read_table(spark, sf001, t) for t in ("transactions", "risk_label_runs"))
+    heavy = F.when(F.col("CustomerId") % 3 > 0, runs.select(F.max("CustomerId")).first()[0]).otherwise(F.col("CustomerId"))
+    txns = txns.withColumn("CustomerId", heavy).repartition(6)
+    joined = labelled_rows(txns, runs) if job == "training rows" else labelled_transactions(txns)
+    joined.collect()
+    assert "skew=true" in plan_text(joined)

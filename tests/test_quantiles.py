@@ -1,10 +1,9 @@
 import math
 
-import numpy as np
 import pytest
 from hypothesis import given, settings, strategies as st
 
-from riskweave.operators.quantiles import exact_quantiles
+from riskweave.operators.quantiles import exact_quantiles, grouped_quantiles
 
 
 def interpolated(values, q):
@@ -16,18 +15,18 @@ def interpolated(values, q):
 
 def test_median_of_even_count(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,), (float("nan"),)], "x double")
-    n, (median,) = exact_quantiles(df, ["x"], [0.5])[()]["x"]
+    n, (median,) = exact_quantiles(df, ["x"], [0.5])["x"]
     assert n == 4 and median == 2.5
 
 
 def test_quartiles_of_box_example(spark):
     df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4, 100)], "x double")
-    assert exact_quantiles(df, ["x"], [0.25, 0.5, 0.75])[()]["x"] == (5, [2.0, 3.0, 4.0])
+    assert exact_quantiles(df, ["x"], [0.25, 0.5, 0.75])["x"] == (5, [2.0, 3.0, 4.0])
 
 
 def test_empty_column(spark):
     df = spark.createDataFrame([(None,), (float("nan"),)], "x double")
-    assert exact_quantiles(df, ["x"], [0.5])[()]["x"] == (0, [None])
+    assert exact_quantiles(df, ["x"], [0.5])["x"] == (0, [None])
 
 
 @settings(max_examples=15, deadline=None)
@@ -36,28 +35,29 @@ def test_empty_column(spark):
 def test_matches_sorting(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    n, got = exact_quantiles(df, ["x"], probs)[()]["x"]
+    n, got = exact_quantiles(df, ["x"], probs)["x"]
     assert n == len(values)
     for q, g in zip(probs, got):
         assert g == pytest.approx(interpolated(values, q), rel=1e-12, abs=1e-9)
 
 
-@pytest.mark.parametrize("accuracy,limit", [(10, 5), (50, 20), (10_000, 200_000)])
-def test_narrowing_and_duplicates(spark, accuracy, limit):
-    rng = np.random.default_rng(7)
-    values = np.concatenate([rng.normal(size=3000), np.full(1500, 0.25), rng.integers(0, 5, 500).astype(float)])
-    df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(4)
-    probs = [0.1, 0.5, 0.9]
-    n, got = exact_quantiles(df, ["x"], probs, accuracy=accuracy, max_bracket_rows=limit)[()]["x"]
-    assert n == len(values)
-    for q, g in zip(probs, got):
-        assert g == pytest.approx(interpolated(values.tolist(), q), rel=1e-12)
+HEAVY = [float(v) for v in range(300)] + [300.0] * 700 + [300 + i / 7 for i in range(1, 500)]
+
+
+@pytest.mark.parametrize("accuracy", [5, 50, 10_000])
+@pytest.mark.parametrize("rank", [299, 300, 301, 650, 999, 1000, 1001])
+def test_ranks_around_a_heavy_value(spark, accuracy, rank):
+    df = spark.createDataFrame([(v,) for v in HEAVY], "x double").repartition(4)
+    q = (rank + 0.5) / (len(HEAVY) - 1)
+    n, (got,) = exact_quantiles(df, ["x"], [q], accuracy=accuracy)["x"]
+    assert n == len(HEAVY) and got == pytest.approx(interpolated(HEAVY, q), rel=1e-12)
 
 
-def test_grouped_with_null_group(spark):
-    rows = [("a", float(v)) for v in (1, 2, 3, 10)] + [(None, 5.0), (None, 7.0), ("b", None)]
-    df = spark.createDataFrame(rows, "g string, x double")
-    out = exact_quantiles(df, ["x"], [0.5], groups=["g"])
-    assert out[("a",)]["x"] == (4, [2.5])
-    assert out[(None,)]["x"] == (2, [6.0])
-    assert out[("b",)]["x"] == (0, [None])
+def test_heavy_values_per_group(spark):
+    rows = [("a", v) for v in HEAVY] + [(None, -v) for v in HEAVY] + [("b", 1.0), ("c", None)]
+    probs = [0.0, 299.5 / 1498, 0.5, 999.5 / 1498, 1.0]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(5)
+    got = {r["g"]: r["quantiles"] for r in grouped_quantiles(df, "x", probs, ["g"]).collect()}
+    assert got.keys() == {"a", None, "b"} and got["b"] == [1.0] * 5
+    assert got["a"] == pytest.approx([interpolated(HEAVY, q) for q in probs], rel=1e-12)
+    assert got[None] == pytest.approx([interpolated([-v for v in HEAVY], q) for q in probs], rel=1e-12)
