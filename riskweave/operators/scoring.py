@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions.columns import logistic_probability
+from riskweave.functions.columns import logistic_probability, utc_date
 
 PRODUCTION = "Production"
 REJECT_MISSING = "missing_features"
@@ -129,3 +129,32 @@ def score_histogram(requests: DataFrame, model: RegisteredModel, bins: int = 10)
                                  "bin int, lower double, upper double")
     return (grid.join(counts, "bin", "left")
             .select("bin", "lower", "upper", F.coalesce("requests", F.lit(0)).cast("long").alias("requests")))
+
+
+#: Shares below this count as this much in the stability index, which keeps it finite.
+LEAST_SHARE = 0.0001
+
+
+def score_drift(requests: DataFrame, customers: DataFrame, bins: int = 10) -> DataFrame:
+    """Per UTC day and probability bin, the share of scored requests against that of ``customers``.
+
+    ``psi``, the population stability index of the day, sums ``(share - training_share) *
+    ln(share / training_share)`` over the bins.  Both tables hold ``risk_probability``; rows
+    without one are left out.
+    """
+    index = F.least(F.floor(F.col("risk_probability") * bins) + 1, F.lit(bins))
+    counts = F.array(*[F.count_if(index == k) for k in range(1, bins + 1)]).alias("counts")
+    scored = "risk_probability IS NOT NULL"
+    training = customers.where(scored).agg(counts).first()["counts"]
+    expected = [n / max(sum(training), 1) for n in training]
+    days = (requests.where(scored).groupBy(utc_date("ReceivedAt").alias("RequestDate"))
+            .agg(counts, F.count(F.lit(1)).alias("n")))
+    psi = F.lit(0.0)
+    for k, share in enumerate(expected):
+        ours, theirs = F.greatest(F.col("counts")[k] / F.col("n"), F.lit(LEAST_SHARE)), max(share, LEAST_SHARE)
+        psi = psi + (ours - theirs) * F.log(ours / theirs)
+    rows = F.array(*[F.struct(F.lit(k + 1).alias("bin"), F.col("counts")[k].alias("requests"),
+                              (F.col("counts")[k] / F.col("n")).alias("share"), F.lit(share).alias("training_share"))
+                     for k, share in enumerate(expected)])
+    return days.withColumn("psi", psi).select("RequestDate", "psi", F.inline(rows)).select(
+        "RequestDate", "bin", "requests", "share", "training_share", "psi")

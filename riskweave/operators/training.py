@@ -22,7 +22,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.columns import measure
@@ -53,9 +53,27 @@ def labelled_rows(txns: DataFrame, runs: DataFrame) -> DataFrame:
     labels = current_labels(runs).select(KEY, LABEL)
     customers = labels.join(customer_aggregates(txns), KEY).repartition(shuffle_partitions(txns))
     rows = with_customer(txns).join(customers, KEY)
-    feats = [F.col(c).cast("double").alias(c) for c in FEATURES[:4]]
-    feats += [measure(c).alias(c) for c in FEATURES[4:]]
-    return rows.select("TransactionId", KEY, "ReceivedAt", *feats, F.col(LABEL).cast("int").alias(LABEL))
+    return rows.select("TransactionId", KEY, "ReceivedAt", *_features(), F.col(LABEL).cast("int").alias(LABEL))
+
+
+def _features() -> list[Column]:
+    return ([F.col(c).cast("double").alias(c) for c in FEATURES[:4]] + [measure(c).alias(c) for c in FEATURES[4:]])
+
+
+def score_saved_model(txns: DataFrame, model_path: str) -> DataFrame:
+    """Score each payment that has a customer with a model that :func:`train_and_select` saved.
+
+    Of several versions of a payment the latest counts.  Gaps take the medians saved with
+    the model; nothing is fitted.  Fails at once when no model lies at ``model_path``.
+    """
+    model = PipelineModel.load(model_path)
+    columns = ["ReceivedAt", KEY, *FEATURES[4:]]
+    latest = (with_customer(txns).groupBy("TransactionId").agg(F.max(F.struct(*columns)).alias("latest"))
+              .select("TransactionId", "latest.*"))
+    customers = customer_aggregates(txns).repartition(shuffle_partitions(txns))
+    scored = class1_probability(model, latest.join(customers, KEY).select("TransactionId", *_features()))
+    return scored.select("TransactionId", F.col("p1").alias("risk_probability"),
+                         (F.col("p1") > 0.5).cast("int").alias("is_high_risk"))
 
 
 def training_table(txns: DataFrame, runs: DataFrame) -> DataFrame:

@@ -29,6 +29,13 @@ def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.score_features(_features(spark, tables_dir), model)
 
 
+def score_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each day's accepted requests score from the customers at the snapshot."""
+    model = sc.production_model(read_table(spark, tables_dir, "model_registry"))
+    requests = sc.score_requests(read_table(spark, tables_dir, "score_requests"), model)
+    return sc.score_drift(requests.where("reject_reason IS NULL"), score_customers(spark, tables_dir))
+
+
 def _labelled(spark: SparkSession, tables_dir: str, model: sc.RegisteredModel) -> DataFrame:
     labels = current_labels(read_table(spark, tables_dir, "risk_label_runs")).select(
         "CustomerId", F.col("is_high_risk").alias("label"))

@@ -1,7 +1,9 @@
+import datetime as dt
 import math
 
 import pytest
 
+from riskweave.operators.scoring import score_drift
 from riskweave.operators import scoring as sc
 from riskweave.operators.evaluation import classification_metrics, roc_auc
 
@@ -73,3 +75,15 @@ def test_score_features_null_propagates(spark):
     df = spark.createDataFrame([(1, 1.0, 2.0), (2, None, 1.0)], "CustomerId bigint, a double, b double")
     out = {r["CustomerId"]: (r["risk_probability"], r["is_high_risk"]) for r in sc.score_features(df, MODEL).collect()}
     assert out[2] == (None, None) and out[1][1] == 0
+
+
+def test_drift_of_scores(spark):
+    day = dt.datetime(2025, 7, 2, 12)
+    requests = spark.createDataFrame([(day, 0.05), (day, 0.95), (day, 1.0), (day, None)],
+                                     "ReceivedAt timestamp, risk_probability double")
+    customers = spark.createDataFrame([(0.0,), (0.99,), (None,)], "risk_probability double")
+    rows = {r["bin"]: r for r in score_drift(requests, customers).collect()}
+    assert sorted(rows) == list(range(1, 11)) and [rows[k]["requests"] for k in (1, 2, 10)] == [1, 0, 2]
+    assert rows[10]["share"] == 2 / 3 and rows[10]["training_share"] == 0.5
+    psi = (1 / 3 - 0.5) * math.log(2 / 3) + (2 / 3 - 0.5) * math.log(4 / 3)
+    assert all(abs(r["psi"] - psi) < 1e-12 for r in rows.values())
