@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.session import ensure_checkpoint_dir
+from riskweave.session import ensure_checkpoint_dir, written
 
 ANCHOR_WORDS = 10
 #: Anchors with more different runs than this are settled window by window.
@@ -165,8 +165,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 if len(found[0]):
                     yield _table(schema, [np.full(len(found[0]), doc), *found])
 
-    all_runs = (texts.filter("doc is not null").mapInArrow(runs, "doc long, anchor long, run long, at long, size long")
-                .checkpoint())
+    all_runs = written(texts.filter("doc is not null").mapInArrow(
+        runs, "doc long, anchor long, run long, at long, size long"), "passage-runs")
     different = (all_runs.groupBy("anchor", "run")
                  .agg(F.min(F.struct("doc", "at", "size")).alias("first"), F.max("doc").alias("last")))
     shared = (different.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"), F.min("first.doc").alias("a"),
