@@ -63,8 +63,8 @@ def blocks(page: str | None) -> list[tuple[str, str]]:
         tag = (token[3] or "").lower()
         if tag == "br":
             parts.append(" ")
-        if not tag or tag in _INLINE and not _is_beside(tag, token[4]):
-            continue
+        if not tag or tag in _INLINE and not _is_beside(tag, token[4]) and all(tag != t for t, _ in around):
+            continue  # inline elements split no text, but for those beside the article and what they hold
         end_block()
         if token[2]:
             tags = [t for t, _ in around]

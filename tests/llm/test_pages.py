@@ -33,6 +33,11 @@ def test_alignment_makes_groups_repeated_or_optional():
     assert blocks(None) == [] and blocks("<p>a<p>b") == [("p", "a"), ("p", "b")]
 
 
+def test_inline_adverts_end_where_their_element_ends():
+    page = "<p>One <span class=ad>buy <span>this</span> now</span> two <span>thr</span>ee</p>"
+    assert [text for slot, text in blocks(page) if "-" not in slot] == ["One", "two three"]
+
+
 def test_notices(documents):
     texts = {1: "Some text.\nLicensed under the Apache License, Version 2.0.\nMore.", 2: "RELEASED UNDER THE MIT LICENSE",
              3: "This work is licensed under the GNU General Public License, version 3. And Licensed under CC BY-NC 4.0.",
