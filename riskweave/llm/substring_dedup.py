@@ -165,13 +165,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 if len(found[0]):
                     yield _table(schema, [np.full(len(found[0]), doc), *found])
 
-    all_runs = written(texts.filter("doc is not null").mapInArrow(
+    every_run = written(texts.filter("doc is not null").mapInArrow(
         runs, "doc long, anchor long, run long, at long, size long"), "passage-runs")
+    repeated = (every_run.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).filter("a < b")
+                .select("anchor").repartition(partitions))  # dealt anew, so that the join can split a common anchor
+    all_runs = written(every_run.join(repeated, "anchor"), "repeated-runs")  # others hold no window of another document
     different = (all_runs.groupBy("anchor", "run")
                  .agg(F.min(F.struct("doc", "at", "size")).alias("first"), F.max("doc").alias("last")))
-    shared = (different.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"), F.min("first.doc").alias("a"),
-                                              F.max("last").alias("b")).filter("runs > 1 and a < b"))
-    contested = (different.join(shared.select("anchor", "runs").repartition(partitions), "anchor")
+    shared = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs")).filter("runs > 1")
+    contested = (different.join(shared.repartition(partitions), "anchor")
                  .select("anchor", "run", "runs", "first.*"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,9 +218,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     settled = (single.join(earliest, ["anchor", "hash"]).filter("first < doc")
                .groupBy("anchor", "run").agg(F.expr("bit_or(shiftleft(1L, cast(place as int)))").alias("windows")))
 
-    known = (different.join(matched.unionByName(settled), ["anchor", "run"], "left")
-             .filter("windows is not null or first.doc < last")
-             .select("anchor", "run", F.col("first.doc").alias("first"), F.coalesce("windows", F.lit(0)).alias("windows"))
+    equal = different.filter("first.doc < last").select("anchor", "run", F.col("first.doc").alias("first"))
+    known = (equal.join(matched.unionByName(settled), ["anchor", "run"], "full")
+             .select("anchor", "run", "first", F.coalesce("windows", F.lit(0)).alias("windows"))
              .repartition(partitions))  # dealt anew, so that the join below can split a common run
     removed = (all_runs.join(known, ["anchor", "run"])
                .withColumn("windows", F.expr("case when doc > first then shiftleft(1L, cast(size as int)) - 1 else windows end"))
