@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +43,18 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows in stored order, numbered from 1.
 
     Stored order is file name, then row position inside the file, read from
-    the scan's hidden metadata.  ``orderBy(...).limit(n)`` runs as a top-n:
-    every task keeps n rows and only those are merged.
+    the scan's hidden metadata.  Files are opened in that order and only until
+    ``n`` rows are found; the others are skipped.
     """
     order = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
-    top = df.select("*", *[c.alias(f"_o{i}") for i, c in enumerate(order)]).orderBy("_o0", "_o1").limit(n)
+    wanted, rows = F.lit(False), 0
+    for path in sorted(urlsplit(file).path for file in df.inputFiles()):
+        here = order[0].endswith(path)
+        if found := df.filter(here).limit(n - rows).count():
+            wanted, rows = wanted | here, rows + found
+        if rows >= n:
+            break
+    top = df.filter(wanted).select("*", *[c.alias(f"_o{i}") for i, c in enumerate(order)]).orderBy("_o0", "_o1").limit(n)
     numbered = top.withColumn("position", F.row_number().over(Window.orderBy("_o0", "_o1")).cast("int"))
     return numbered.select("position", *df.columns)
 

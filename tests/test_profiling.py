@@ -1,4 +1,5 @@
 import math
+import os
 
 import numpy as np
 import pytest
@@ -119,3 +120,12 @@ def test_preview_in_stored_order(spark, sf001):
 def test_histogram_of_empty_columns_has_no_rows(spark):
     df = spark.createDataFrame([(None, float("nan"))], "Amount double, Value double")
     assert profiling.histogram(df).collect() == []
+
+
+def test_preview_opens_files_in_order_until_it_has_enough(spark, scratch):
+    folder = os.path.join(scratch, "a folder")
+    for name, first, count in (("p=1", 0, 3), ("p=2", 3, 0), ("p=3", 3, 4), ("p=4", 7, 50)):
+        spark.range(first, first + count, 1, 1).write.parquet(os.path.join(folder, name))
+    out = profiling.preview(spark.read.parquet(folder).select("id"))
+    assert [(r.position, r.id) for r in out.orderBy("position").collect()] == [(i + 1, i) for i in range(5)]
+    assert profiling.preview(spark.read.parquet(os.path.join(folder, "p=2"))).count() == 0
