@@ -7,14 +7,14 @@ share of the counts.  So the output layer stays small for any vocabulary.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 CLASSES, WIDTH = 96, 16
 CONTEXT, NEW = 32, 28  # ids in a window, and how many of them are new after a text's first window
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_AT_ONCE, _WINDOWS_A_STEP = 256, 64  # in scoring and in training
 _CAUSAL = np.tril(np.ones((CONTEXT, CONTEXT), np.float32))
 
 
@@ -43,9 +43,9 @@ class Attention:
     share: np.ndarray
     weights: list[np.ndarray]
 
-    def forward(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Class probabilities after each place of the windows ``x`` (classes), and what training needs."""
-        vectors, places, qkv, out, table = self.weights
+    def look(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What each place of the windows ``x`` (classes) gathers from those up to it, last; and what training needs."""
+        vectors, places, qkv, _, _ = self.weights
         e = vectors[x] + places
         q, k, v = np.split((e.reshape(-1, WIDTH) @ qkv).reshape(*x.shape, 3 * WIDTH), 3, axis=2)
         q, k = np.clip(q, -4, 4), np.clip(k, -4, 4)  # keeps the exponentials below finite
@@ -53,11 +53,19 @@ class Attention:
         np.exp(a, out=a)
         a *= _CAUSAL
         weight = a @ np.ones((CONTEXT, 1), a.dtype)
-        h = e + np.matmul(a, v) / weight
+        return e, q, k, v, a, weight, e + np.matmul(a, v) / weight
+
+    def odds(self, h: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """Odds of each class after places that gathered ``h`` and hold the classes ``x``."""
+        _, _, _, out, table = self.weights
         logits = (h.reshape(-1, WIDTH) @ out).reshape(*x.shape, CLASSES)
         logits += table[x]
-        np.exp(np.minimum(logits, 60, out=logits), out=logits)
-        return logits, logits.sum(axis=2), e, q, k, v, a, weight, h
+        return np.exp(np.minimum(logits, 60, out=logits), out=logits)
+
+    def forward(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Odds of each class after each place of the windows ``x`` (classes), and their sums."""
+        odds = self.odds(self.look(x)[-1], x)
+        return odds, odds.sum(axis=2)
 
     def log_probabilities(self, texts: list[np.ndarray], start_id: int) -> Iterator[np.ndarray]:
         """Natural log probability of each id of each text, every id scored once, in its latest window."""
@@ -76,7 +84,7 @@ class Attention:
             here = at[part, None] + place
             scored = (here < end[part, None]) & (first[part, None] | (place >= CONTEXT - NEW))
             here = np.minimum(here, end[part, None] - 1)
-            odds, total, *_ = self.forward(kinds[here])
+            odds, total = self.forward(kinds[here])
             rows, columns = np.nonzero(scored)
             target = here[rows, columns] + 1
             result[target] = np.log(odds[rows, columns, kinds[target]] / total[rows, columns] + 1e-30)
@@ -85,50 +93,78 @@ class Attention:
             yield result[b + 1:b + 1 + n]
 
 
-def train(texts: list[np.ndarray], learnt: list[np.ndarray], vocabulary: int, steps: int = 600,
-          seed: int = 3) -> Attention:
-    """Fits the model by Adam to texts that end with the last id of the vocabulary.
+def untrained(counts: np.ndarray, pairs: Callable[[np.ndarray], np.ndarray], seed: int = 3) -> Attention:
+    """The model before training: it predicts a class from the one before it.
 
-    ``learnt`` marks the ids that it learns to predict; the others are only read.
+    ``counts`` are those of the ids to predict; ``pairs`` gets the class of each id and
+    returns how often each class follows each other one, as one row.
     """
-    rng, start_id = np.random.default_rng(seed), vocabulary - 1
-    marks = np.concatenate([np.zeros(1, bool), *learnt, np.zeros(CONTEXT + 1, bool)])
-    ids = np.concatenate([np.full(1, start_id), *texts, np.full(CONTEXT + 1, start_id)]).astype(np.int64)
-    counts = np.bincount(ids[marks], minlength=vocabulary)
+    rng = np.random.default_rng(seed)
     kind, share = classes_of(counts)
-    stream = kind[ids]
-    pairs = np.bincount((stream[:-1] * CLASSES + stream[1:])[marks[1:]], minlength=CLASSES ** 2).reshape(CLASSES, CLASSES)
+    after = pairs(kind).reshape(CLASSES, CLASSES)
     prior = np.bincount(kind, counts + 1.0, CLASSES)
-    table = np.log((pairs + 20 * prior / prior.sum() + 1e-3) / (pairs.sum(1, keepdims=True) + 20 + 1e-3 * CLASSES))
+    table = np.log((after + 20 * prior / prior.sum() + 1e-3) / (after.sum(1, keepdims=True) + 20 + 1e-3 * CLASSES))
     shapes = [(CLASSES, WIDTH), (CONTEXT, WIDTH), (WIDTH, 3 * WIDTH), (WIDTH, CLASSES)]
     weights = [rng.normal(0, s, shape).astype(np.float32) for s, shape in zip((0.5, 0.1, 0.25, 0.02), shapes)]
-    model = Attention(kind, share, [*weights, table.astype(np.float32)])
+    return Attention(kind, share, [*weights, table.astype(np.float32)])
+
+
+def train(texts: list[np.ndarray], learnt: list[np.ndarray], vocabulary: int, steps: int = 0, seed: int = 3,
+          model: Attention | None = None, rate: float = 0.005) -> Attention:
+    """Fits the model by Adam to texts, going on from ``model`` if there is one.
+
+    ``learnt`` marks the ids that it learns to predict; the others are only read, as is
+    the first of each text.  Every window with such an id is used before one is used
+    again, and all are used at least once, in no fewer than ``steps`` steps.
+    """
+    rng, lengths = np.random.default_rng(seed), np.array([len(t) for t in texts])
+    ids, marks = np.concatenate(texts).astype(np.int64), np.concatenate(learnt).astype(bool)
+    begins = np.cumsum(lengths) - lengths
+    marks[begins] = False
+    if model is None:
+        at = np.flatnonzero(marks)
+        model = untrained(np.bincount(ids[at], minlength=vocabulary), lambda kind: np.bincount(
+            kind[ids[at - 1]] * CLASSES + kind[ids[at]], minlength=CLASSES ** 2), seed)
+    model = Attention(model.kind, model.share, [w.copy() for w in model.weights])
+    starts = [windows(n - 1) for n in lengths]
+    at = np.repeat(begins, [len(s) for s in starts]) + np.concatenate(starts)
+    last = np.repeat(begins + lengths, [len(s) for s in starts])[:, None] - 1
+    new = np.where(np.concatenate(starts) == 0, 0, CONTEXT - NEW)[:, None]  # earlier places belong to the window before
+    here, place = at[:, None] + np.arange(CONTEXT), np.arange(CONTEXT)
+    following = np.minimum(here + 1, last)
+    scored = (here < last) & (place >= new) & marks[following]
+    used = np.flatnonzero(scored.any(axis=1))
+    if not len(used):
+        return model
+    x, y, scored = model.kind[ids[np.minimum(here, last)[used]]], model.kind[ids[following[used]]], scored[used]
+    steps = max(steps, -(-len(used) // _WINDOWS_A_STEP))
+    order = np.concatenate([rng.permutation(len(used)) for _ in range(-(-steps * _WINDOWS_A_STEP // len(used)))])
     first, second = ([np.zeros_like(w) for w in model.weights] for _ in range(2))
     for step in range(1, steps + 1):
-        at = rng.integers(0, len(stream) - CONTEXT, 64)[:, None] + np.arange(CONTEXT)
-        for w, g, m, v in zip(model.weights, _slopes(model, stream[at], stream[at + 1], marks[at + 1]), first, second):
+        some = order[(step - 1) * _WINDOWS_A_STEP:step * _WINDOWS_A_STEP]
+        for w, g, m, v in zip(model.weights, _slopes(model, x[some], y[some], scored[some]), first, second):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
-            w -= 0.005 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
+            w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
     return model
 
 
 def _slopes(model: Attention, x: np.ndarray, y: np.ndarray, learnt: np.ndarray) -> list[np.ndarray]:
     """Gradients of the mean loss over the marked places for each parameter array."""
-    _, _, qkv, out, table = model.weights
-    p, total, e, q, k, v, a, weight, h = model.forward(x)
+    _, _, qkv, out, _ = model.weights
+    e, q, k, v, a, weight, h = model.look(x)
     a /= weight
-    p /= total[:, :, None]
-    p[np.arange(len(x))[:, None], np.arange(CONTEXT), y] -= 1
-    p *= learnt[:, :, None] / max(1, learnt.sum())
-    d_table, d_vectors = np.zeros_like(table), np.zeros_like(model.weights[0])
-    np.add.at(d_table, x, p)
-    d_out = h.reshape(-1, WIDTH).T @ p.reshape(-1, CLASSES)
-    d_h = p @ out.T
+    at, one = np.nonzero(learnt), np.eye(CLASSES, dtype=np.float32)
+    p = model.odds(h[at], x[at])
+    p /= p.sum(axis=1, keepdims=True)
+    p[np.arange(len(p)), y[at]] -= 1
+    p /= max(1, len(p))
+    d_table, d_out, d_h = one[x[at]].T @ p, h[at].T @ p, np.zeros_like(h)
+    d_h[at] = p @ out.T
     d_a = np.matmul(d_h, v.transpose(0, 2, 1))
     d_s = a * (d_a - (d_a * a).sum(axis=2, keepdims=True)) * np.float32(WIDTH ** -0.5)
     d_qkv = np.concatenate([np.matmul(d_s, k), np.matmul(d_s.transpose(0, 2, 1), q),
                             np.matmul(a.transpose(0, 2, 1), d_h)], axis=2)
     d_e = d_h + d_qkv @ qkv.T
-    np.add.at(d_vectors, x, d_e)
+    d_vectors = one[x.ravel()].T @ d_e.reshape(-1, WIDTH)
     return [d_vectors, d_e.sum(axis=0), e.reshape(-1, WIDTH).T @ d_qkv.reshape(-1, 3 * WIDTH), d_out, d_table]
