@@ -1,9 +1,9 @@
 """Finds license notices in documents by conditional compression.
 
 A block of text that says much the same as a license template shrinks when
-zstandard may copy from that template.  The templates with the largest savings are
-then compared word by word: a notice counts if it keeps every word that tells the
-license apart and differs in few others.
+zstandard may copy from that template.  Such templates are then compared word by word
+with the part of the block that fits best: a notice counts if it keeps every word that
+tells the license apart and differs in few others.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from difflib import SequenceMatcher
 from functools import lru_cache
 
 import pyarrow as pa
@@ -41,11 +40,25 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.", "cc by-nc 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License.",
      "creative commons attribution 4.0"),
+    ("All-Rights-Reserved", "All rights reserved.", "all rights reserved"),
 ]
+#: Licenses that texts name in many wordings, and the words that tell the name from others.
+NAMES = [("Apache-2.0", "the Apache License, Version 2.0", "apache 2.0"), ("MIT", "the MIT License", "mit license"),
+         ("BSD-2-Clause", "the BSD 2-Clause License", "bsd 2-clause"), ("BSD-3-Clause", "the BSD 3-Clause License", "bsd 3-clause"),
+         ("GPL-2.0", "the GNU General Public License, version 2", "gnu general 2"),
+         ("GPL-3.0", "the GNU General Public License, version 3", "gnu general 3"),
+         ("LGPL-3.0", "the GNU Lesser General Public License, version 3", "gnu lesser general 3"),
+         ("AGPL-3.0", "the GNU Affero General Public License, version 3", "gnu affero general 3"),
+         ("MPL-2.0", "the Mozilla Public License, version 2.0", "mozilla 2.0"), ("ISC", "the ISC License", "isc license")]
+TEMPLATES += [(i, f"{how} under {name}.", telling) for how in ("Licensed", "Released", "Distributed", "Available")
+              for i, name, telling in NAMES if f"{how} under {name}." not in {text for _, text, _ in TEMPLATES}]
+FURTHER = len(TEMPLATES)  # from here on templates count only beside another notice of the block
+TEMPLATES += [(i, f"{also} {name}", f"{also} {telling}") for also in ("or", "and") for i, name, telling in NAMES]
 #: A block without any of these words is no candidate.
-CUES = r"(?i)licen[sc]e|permission is hereby|redistribution and use|public domain|creative commons|\bcc (?:by|0)|released under"
+CUES = (r"(?i)licen[sc]e|permission\s+is\s+hereby|redistribution\s+and\s+use|public\s+domain|creative\s+commons|\bcc\s+(?:by|0)"
+        r"|released\s+under|rights\s+reserved")
 SCHEMA = "block long, license string, saved double, n_differences long, differences string, notice string"
-RANKED = 4  # templates with the largest savings, which are compared word by word
+_PARAGRAPH = re.compile(r"\n[\s*#/;]*\n")
 _SENTENCE = re.compile(r"(?<=[.!?])\s+(?=[A-Z])")
 
 
@@ -58,7 +71,29 @@ class Finding:
 
 
 def _words(text: str) -> list[str]:
-    return [w.strip(".,;:!?()\"'*#") for w in text.lower().split() if w.strip(".,;:!?()\"'*#")]
+    return [w for word in text.lower().split() if (w := word.strip(".,;:!?()\"'*#/"))]
+
+
+def _best_fit(template: list[str], words: list[str]) -> tuple[list[str], int, int]:
+    """The fewest changes that turn the template into a part of the words, and where that part starts and ends."""
+    costs = [[0] * (len(words) + 1)]
+    for i, t in enumerate(template, 1):
+        above, row = costs[-1], [i]
+        for j, w in enumerate(words):
+            row.append(above[j] if t == w else min(above[j + 1], row[j]) + 1)
+        costs.append(row)
+    i, end = len(template), min(range(len(words) + 1), key=costs[-1].__getitem__)
+    changes, j = [], end
+    while i:
+        if j and template[i - 1] == words[j - 1]:
+            i, j = i - 1, j - 1
+        elif j and costs[i][j] == costs[i][j - 1] + 1:
+            j -= 1
+            changes.append(f"+{words[j]}")
+        else:
+            i -= 1
+            changes.append(f"-{template[i]}")
+    return changes[::-1], j, end
 
 
 @lru_cache(maxsize=1)
@@ -71,39 +106,53 @@ def _compressors() -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompres
 
 
 @lru_cache(maxsize=20_000)
-def scan_block(block: str, most_differences: float = 0.34) -> Finding | None:
-    """The license whose template explains the block best, if the wording confirms it.
+def scan_notices(block: str, most_differences: float = 0.34) -> tuple[Finding, ...]:
+    """The licenses whose templates explain parts of the block, if the wording confirms them; the best first.
 
     ``saved`` is the share of the block's compressed size that the template saves.
-    Differences are the template's words that the block lacks (-) and further words
-    beside them (+); they may be up to ``most_differences`` of the template's words.
+    Differences are the template's words that the notice lacks (-) and further words
+    within it (+); they may be up to ``most_differences`` of the template's words.
+    Of notices that overlap, only the one with the fewest differences counts.
     """
-    data = " ".join(block.lower().split()).encode()
-    plain, conditional = _compressors()
-    alone = len(plain.compress(data))
-    savings = sorted(((alone - len(c.compress(data))) / alone, -i) for i, c in enumerate(conditional))[::-1]
-    words, best = _words(block), None
-    for saved, i in savings[:RANKED]:
-        license_id, text, telling = TEMPLATES[-i]
-        template = _words(text)
-        steps = SequenceMatcher(None, template, words, autojunk=False).get_opcodes()
-        inner = [(tag, a, b, c, d) for k, (tag, a, b, c, d) in enumerate(steps)
-                 if tag != "equal" and not (tag == "insert" and k in (0, len(steps) - 1))]  # words around the notice
-        changed = [f"-{w}" for _, a, b, _, _ in inner for w in template[a:b]] + \
-                  [f"+{w}" for _, _, _, c, d in inner for w in words[c:d]]
-        if saved > 0 and len(changed) <= most_differences * len(template) and set(telling.split()) <= set(words) \
-                and not any(w in changed for w in (f"-{t}" for t in telling.split())):
-            found = Finding(license_id, round(saved, 4), len(changed), " ".join(changed))
-            if best is None or (found.n_differences, -found.saved) < (best.n_differences, -best.saved):
-                best = found
-    return best
+    words = _words(block)
+    there, places, found, alone = set(words), {}, [], 0
+    for i, (license_id, text, telling) in enumerate(TEMPLATES):
+        if not set(telling.split()) <= there:
+            continue
+        if not alone:
+            data = " ".join(block.lower().split()).encode()
+            plain, conditional = _compressors()
+            alone = len(plain.compress(data))
+            for at, word in enumerate(words):
+                places.setdefault(word, []).append(at)
+        saved = (alone - len(conditional[i].compress(data))) / alone
+        if saved <= 0:
+            continue
+        template, end = _words(text), 0
+        for at in min((places[t] for t in telling.split()), key=len):  # the notice is around one of these
+            if at < end:
+                continue
+            start, end = max(0, at - 2 * len(template)), at + 2 * len(template)
+            changes, a, b = _best_fit(template, words[start:end])
+            if len(changes) <= most_differences * len(template) and not {f"-{t}" for t in telling.split()} & set(changes):
+                found.append((i >= FURTHER, len(changes), -saved, start + a, start + b, license_id, " ".join(changes)))
+    kept: list[tuple] = []
+    for one in sorted(found):
+        if (kept or not one[0]) and all(one[4] <= k[3] or one[3] >= k[4] for k in kept) and one[5] not in {k[5] for k in kept}:
+            kept.append(one)
+    return tuple(Finding(k[5], round(-k[2], 4), k[1], k[6]) for k in kept)
+
+
+def scan_block(block: str, most_differences: float = 0.34) -> Finding | None:
+    """The license whose template explains the block best, if there is one."""
+    return next(iter(scan_notices(block, most_differences)), None)
 
 
 def blocks(text: str) -> Iterator[tuple[int, str]]:
-    """Numbered candidate blocks: the sentences of each line, from the first to the last."""
+    """Numbered candidate blocks: the sentences of each paragraph, whose lines may be wrapped."""
     number = 0
-    for line in text.split("\n"):
-        for sentence in _SENTENCE.split(line):
+    for paragraph in _PARAGRAPH.split(text):
+        for sentence in _SENTENCE.split(paragraph):
             yield number, sentence
             number += 1
 
@@ -111,7 +160,7 @@ def blocks(text: str) -> Iterator[tuple[int, str]]:
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per notice found in ``docs``: its block, license, saving and wording differences.
 
-    A document may have several notices, or rows of none.  Null and empty texts have no
+    A document may have several notices, also within one block, or none.  Null and empty texts have no
     notice; rows that repeat an id are scanned each.
     """
     cue = re.compile(CUES)
@@ -120,7 +169,7 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             rows = [(doc_id, number, f.license, f.saved, f.n_differences, f.differences, block.strip())
                     for doc_id, text in zip(batch[0].to_pylist(), batch[1].to_pylist())
-                    for number, block in blocks(text) if cue.search(block) and (f := scan_block(block))]
+                    for number, block in blocks(text) if cue.search(block) for f in scan_notices(block)]
             columns = list(zip(*rows)) or [()] * len(types)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 

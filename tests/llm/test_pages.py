@@ -54,3 +54,15 @@ def test_differences_in_wording_are_exact():
     assert found is None or found.differences == "+well +known"
     exact = scan_block("This work is licensed under the GNU Lesser General Public License, version 3.")
     assert (exact.license, exact.n_differences) == ("LGPL-3.0", 0) and exact.saved > 0.3
+
+
+def test_notices_in_other_wordings(documents):
+    wrapped = ("# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software and associated\n"
+               "# documentation files (the \"Software\"), to deal in the Software without\n# restriction, including the rights to use it.")
+    texts = {1: "Copyright 2020 Somebody. All rights reserved.", 2: "Licensed under the MIT License", 3: f"A heading\n\n{wrapped}",
+             4: "This is licensed under the MIT License or the Apache License, Version 2.0, at your choice.",
+             5: "Under this roof the work of many years is kept, and it was released under the MIT License",
+             6: "She read about birds and the MIT license plate.", 7: "All rights\nreserved"}
+    rows = license_notices(documents(texts)).collect()
+    assert sorted((r.doc_id, r.license) for r in rows) == [
+        (1, "All-Rights-Reserved"), (2, "MIT"), (3, "MIT"), (4, "Apache-2.0"), (4, "MIT"), (5, "MIT"), (7, "All-Rights-Reserved")]
