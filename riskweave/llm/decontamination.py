@@ -5,6 +5,9 @@ placeholders, so a question and its re-parameterised forms share their template.
 Templates are compared by windows of five words.  A document leaks an item if it
 holds most of the item's windows in places where the values of the item's slots are
 consistent: the same value of the question always became the same value.
+
+A capitalised word that starts a sentence may be a name or not.  So texts are compared
+twice, with such words as they are and as names, and the better result counts.
 """
 
 from __future__ import annotations
@@ -21,19 +24,30 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml l s sec min h hr hours? minu
          "meters? metres? miles? foot feet inch(?:es)? (?:kilo)?grams? lit(?:er|re)s? dollars? cents? euros? percent degrees?").split()
 #: Windows of benchmark items that go to every task at once (about 100 MB); more items take more passes.
 WINDOWS_PER_PASS = 1_000_000
-NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"
+NAME, NUMBER, UNIT, START = "\u0001", "\u0002", "\u0003", "\u0004"
 _BETWEEN_WORDS = r"(?:[^\p{L}\p{N}.,\x01-\x03]|(?<!\p{N})[.,]|[.,](?!\p{N}))+"
 
 
 def _marked(text: Column) -> Column:
-    """The text with a mark before each name, number and unit.
+    """The text with a mark before each name, number and unit, and before other capitalised words.
 
     A name is a capitalised word that continues a sentence: it follows a lower-case word or a comma.
     """
     # each pattern starts with a character, so most of the text is passed over quickly
     text = F.regexp_replace(text, rf"(\p{{N}}) ?((?i:{'|'.join(UNITS)}))(?![\p{{L}}\p{{N}}])", f"$1 {UNIT}$2")
     text = F.regexp_replace(text, r"\p{N}(?<![\p{L}\p{N}].)(?<!\p{N}[.,].)", f"{NUMBER}$0")
-    return F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},;]\s.)(?=\p{Ll})", f"{NAME}$0")
+    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},;]\s.)(?=\p{Ll})", f"{NAME}$0")
+    return F.regexp_replace(text, r"\p{Lu}(?<![\p{L}\p{N}\x01-\x03].)(?=\p{Ll})", f"{START}$0")
+
+
+def _plain(marked: Column) -> Column:
+    """Sentence starts as they are."""
+    return F.translate(marked, START, "")
+
+
+def _named(marked: Column) -> Column:
+    """Sentence starts as names."""
+    return F.translate(marked, START, NAME)
 
 
 def _words(marked: Column) -> Column:
@@ -63,32 +77,41 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     as one.  Documents without a leak have no row.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    marked = F.col("marked")
+    templates = {"plain": _template(_plain(marked)), "named": _template(_named(marked))}
+    both = F.arrays_zip(_windows(F.col("plain"), window).alias("plain"), _windows(F.col("named"), window).alias("named"))
+    hashes = F.array_distinct(F.array("w.plain", "w.named"))  # they differ only near sentence starts
     items = (benchmark.select(F.col(item_col).alias("item"), _marked(F.col(item_text_col)).alias("marked"))
-             .withColumn("template", _template(F.col("marked"))).withColumn("values", _words(F.col("marked")))
-             .select("item", "template", "values", F.posexplode(_windows(F.col("template"), window)).alias("at", "hash"))
-             .select("item", "at", "hash", F.slice("values", F.col("at") + 1, window).alias("item_values"))
+             .withColumns(templates).select("item", _words(_named(marked)).alias("values"), _words(_plain(marked)).alias("sure"), F.posexplode(both).alias("at", "w"))
+             .select("item", "at", F.col("w.plain").alias("window"), F.posexplode(hashes).alias("named", "hash"),
+                     F.slice("values", F.col("at") + 1, window).alias("item_values"), F.slice("sure", F.col("at") + 1, window).alias("sure_values"))
              .distinct().checkpoint())
     passes = max(1, -(-items.count() // WINDOWS_PER_PASS))
     texts = docs.select(F.col(id_col).alias("id"), _marked(F.col(text_col)).alias("marked"))
-    windows = (texts.withColumn("template", _template(F.col("marked")))
-               .select("id", "marked", F.posexplode(_windows(F.col("template"), window)).alias("doc_at", "hash")))
+    windows = (texts.withColumns(templates).select("id", "marked", F.posexplode(both).alias("doc_at", "w"))
+               .select("id", "marked", "doc_at", F.explode(hashes).alias("hash")))
 
     def found(part: int) -> DataFrame:
         some = items.filter(F.pmod(F.xxhash64("hash"), F.lit(passes)) == part)
         return (windows.join(F.broadcast(some), "hash")  # at most about WINDOWS_PER_PASS rows
-                .select("id", "item", "hash", (F.col("doc_at") - F.col("at")).alias("shift"), "item_values",
-                        F.slice(_words(F.col("marked")), F.col("doc_at") + 1, window).alias("doc_values")))
+                .select("id", "item", "window", "named", (F.col("doc_at") - F.col("at")).alias("shift"), "item_values", "sure_values",
+                        F.slice(_words(_plain(marked)), F.col("doc_at") + 1, window).alias("doc_values")))
 
     hits = reduce(DataFrame.unionByName, map(found, range(passes))).checkpoint()
-    place = ["id", "item", "shift"]
-    slots = (hits.select(*place, F.explode(F.arrays_zip("item_values", "doc_values")).alias("s"))
+    # windows without a sentence start as a name count in both comparisons
+    hits = hits.withColumn("names", F.explode(F.when(F.col("named") == 0, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(1)))))
+    place = ["id", "item", "shift", "names"]
+    values = F.when(F.col("names") == 1, F.col("item_values")).otherwise(F.col("sure_values")).alias("item_values")
+    slots = (hits.select(*place, values, "doc_values")
+             .select(*place, F.explode(F.arrays_zip("item_values", "doc_values")).alias("s"))
              .filter(F.col("s.item_values").rlike("^[\\x01-\\x03]")))
-    unlike = (slots.groupBy(*place, "s.item_values")
-              .agg(F.min("s.doc_values").alias("a"), F.max("s.doc_values").alias("b"))
+    value = F.translate("s.doc_values", NAME + NUMBER + UNIT, "")
+    unlike = (slots.groupBy(*place, "s.item_values").agg(F.min(value).alias("a"), F.max(value).alias("b"))
               .filter("a <> b").select(*place).distinct())
-    sizes = items.groupBy("item").agg(F.countDistinct("hash").alias("n_windows"))
-    return (hits.join(unlike, place, "left_anti").select("id", "item", "hash").distinct()
-            .groupBy("id", "item").agg(F.count(F.lit(1)).alias("n"))
+    sizes = items.groupBy("item").agg(F.countDistinct("window").alias("n_windows"))
+    return (hits.join(unlike, place, "left_anti").select("id", "item", "names", "window").distinct()
+            .groupBy("id", "item", "names").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("id", "item").agg(F.max("n").alias("n"))
             .join(sizes, "item").withColumn("containment", F.col("n") / F.col("n_windows"))
             .filter(F.col("containment") >= least)
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "containment", "n_windows"))
