@@ -35,7 +35,11 @@ _BESIDE = set("nav header footer aside form button dialog menu head title".split
 _BESIDE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                     "disclaimer footer header menu modal nav navbar navigation newsletter notice pagination popup promo "
                     "related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that say where or how such an element is, as in "sidebar-left".
+_PLACE_NAMES = set("area bar block bottom box container content group inner item items left links list main outer panel primary right "
+                   "section secondary site slot top unit wrap wrapper".split())
 _ARTICLE = {"article", "main"}
+_NEVER_BESIDE = _ARTICLE | {"html", "body"}
 #: An opening tag ends open elements of these kinds, back to an element that may hold it.
 _ENDS = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
@@ -87,7 +91,12 @@ def _names(attributes: str | None) -> list[str]:
 
 
 def _is_beside(tag: str, attributes: str | None) -> bool:
-    return tag in _BESIDE or not _BESIDE_NAMES.isdisjoint(_names(attributes))
+    """Whether the element is beside the article: by its kind, or by a name that says nothing else."""
+    if tag in _BESIDE or tag in _NEVER_BESIDE:
+        return tag in _BESIDE
+    names = [set(re.findall(r"[^\W\d_]+", name)) for m in _NAMED.finditer(attributes or "")
+             for name in (m[1] or m[2] or m[3] or "").lower().split()]
+    return any(words & _BESIDE_NAMES and words <= _BESIDE_NAMES | _PLACE_NAMES for words in names)
 
 
 Wrapper = list[list]  # of groups [slots, repeated, optional]; slots are names of surrounding elements

@@ -66,3 +66,10 @@ def test_notices_in_other_wordings(documents):
     rows = license_notices(documents(texts)).collect()
     assert sorted((r.doc_id, r.license) for r in rows) == [
         (1, "All-Rights-Reserved"), (2, "MIT"), (3, "MIT"), (4, "Apache-2.0"), (4, "MIT"), (5, "MIT"), (7, "All-Rights-Reserved")]
+
+
+def test_names_of_elements_count_as_a_whole():
+    free = lambda page: [text for slot, text in blocks(page) if "-" not in {n[:1] for n in slot.split("/")}]
+    page = "<body class='no-sidebar menu'><article class='post comment-open'><p>a</p><div class='sidebar-left'>b</div>" \
+        "<div class='has-sidebar'>c</div><div id=cookie-notice>d</div></article></body>"
+    assert free(page) == ["a", "c"]
