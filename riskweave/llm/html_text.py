@@ -40,6 +40,9 @@ _PLACE_NAMES = set("area bar block bottom box container content group inner item
                    "section secondary site slot top unit wrap wrapper".split())
 _ARTICLE = {"article", "main"}
 _NEVER_BESIDE = _ARTICLE | {"html", "body"}
+#: Elements that hold text of an article rather than an article.
+_TEXT = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption blockquote pre figure figcaption "
+            "address details summary".split())
 #: An opening tag ends open elements of these kinds, back to an element that may hold it.
 _ENDS = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
@@ -148,23 +151,34 @@ def _merge(wrappers: Iterator[str]) -> str:
     return json.dumps([merged or [], dict(sorted(sizes.items()))])
 
 
-def article_slots(wrapper: str) -> set[str]:
-    """The slots of the wrapper that carry the article.
+#: Share of a layout's text that an element must hold to be taken for the article.
+MOST_TEXT = 0.8
+
+
+def article_slots(layout: frozenset[str], mass: dict[str, int]) -> set[str]:
+    """The slots of a page layout that carry the article; ``mass`` is the text per slot on all pages of the host.
 
     Slots inside menus, notices and the like never do.  Of the others, those inside an
-    article element do if there is one; else those of the part of the page with most text.
+    article element do if the layout has one; else those of the innermost element that
+    holds most of the text.
     """
-    groups, mass = json.loads(wrapper)
-    free = sorted({s for slots, _, _ in groups for s in slots if "-" not in {n[:1] for n in s.split("/")}})
-    inside = [s for s in free if _ARTICLE & {n.partition(".")[0] for n in s.split("/")}]
-    if inside or not free:
-        return set(inside)
-    part = lambda s: "/".join(s.split("/")[:3])  # html, body and the element below
-    sizes = Counter()
-    for s in free:
-        sizes[part(s)] += mass.get(s, 0)
-    top = max(sorted(sizes), key=sizes.get)
-    return {s for s in free if part(s) == top}
+    free = {s for s in layout if "-" not in {n[:1] for n in s.split("/")}}
+    tag = lambda name: name.partition(".")[0]
+    inside = {s for s in free if _ARTICLE & {tag(n) for n in s.split("/")}}
+    if inside:
+        return inside
+    depth = 0
+    while True:
+        sizes = Counter()
+        for s in free:
+            names = s.split("/")
+            if len(names) > depth and tag(names[depth]) not in _TEXT:
+                sizes[names[depth]] += mass.get(s, 0)
+        name, most = max(sorted(sizes.items()), key=lambda x: x[1], default=("", 0))
+        if not most or most < MOST_TEXT * sum(mass.get(s, 0) for s in free):
+            return free
+        free = {s for s in free if s.split("/")[depth:depth + 1] == [name]}
+        depth += 1
 
 
 def host(url: Column) -> Column:
@@ -202,8 +216,8 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """For each page its id, url, main ``text`` and length ``n_chars``.
 
-    The blocks that match the article slots of the host's wrapper are joined by line
-    feeds in page order.  A null or empty page, or one without an article, has an
+    The blocks in the article slots of the page's own layout are joined by line feeds
+    in page order.  A null or empty page, or one without an article, has an
     empty text.  Repeated rows are extracted each.
     """
     ensure_checkpoint_dir(pages.sparkSession)
@@ -212,9 +226,14 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     @F.pandas_udf("string")
     def main_text(page: pd.Series, wrapper: pd.Series) -> pd.Series:
-        slots = {w: article_slots(w) for w in wrapper.unique()}
-        return pd.Series(["\n".join(text for slot, text in blocks(p) if slot in slots[w])
-                          for p, w in zip(page, wrapper)], index=page.index, dtype=object)
+        masses, chosen, texts = {w: json.loads(w)[1] for w in wrapper.unique()}, {}, []
+        for p, w in zip(page, wrapper):
+            found = blocks(p)
+            layout = frozenset(slot for slot, _ in found)
+            if (w, layout) not in chosen:
+                chosen[w, layout] = article_slots(layout, masses[w])
+            texts.append("\n".join(text for slot, text in found if slot in chosen[w, layout]))
+        return pd.Series(texts, index=page.index, dtype=object)
 
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                         host(F.col(url_col)).alias("host"))

@@ -68,6 +68,15 @@ def test_notices_in_other_wordings(documents):
         (1, "All-Rights-Reserved"), (2, "MIT"), (3, "MIT"), (4, "Apache-2.0"), (4, "MIT"), (5, "MIT"), (7, "All-Rights-Reserved")]
 
 
+def test_each_layout_of_a_host_has_its_own_article(spark):
+    pages = {1: TOP + "<article><p>In an article</article>" + END,
+             2: TOP + "<h1>Title</h1><p>Text right below the body</p><ul><li>one<li>two</ul>" + END,
+             3: TOP + "<div class=story><div><h2>Other</h2><p>A second layout of the same host</p></div></div>" + END}
+    rows = [(i, f"https://a.org/{i}", page) for i, page in pages.items()]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: "In an article", 2: "Title\nText right below the body\none\ntwo", 3: "Other\nA second layout of the same host"}
+
+
 def test_names_of_elements_count_as_a_whole():
     free = lambda page: [text for slot, text in blocks(page) if "-" not in {n[:1] for n in slot.split("/")}]
     page = "<body class='no-sidebar menu'><article class='post comment-open'><p>a</p><div class='sidebar-left'>b</div>" \
