@@ -14,6 +14,7 @@ from riskweave.llm.packing import pack_documents
 from riskweave.llm.quality import Network, crc_remainder, fit_quality, quality_score
 from riskweave.llm.simhash import near_duplicates
 from riskweave.llm.substring_dedup import repeated_passages
+from riskweave.llm.suffix_levels import repeated_bytes
 from riskweave.llm.token_ids import tokenizer_file
 from riskweave.llm.token_store import read_token_store, write_token_store
 from riskweave.session import new_output_dir
@@ -86,6 +87,12 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
             .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
 
 
+def documents_without_repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the strings of 50 bytes that an earlier one holds."""
+    return (repeated_bytes(_documents(spark, tables))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))
+
+
 def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     """How likely every document is; a seventh of the ids is held out from training."""
     held_out = F.coalesce(crc_remainder("doc_id", 7) == 2, F.lit(False))
