@@ -31,7 +31,7 @@ PIECE = 2 ** 21
 #: Windows of a new batch of the index.
 BATCH = 2 ** 17
 #: An anchor with more different runs than this is compared window by window, dealt out by the window's own hash.
-CROWDED = 2000
+CROWDED = 50_000
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xBF58476D1CE4E5B9))
 _LOW = np.uint64(2 ** 24 - 1)
 _RUN = np.dtype([("anchor", "u8"), ("run", "u8"), ("first", "i8"), ("windows", "i8")])
@@ -173,12 +173,12 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             if found:
                 yield _rows("anchor long", np.concatenate(found).view(np.int64))
 
-    # Anchors that many documents share would crowd one task: their runs are dealt out by their own hash.
-    # They are looked for in one of 32 documents; which are found changes the way, not the result.
-    counts = named.filter(F.pmod(F.xxhash64("doc"), F.lit(32)) == 0).mapInArrow(anchors, "anchor long").groupBy("anchor").count()
-    least = 30 + named.count() // 32 // 200
-    common = np.array([r["anchor"] for r in counts.filter(F.col("count") >= least).orderBy(F.desc("count"))
-                       .limit(100 * partitions).collect()], np.int64).view(np.uint64)
+    # An anchor that would take a quarter of a task's share by itself has its runs dealt out by their own
+    # hash.  They are looked for in one of 32 documents; which are found changes the way, not the result.
+    counts = written(named.filter(F.pmod(F.xxhash64("doc"), F.lit(32)) == 0).mapInArrow(anchors, "anchor long")
+                     .groupBy("anchor").count(), "anchor-counts")
+    least = max(20, (counts.agg(F.sum("count")).first()[0] or 0) // (4 * partitions))
+    common = np.array([r["anchor"] for r in counts.filter(F.col("count") >= least).collect()], np.int64).view(np.uint64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sorted_out(runs: list[np.ndarray]) -> pa.RecordBatch:
@@ -212,30 +212,36 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                       .mapInArrow(compare, "doc long, answers binary"), "run-answers")
     by_doc = answers.groupBy("doc").agg(F.collect_list("answers").alias("answers"))
 
+    shards = 4 * partitions
+
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = "shard long, doc long, run long, at int, windows int, bytes binary"
         for batch in batches:
+            found = []
             for doc, text, told in zip(batch["doc"].to_pylist(), batch["text"], batch["answers"].to_pylist()):
-                told, text = _joined(told, _ANSWER), text.as_py()
+                told = _joined(told, _ANSWER)
                 told = told[told["kind"] != REMOVED]
                 if not len(told):
                     continue
-                runs = runs_of(text, window)
-                _, own = np.unique(runs["run"], return_index=True)
-                runs = runs[own]
+                runs = runs_of(text := text.as_py(), window)
+                runs = runs[np.unique(runs["run"], return_index=True)[1]]
                 whole = runs[np.isin(runs["run"], told["run"][told["kind"] == CONTESTED])]
+                pieces = [text[s:e] for s, e in zip(whole["first"].tolist(), (whole["first"] + whole["windows"] + window - 1).tolist())]
+                found.append((whole["anchor"], np.full(len(whole), doc), whole["run"], np.zeros(len(whole), np.int64), whole["windows"], pieces))
                 single = runs[np.isin(runs["run"], told["run"][told["kind"] == SPLIT])]
-                at = np.concatenate([np.zeros(len(whole), np.int64), *map(np.arange, single["windows"])]).astype(np.int64)
-                parts = np.concatenate([whole, np.repeat(single, single["windows"])])
-                windows = np.concatenate([whole["windows"], np.ones(len(parts) - len(whole), np.int64)])
-                start = parts["first"] + at
-                pieces = [text[s:e] for s, e in zip(start.tolist(), (start + windows + window - 1).tolist())]
-                shard = parts["anchor"].copy()
                 if len(single):
-                    grams = [_mix(*np.frombuffer(p[:16] + p[16:32] + p[-16:], "<u8").reshape(3, 2).T) for p in pieces[len(whole):]]
-                    shard[len(whole):] = [_mix(_mix(g[:1], g[1:2]), g[2:])[0] for g in grams]
-                shard = (shard >> np.uint64(24)) % np.uint64(partitions)
-                yield _rows(schema, shard.astype(np.int64), np.full(len(parts), doc), parts["run"].view(np.int64), at, windows, pieces)
+                    at = np.concatenate([*map(np.arange, single["windows"])])
+                    single = np.repeat(single, single["windows"])
+                    bytes_of = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), window)[single["first"] + at]
+                    eights = np.ascontiguousarray(np.hstack([bytes_of[:, :window // 8 * 8], bytes_of[:, -8:]])).view(np.uint64)
+                    own = np.zeros(len(single), np.uint64)
+                    for eight in eights.T:
+                        own = _mix(own, eight)
+                    found.append((own, np.full(len(single), doc), single["run"], at, np.ones(len(single), np.int64), [bytes(b) for b in bytes_of]))
+            if found:
+                key, doc, run, at, windows = (np.concatenate(c) for c in list(zip(*found))[:5])
+                yield _rows("shard long, doc long, run long, at int, windows int, bytes binary",
+                            ((key >> np.uint64(24)) % np.uint64(shards)).astype(np.int64), doc, run.view(np.int64), at, windows,
+                            [piece for *_, pieces in found for piece in pieces])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, waiting, size = SuffixLevels(window), [], 0
@@ -263,7 +269,7 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield added(pa.Table.from_batches(waiting))
 
     contested = (named.join(by_doc, "doc").mapInArrow(cut_out, "shard long, doc long, run long, at int, windows int, bytes binary")
-                 .repartition(partitions, "shard").sortWithinPartitions("doc")
+                 .repartition(shards, "shard").sortWithinPartitions("doc")
                  .mapInArrow(scan, "doc long, run long, windows long"))
     partly = contested.groupBy("doc").agg(F.collect_list(F.struct("run", "windows")).alias("partly"))
 
