@@ -94,14 +94,15 @@ def _joined(column, kind) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
-_SENT = np.dtype([("anchor", "u8"), ("run", "u8"), ("doc", "i8")])
+#: Half an anchor's hash is enough: anchors that share it are compared for nothing.
+_SENT = np.dtype([("anchor", "u4"), ("run", "u8"), ("doc", "i8")])
 _ANSWER = np.dtype([("run", "u8"), ("kind", "u1")])
 _PIECE = np.dtype([("place", "i4"), ("windows", "u1")])
 REMOVED, CONTESTED, SPLIT = 1, 2, 3
 
 
 def _compare_runs(sent: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What happens to each run of a shard: the documents and their answers, by document."""
+    """What happens to each run of a shard that is not unique: its document and the answer."""
     sent = sent[np.lexsort((sent["doc"], sent["run"], sent["anchor"]))]
     new_anchor = np.concatenate([[True], sent["anchor"][1:] != sent["anchor"][:-1]])
     new_run = new_anchor | np.concatenate([[True], sent["run"][1:] != sent["run"][:-1]])
@@ -110,11 +111,10 @@ def _compare_runs(sent: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.
     removed = sent["doc"] > sent["doc"][new_run][run]
     different = np.add.reduceat(new_run.astype(np.int64), starts)
     shared = np.minimum.reduceat(sent["doc"], starts) < np.maximum.reduceat(sent["doc"], starts)
-    everywhere = np.isin(sent["anchor"][starts], common)
+    everywhere = np.isin(sent["anchor"][starts], common >> np.uint64(32))
     contested = ((different > 1) & shared | everywhere)[anchor] & (sent["doc"] == sent["doc"][new_run][run])
     kinds = np.where(removed, REMOVED, np.where(contested, np.where((different > CROWDED) | everywhere, SPLIT, CONTESTED)[anchor], 0))
     order = np.flatnonzero(kinds)
-    order = order[np.argsort(sent["doc"][order], kind="stable")]
     answers = np.zeros(len(order), _ANSWER)
     answers["run"], answers["kind"] = sent["run"][order], kinds[order]
     return sent["doc"][order], answers
@@ -181,9 +181,9 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     common = np.array([r["anchor"] for r in counts.filter(F.col("count") >= least).collect()], np.int64).view(np.uint64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sorted_out(runs: list[np.ndarray]) -> pa.RecordBatch:
-            sent = np.concatenate(runs)
-            shard = (np.where(np.isin(sent["anchor"], common), sent["run"], sent["anchor"]) >> np.uint64(24)) % np.uint64(partitions)
+        def sorted_out() -> pa.RecordBatch:
+            keys, sent = (np.concatenate(c) for c in zip(*waiting))
+            shard = (keys >> np.uint64(24)) % np.uint64(partitions)
             order = np.argsort(shard.astype(np.int32), kind="stable")
             return _rows("shard long, runs binary", *_cut(sent[order], shard[order].astype(np.int64)))
 
@@ -193,20 +193,22 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 runs = runs_of(text.as_py(), window)
                 _, own = np.unique(runs["run"], return_index=True)
                 sent = np.zeros(len(own), _SENT)
-                sent["anchor"], sent["run"], sent["doc"] = runs["anchor"][own], runs["run"][own], doc
-                waiting.append(sent)
+                runs = runs[own]
+                sent["anchor"], sent["run"], sent["doc"] = runs["anchor"] >> np.uint64(32), runs["run"], doc
+                alone = np.isin(runs["anchor"] >> np.uint64(32), common >> np.uint64(32)) if len(common) else False
+                waiting.append((np.where(alone, runs["run"], runs["anchor"]), sent))
                 size += len(sent)
                 if size > 2 ** 19:
-                    yield sorted_out(waiting)
+                    yield sorted_out()
                     waiting, size = [], 0
         if size:
-            yield sorted_out(waiting)
+            yield sorted_out()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = _joined((x for batch in batches for x in batch["runs"].to_pylist()), _SENT)
         if len(sent):
             doc, answers = _compare_runs(sent, common)
-            yield _rows("doc long, answers binary", *_cut(answers, doc))
+            yield _rows("doc long, answers binary", doc, _cut(answers, np.arange(len(doc)))[1])
 
     answers = written(named.mapInArrow(send, "shard long, runs binary").repartition(partitions, "shard")
                       .mapInArrow(compare, "doc long, answers binary"), "run-answers")
