@@ -3,34 +3,39 @@
 The label of a transaction is its customer's current proxy label.  Features
 are the customer's amount aggregates plus the transaction's own numeric
 columns.  Splits and folds are keyed hashes (see ``splits``), so copies of a
-payment never straddle them.  The grid is searched with Spark ML's
-``CrossValidator`` over a stratified fold column, fitting settings in
-parallel over a training table that is checkpointed once to shared storage
+payment never straddle them.  The grid is searched over a stratified fold
+column of a training table that is checkpointed once to shared storage
 (cutting the lineage of joins and statistics behind it, and surviving the
-loss of an executor) and cached for the many passes of the fits.
+loss of an executor) and cached for the many passes of the fits.  Settings
+share work: all logistic fits move in the same passes, one deep forest per
+fold scores every forest setting, and one job measures all of them.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.columns import measure
 from riskweave.operators.customers import KEY, customer_aggregates, with_customer
-from riskweave.operators.evaluation import class_counts, classification_metrics, roc_auc
+from riskweave.operators.evaluation import auc_by_group, class_counts, classification_metrics, roc_auc
 from riskweave.operators.features import ExactMedianImputer
+from riskweave.operators.forests import node_table
 from riskweave.operators.labels import current_labels
-from riskweave.operators.logistic import PenalizedLogisticRegression
+from riskweave.operators.logistic import PartFit, PenalizedLogisticRegression, fit_parts
 from riskweave.operators.splits import check_folds, is_test, stratified_folds
 from riskweave.session import ensure_checkpoint_dir, shuffle_partitions, written
 
@@ -83,38 +88,51 @@ def training_table(txns: DataFrame, runs: DataFrame) -> DataFrame:
     return filled.select("TransactionId", KEY, *FEATURES, LABEL)
 
 
-#: Rows per partition of a table the fits scan many times, and its fewest partitions.
+#: Rows per partition of a table the fits scan many times, and of a small one, whose passes
+#: should still keep a few cores busy.
 ROWS_PER_PARTITION = 100_000
-LEAST_PARTITIONS = 16
+ROWS_PER_SMALL_PARTITION = 5_000
+SMALL_PARTITIONS = 16
+#: Labelled rows that one forest learns from, about: of larger tables, a share of the ids chosen
+#: by their hash.  Forests are searched by their scores on all rows left out.
+FOREST_ROWS = 20_000
 
 
-def placed(df: DataFrame) -> DataFrame:
-    """The rows, which have a ``TransactionId``, in partitions and an order that follow from them alone.
+def placed(df: DataFrame, id_col: str = "TransactionId") -> DataFrame:
+    """The rows in partitions and an order that follow from them alone.
 
     Forests draw their samples by partition and position, so this makes a fit
     repeatable on any number of cores.  Written to shared storage once.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    parts = max(LEAST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
-    order = ["TransactionId", *[c for c in df.columns if c != "TransactionId"]]
-    return df.repartition(parts, "TransactionId").sortWithinPartitions(*order).checkpoint()
+    rows = df.count()
+    parts = max(1, min(SMALL_PARTITIONS, -(-rows // ROWS_PER_SMALL_PARTITION)), -(-rows // ROWS_PER_PARTITION))
+    order = [id_col, *[c for c in df.columns if c != id_col]]
+    return df.repartition(parts, id_col).sortWithinPartitions(*order).checkpoint()
 
 
-def _prepared(df: DataFrame) -> DataFrame:
+def _prepared(df: DataFrame, id_col: str = "TransactionId") -> DataFrame:
     """Placed rows, cached for the fits' repeated passes."""
-    return placed(df).persist(StorageLevel.MEMORY_AND_DISK)
+    return placed(df, id_col).persist(StorageLevel.MEMORY_AND_DISK)
+
 
+def forest_sample(rows: DataFrame, id_col: str = "TransactionId", most: int = FOREST_ROWS) -> DataFrame:
+    """About ``most`` of the rows, chosen by id; all if there are no more."""
+    n = rows.count()
+    return rows if n <= most else rows.where(is_test(id_col, SEED + 1, most / n))
 
-def logistic_estimator(c_value: float = 1.0) -> PenalizedLogisticRegression:
-    return PenalizedLogisticRegression(inputCols=FEATURES, labelCol="label", C=c_value,
+
+def logistic_estimator(c_value: float = 1.0, features: Sequence[str] = FEATURES) -> PenalizedLogisticRegression:
+    return PenalizedLogisticRegression(inputCols=list(features), labelCol="label", C=c_value,
                                        probabilityCol="p1", predictionCol="prediction", maxIter=1000)
 
 
-def forest_estimator(num_trees: int = 100, max_depth: int = 5) -> tuple[Pipeline, RandomForestClassifier]:
+def forest_estimator(num_trees: int = 100, max_depth: int = 5,
+                     features: Sequence[str] = FEATURES) -> tuple[Pipeline, RandomForestClassifier]:
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees,
                                 maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=SEED,
                                 cacheNodeIds=True, maxMemoryInMB=1024)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     return Pipeline(stages=[assembler, rf]), rf
 
 
@@ -139,38 +157,57 @@ class SearchResult:
         return self.params[self.best_index]
 
 
-def search(train: DataFrame, folds: int = 5, parallelism: int = 8,
-           logistic_grid=LOGISTIC_GRID, forest_grid=FOREST_GRID) -> list[SearchResult]:
+def search(train: DataFrame, folds: int = 5, parallelism: int = 8, logistic_grid=LOGISTIC_GRID,
+           forest_grid=FOREST_GRID, features: Sequence[str] = FEATURES, id_col: str = "TransactionId",
+           forest_rows: int = FOREST_ROWS) -> list[SearchResult]:
     """Cross-validated grid search of both model kinds on a table with a ``fold`` column.
 
-    ``train`` holds the features, ``label`` (double) and ``fold``.  Every
-    fold must hold both classes, checked before anything is fitted.  Each
-    setting is scored by its mean ROC AUC over the folds; the first setting
-    wins a tie; each kind's winner is refitted on all of ``train``.
+    ``train`` holds ``id_col``, the features without gaps, ``label`` (double) and ``fold``.
+    Every fold must hold both classes, checked before anything is fitted.  Each setting is
+    scored by its mean ROC AUC over the folds; the first setting wins a tie; each kind's
+    winner is refitted on all folds.  Forests learn from about ``forest_rows`` rows.
     """
     check_folds(train, "label", folds, strict=True)
-    evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC", numBins=0)
-    results = []
-
-    lr = logistic_estimator()
-    grid = ParamGridBuilder().addGrid(lr.C, list(logistic_grid)).build()
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator.copy({evaluator.rawPredictionCol: "p1"}),
-                        foldCol="fold", numFolds=folds, parallelism=parallelism, seed=SEED)
-    model = cv.fit(train)
-    metrics = list(model.avgMetrics)
-    results.append(SearchResult("logistic_regression", [{"C": float(c)} for c in logistic_grid], metrics,
-                                metrics.index(max(metrics)), model.bestModel))
-
-    pipeline, rf = forest_estimator()
-    grid = [{rf.numTrees: t, rf.maxDepth: d} for t, d in forest_grid]
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid,
-                        evaluator=evaluator.copy({evaluator.rawPredictionCol: "probability"}),
-                        foldCol="fold", numFolds=folds, parallelism=parallelism, seed=SEED)
-    model = cv.fit(train)
-    metrics = list(model.avgMetrics)
-    results.append(SearchResult("random_forest", [{"numTrees": t, "maxDepth": d} for t, d in forest_grid],
-                                metrics, metrics.index(max(metrics)), model.bestModel))
-    return results
+    largest = train.agg(*[F.max(F.abs(c)).alias(c) for c in features]).first()
+    scale = np.array([float(largest[c] or 1.0) for c in features])
+    fits = [PartFit(frozenset(range(folds)) - {fold}, float(c), np.zeros(len(features)), scale, 1 / scale ** 2)
+            for c in logistic_grid for fold in range(folds)]
+    thetas = fit_parts(train, features, "label", "fold", fits)
+
+    sample = _prepared(forest_sample(train, id_col, forest_rows), id_col)
+    trees, depth = (max(values) for values in zip(*forest_grid))
+
+    def fold_forest(fold: int):
+        pipeline, _ = forest_estimator(trees, depth, features)
+        return node_table(pipeline.fit(sample.where(F.col("fold") != fold)).stages[-1])
+
+    try:
+        with ThreadPoolExecutor(min(parallelism, folds)) as pool:
+            forests = list(pool.map(fold_forest, range(folds)))
+        sent = train.sparkSession.sparkContext.broadcast(forests)
+
+        def held_out_scores(batches):
+            for batch in batches:
+                for fold, rows in batch.groupby("fold"):
+                    x, label = rows[list(features)].to_numpy(float), rows["label"].to_numpy()
+                    scores = [0.5 * (1.0 + np.tanh(0.5 * fits[k].scores(x, thetas[k]))) for k in range(int(fold), len(fits), folds)]
+                    scores += list(sent.value[int(fold)].probabilities(x, forest_grid).T)
+                    for setting, p in enumerate(scores):
+                        yield pd.DataFrame({"setting": setting, "fold": fold, "label": label, "p": p})
+
+        scored = train.select(*features, "label", "fold").mapInPandas(held_out_scores, "setting int, fold int, label double, p double")
+        aucs: dict[int, list[float]] = {}
+        for row in auc_by_group(scored, ("setting", "fold"), "label", "p").orderBy("setting", "fold").collect():
+            aucs.setdefault(row["setting"], []).append(row["roc_auc"])
+        means = [sum(aucs[k]) / folds for k in range(len(logistic_grid) + len(forest_grid))]
+        logistic, forest = means[:len(logistic_grid)], means[len(logistic_grid):]
+        best = [m.index(max(m)) for m in (logistic, forest)]
+        return [SearchResult("logistic_regression", [{"C": float(c)} for c in logistic_grid], logistic, best[0],
+                             logistic_estimator(float(logistic_grid[best[0]]), features).fit(train)),
+                SearchResult("random_forest", [{"numTrees": t, "maxDepth": d} for t, d in forest_grid], forest, best[1],
+                             forest_estimator(*forest_grid[best[1]], features)[0].fit(sample))]
+    finally:
+        sample.unpersist()
 
 
 def search_table(txns: DataFrame, runs: DataFrame, test_share: float = 0.2, folds: int = 5) -> DataFrame:
@@ -204,26 +241,35 @@ def grid_search(txns: DataFrame, runs: DataFrame, parallelism: int = 8, logistic
 
 def train_and_select(txns: DataFrame, runs: DataFrame, model_path: str, test_share: float = 0.2,
                      folds: int = 5, parallelism: int = 8, logistic_grid=LOGISTIC_GRID,
-                     forest_grid=FOREST_GRID) -> DataFrame:
-    """Search both kinds, evaluate the winners on held-out ids, save and verify the better one.
+                     forest_grid=FOREST_GRID, key: str = "TransactionId", forest_rows: int = FOREST_ROWS) -> DataFrame:
+    """Search both kinds on labelled transactions, evaluate the winners on held-out ids, save the better one.
+
+    ``key`` is what the holdout and the folds keep together: payments by default, or customers
+    (``CustomerId``), whose labels then cannot leak.  See :func:`select_model`.
+    """
+    rows = written(labelled_rows(txns, runs), "labelled_rows")
+    return select_model(rows, model_path, FEATURES, "TransactionId", key, test_share, folds, parallelism,
+                        logistic_grid, forest_grid, forest_rows)
+
+
+def select_model(rows: DataFrame, model_path: str, features: Sequence[str], id_col: str, key: str, test_share: float = 0.2,
+                 folds: int = 5, parallelism: int = 8, logistic_grid=LOGISTIC_GRID, forest_grid=FOREST_GRID,
+                 forest_rows: int = FOREST_ROWS) -> DataFrame:
+    """Search both model kinds on stored, labelled rows, evaluate the winners on held-out keys and save the better one.
 
     The saved model is a ``PipelineModel`` of the median imputer fitted on
     the training rows and the winning classifier, so it scores raw rows.
     Returns one row per kind with the held-out metrics and the CV AUC.
     """
-    spark = txns.sparkSession
-    rows = written(labelled_rows(txns, runs), "labelled_rows")
-    rows = rows.withColumn("is_test", is_test("TransactionId", SEED, test_share))
+    spark = rows.sparkSession
+    rows = rows.withColumns({"is_test": is_test(key, SEED, test_share), "label": F.col(LABEL).cast("double")})
     train_rows = rows.where(~F.col("is_test"))
-    imputer = ExactMedianImputer(inputCols=FEATURES).fit(train_rows)
-    train = imputer.transform(train_rows)
-    fold_table = stratified_folds(train, "TransactionId", LABEL, folds, SEED)
-    train = _prepared(train.join(fold_table.select("TransactionId", "fold"), "TransactionId")
-                      .withColumn("label", F.col(LABEL).cast("double")))
-    test = _prepared(rows.where(F.col("is_test")).withColumn("label", F.col(LABEL).cast("double"))
-                     .withColumn("_row", F.monotonically_increasing_id()))
+    imputer = ExactMedianImputer(inputCols=list(features)).fit(train_rows)
+    fold_table = stratified_folds(train_rows, key, LABEL, folds, SEED)
+    train = _prepared(imputer.transform(train_rows).join(fold_table.select(key, "fold"), key), id_col)
+    test = _prepared(rows.where(F.col("is_test")), id_col)
     try:
-        results = search(train, folds, parallelism, logistic_grid, forest_grid)
+        results = search(train, folds, parallelism, logistic_grid, forest_grid, features, id_col, forest_rows)
         counts = class_counts(test, "label")
         out, fitted = [], []
         for r in results:
@@ -241,7 +287,7 @@ def train_and_select(txns: DataFrame, runs: DataFrame, model_path: str, test_sha
         for i, o in enumerate(out):
             o.append(i == best)
         fitted[best].write().overwrite().save(model_path)
-        verify_reload(fitted[best], model_path, test)
+        verify_reload(fitted[best], model_path, test, features)
     finally:
         train.unpersist()
         test.unpersist()
@@ -251,14 +297,14 @@ def train_and_select(txns: DataFrame, runs: DataFrame, model_path: str, test_sha
         "f1_score double, roc_auc double, cv_roc_auc double, is_best boolean")
 
 
-def verify_reload(model: PipelineModel, path: str, rows: DataFrame) -> None:
-    """Reload a saved model and require identical probabilities on ``rows`` (with a ``_row`` id)."""
-    reloaded = PipelineModel.load(path)
-    before = class1_probability(model, rows).select("_row", F.col("p1").alias("a"))
-    after = class1_probability(reloaded, rows).select("_row", F.col("p1").alias("b"))
-    bad = before.join(after, "_row", "full").where(~F.col("a").eqNullSafe(F.col("b"))).count()
-    if bad:
-        raise AssertionError(f"reloaded model scores {bad} rows differently")
+def verify_reload(model: PipelineModel, path: str, rows: DataFrame, features: Sequence[str] = FEATURES) -> None:
+    """Reload a saved model and require that it scores every row as ``model`` does."""
+    before = class1_probability(model, rows.select(*features)).select(*features, F.col("p1").alias("before"))
+    after = class1_probability(PipelineModel.load(path), rows.select(*features)).select(*features, F.col("p1").alias("after"))
+    sums = [df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*df.columns)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+            for df in (before, after)]
+    if tuple(sums[0]) != tuple(sums[1]):
+        raise AssertionError("the reloaded model scores some rows differently")
 
 
 def fit_logistic(table: DataFrame, c_value: float = 1.0):
