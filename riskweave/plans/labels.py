@@ -8,18 +8,11 @@ from pyspark.sql import functions as F
 from riskweave.operators import labels as lab
 from riskweave.session import new_output_dir
 from riskweave.sources.tables import read_table
-from riskweave.streaming.keyed_table import KeyedTable
 
 
 def current_risk_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current proxy label per customer: each labelling run is upserted into a table keyed by customer."""
-    runs = read_table(spark, tables_dir, "risk_label_runs")
-    table = KeyedTable(spark, new_output_dir(spark, "risk_labels"), [lab.KEY])
-    for number, run in enumerate(runs.select("RunId").distinct().orderBy("RunId").collect()):  # a dozen a year
-        table.merge(runs.filter(F.col("RunId").eqNullSafe(F.lit(run.RunId))), number,
-                    lambda current, labels: lab.merge_label_runs(labels, current))
-    merged = table.read()
-    return lab.current_labels(runs) if merged is None else merged  # no run yet: an empty table
+    """One current proxy label per customer: the latest run wins, so reloaded runs change nothing."""
+    return lab.current_labels(read_table(spark, tables_dir, "risk_label_runs"))
 
 
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streaming jobs run over a tables folder until every file present has been consumed.
 
-Each run streams ``<name>.parquet`` out of the tables folder, writes its keyed
-output table and checkpoint under a fresh folder in ``spark.checkpoint.dir``,
-and returns the final table.
+Each run streams ``<name>.parquet`` out of the tables folder, writes its
+batches and checkpoint under a fresh folder in ``spark.checkpoint.dir``,
+and returns the latest row of every key.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from riskweave.operators.scoring import production_model
 from riskweave.session import new_output_dir
 from riskweave.sources.tables import read_table
 from riskweave.streaming import jobs
+from riskweave.streaming.batches import latest_rows
 
 SNAPSHOT = dt.date(2025, 7, 1)
 
@@ -29,21 +30,21 @@ def customer_aggregates_stream(spark: SparkSession, tables_dir: str) -> DataFram
     """Per-customer amount aggregates kept current from the streamed transactions."""
     table, checkpoint = _folders(spark, "customer_aggregates_stream")
     jobs.customer_aggregates_stream(spark, tables_dir, table, checkpoint, file_glob="transactions.parquet")
-    return jobs.KeyedTable(spark, table, ["CustomerId"]).read()
+    return latest_rows(spark, table, "CustomerId")
 
 
 def customer_rfm_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-customer RFM at the snapshot kept current from the streamed transactions."""
     table, checkpoint = _folders(spark, "customer_rfm_stream")
     jobs.customer_rfm_stream(spark, tables_dir, table, checkpoint, SNAPSHOT, file_glob="transactions.parquet")
-    return jobs.KeyedTable(spark, table, ["CustomerId"]).read()
+    return latest_rows(spark, table, "CustomerId")
 
 
 def upsert_transactions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest delivered version of every payment, upserted from the stream."""
     table, checkpoint = _folders(spark, "upsert_transactions_stream")
     jobs.upsert_transactions_stream(spark, tables_dir, table, checkpoint, file_glob="transactions.parquet")
-    return jobs.KeyedTable(spark, table, ["TransactionId"]).read()
+    return jobs.latest_payments(spark, table)
 
 
 def score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,4 +52,4 @@ def score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = production_model(read_table(spark, tables_dir, "model_registry"))
     table, checkpoint = _folders(spark, "score_stream")
     jobs.score_stream(spark, tables_dir, table, checkpoint, model, file_glob="score_requests.parquet")
-    return jobs.KeyedTable(spark, table, ["RequestId"]).read()
+    return latest_rows(spark, table, "RequestId")

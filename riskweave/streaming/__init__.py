@@ -1 +1 @@
-"""Structured Streaming jobs and the keyed tables they keep current."""
+"""Structured Streaming jobs and the batches they write."""

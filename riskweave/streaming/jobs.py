@@ -22,7 +22,7 @@ from riskweave.operators.ingest import latest_per_key
 from riskweave.operators.labels import merge_label_runs
 from riskweave.operators.scoring import RegisteredModel, request_outcome, vector_probability
 from riskweave.functions.columns import measure, utc_date
-from riskweave.streaming.keyed_table import KeyedTable
+from riskweave.streaming.batches import read_batches, write_batch
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType, file_glob: str | None = None,
@@ -45,11 +45,10 @@ def _run(frame: DataFrame, checkpoint: str, handler, mode: str, once: bool = Tru
 
 def customer_aggregates_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint: str,
                                file_glob: str | None = None, once: bool = True):
-    """Keep per-customer amount aggregates current in a table keyed by CustomerId."""
+    """Keep per-customer amount aggregates current; each batch writes the customers it has touched."""
     records = read_stream(spark, source_dir, schemas.TRANSACTIONS, file_glob)
     aggs = records.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*aggregate_exprs())
-    table = KeyedTable(spark, output_path, [KEY], checkpoint)
-    return _run(aggs, checkpoint, lambda df, batch_id: table.merge(df, batch_id), "update", once)
+    return _run(aggs, checkpoint, lambda df, batch_id: write_batch(df, batch_id, output_path, checkpoint), "update", once)
 
 
 def customer_rfm_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint: str,
@@ -60,32 +59,30 @@ def customer_rfm_stream(spark: SparkSession, source_dir: str, output_path: str,
              .agg(F.max("TransactionStartTime").alias("last_start"),
                   F.count(F.lit(1)).alias("Frequency"),
                   F.coalesce(F.sum(measure("Amount")), F.lit(0.0)).alias("Monetary")))
-    table = KeyedTable(spark, output_path, [KEY], checkpoint)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         rows = df.select(KEY, F.datediff(F.lit(snapshot), utc_date("last_start")).alias("Recency"),
                          "Frequency", "Monetary")
-        table.merge(rows, batch_id)
+        write_batch(rows, batch_id, output_path, checkpoint)
 
     return _run(state, checkpoint, handle, "update", once)
 
 
 def upsert_transactions_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint: str,
                                file_glob: str | None = None, once: bool = True):
-    """Upsert payment records into a table keyed by TransactionId; the latest ReceivedAt wins.
+    """Collect payment records, of which :func:`latest_payments` reads the latest version of each.
 
-    The target table is the only state: each micro-batch is reduced to its
-    latest record per id and merged with the previous snapshot by the same
-    rule, which is idempotent, so replaying records changes nothing.
+    Each micro-batch is reduced to its latest record per id and written; as the latest
+    ReceivedAt wins, replaying records changes nothing.
     """
     records = read_stream(spark, source_dir, schemas.TRANSACTIONS, file_glob)
-    table = KeyedTable(spark, output_path, ["TransactionId"], checkpoint)
+    return _run(records, checkpoint, lambda df, batch_id: write_batch(latest_per_key(df), batch_id, output_path, checkpoint),
+                "append", once)
 
-    def combine(base: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch if base is None else base.unionByName(batch)
-        return latest_per_key(rows)
 
-    return _run(records, checkpoint, lambda df, batch_id: table.merge(df, batch_id, combine), "append", once)
+def latest_payments(spark: SparkSession, path: str) -> DataFrame:
+    """The latest delivered version of every payment that :func:`upsert_transactions_stream` has written."""
+    return latest_per_key(read_batches(spark, path).select(*schemas.TRANSACTIONS.names))
 
 
 def score_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint: str,
@@ -93,15 +90,14 @@ def score_stream(spark: SparkSession, source_dir: str, output_path: str, checkpo
     """Score requests as they arrive with a model loaded once at start.
 
     The state store keeps each request's earliest delivery; a micro-batch
-    scores the requests it touched and writes them into a table keyed by
-    RequestId, so a retry never adds a row and a delayed original delivery
-    replaces its earlier-seen retry.  The final table equals batch scoring.
+    scores the requests it touched and writes them.  The latest row of each
+    RequestId counts, so a retry never adds a row and a delayed original delivery
+    replaces its earlier-seen retry.  These rows equal batch scoring.
     """
     requests = read_stream(spark, source_dir, schemas.SCORE_REQUESTS, file_glob)
     first = (requests.groupBy("RequestId")
              .agg(F.min(F.struct("ReceivedAt", "CustomerId", "features")).alias("first"))
              .select("RequestId", "first.ReceivedAt", "first.CustomerId", "first.features"))
-    table = KeyedTable(spark, output_path, ["RequestId"], checkpoint)
     n = len(model.weights)
 
     def handle(df: DataFrame, batch_id: int) -> None:
@@ -112,18 +108,18 @@ def score_stream(spark: SparkSession, source_dir: str, output_path: str, checkpo
                           F.when(F.col("reject_reason").isNull(), p).alias("risk_probability"),
                           F.when(F.col("reject_reason").isNull(), (p > 0.5).cast("int")).alias("is_high_risk"),
                           "reject_reason"))
-        table.merge(scored, batch_id)
+        write_batch(scored, batch_id, output_path, checkpoint)
 
     return _run(first, checkpoint, handle, "update", once)
 
 
 def label_runs_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint: str,
                       file_glob: str | None = None, once: bool = True):
-    """Upsert labelling runs, as they land, into the current label per customer."""
+    """Collect labelling runs as they land; :func:`latest_labels` reads the current label per customer."""
     runs = read_stream(spark, source_dir, schemas.RISK_LABEL_RUNS, file_glob)
-    table = KeyedTable(spark, output_path, [KEY], checkpoint)
+    return _run(runs, checkpoint, lambda df, batch_id: write_batch(df, batch_id, output_path, checkpoint), "append", once)
 
-    def combine(base: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return merge_label_runs(batch, base)
 
-    return _run(runs, checkpoint, lambda df, batch_id: table.merge(df, batch_id, combine), "append", once)
+def latest_labels(spark: SparkSession, path: str) -> DataFrame:
+    """The current label of every customer in the runs that :func:`label_runs_stream` has written."""
+    return merge_label_runs(read_batches(spark, path))

@@ -1,12 +1,14 @@
 import datetime as dt
 import os
 
+import pytest
+
 from riskweave import schemas
 from riskweave.operators import customers as cust
 from riskweave.operators import scoring as sc
 from riskweave.operators.ingest import latest_per_key
 from riskweave.streaming import jobs
-from riskweave.streaming.keyed_table import KeyedTable
+from riskweave.streaming.batches import latest_rows, write_batch
 from tests.helpers import rows_of, ts, txns_df
 
 
@@ -43,8 +45,8 @@ def test_aggregates_and_rfm_survive_restart(spark, scratch):
     jobs.customer_aggregates_stream(spark, source, out, ck, file_glob="part-*.parquet")
     jobs.customer_rfm_stream(spark, source, rfm_out, rfm_ck, snap, file_glob="part-*.parquet")
     everything = first.unionByName(second)
-    assert rows_of(KeyedTable(spark, out, ["CustomerId"]).read(), 12) == rows_of(cust.customer_aggregates(everything), 12)
-    assert rows_of(KeyedTable(spark, rfm_out, ["CustomerId"]).read(), 12) == \
+    assert rows_of(latest_rows(spark, out, "CustomerId"), 12) == rows_of(cust.customer_aggregates(everything), 12)
+    assert rows_of(latest_rows(spark, rfm_out, "CustomerId"), 12) == \
         rows_of(cust.customer_rfm(everything, snap), 12)
 
 
@@ -55,12 +57,11 @@ def test_upsert_keeps_latest_and_replay_changes_nothing(spark, scratch):
     write_parts(records, source, 0, 4)
     out, ck = os.path.join(scratch, "up"), os.path.join(scratch, "up_ck")
     jobs.upsert_transactions_stream(spark, source, out, ck, file_glob="part-*.parquet")
-    table = KeyedTable(spark, out, ["TransactionId"])
     expected = rows_of(latest_per_key(records))
-    assert rows_of(table.read()) == expected
+    assert rows_of(jobs.latest_payments(spark, out)) == expected
     write_parts(records, source, 4, 2)
     jobs.upsert_transactions_stream(spark, source, out, ck, file_glob="part-*.parquet")
-    assert rows_of(table.read()) == expected
+    assert rows_of(jobs.latest_payments(spark, out)) == expected
 
 
 def test_score_stream_equals_batch(spark, scratch):
@@ -75,7 +76,7 @@ def test_score_stream_equals_batch(spark, scratch):
     model = sc.RegisteredModel(2, "Production", ("a", "b"), (0.3, -0.2), -0.1)
     out, ck = os.path.join(scratch, "scored"), os.path.join(scratch, "scored_ck")
     jobs.score_stream(spark, source, out, ck, model, file_glob="part-*.parquet")
-    streamed = KeyedTable(spark, out, ["RequestId"]).read()
+    streamed = latest_rows(spark, out, "RequestId")
     assert rows_of(streamed) == rows_of(sc.score_requests(requests, model))
 
 
@@ -90,7 +91,7 @@ def test_label_runs_stream_reloads_idempotently(spark, scratch):
     out, ck = os.path.join(scratch, "labels"), os.path.join(scratch, "labels_ck")
     jobs.label_runs_stream(spark, source, out, ck, file_glob="part-*.parquet")
     from riskweave.operators.labels import current_labels
-    assert rows_of(KeyedTable(spark, out, ["CustomerId"]).read()) == rows_of(current_labels(runs))
+    assert rows_of(jobs.latest_labels(spark, out)) == rows_of(current_labels(runs))
 
 
 def test_a_new_checkpoint_merges_into_the_existing_table(spark, scratch):
@@ -101,14 +102,38 @@ def test_a_new_checkpoint_merges_into_the_existing_table(spark, scratch):
         write_parts(payments(spark, start, 17), folder, 0, 2)
         jobs.upsert_transactions_stream(spark, folder, out, folder + "_ck", file_glob="part-*.parquet")
     everything = payments(spark, 0, 17).unionByName(payments(spark, 20, 17))
-    assert rows_of(KeyedTable(spark, out, ["TransactionId"]).read()) == rows_of(latest_per_key(everything))
+    assert rows_of(jobs.latest_payments(spark, out)) == rows_of(latest_per_key(everything))
 
 
 def test_a_replayed_batch_changes_nothing(spark, scratch):
-    table = KeyedTable(spark, os.path.join(scratch, "t"), ["k"], "a")
+    path = os.path.join(scratch, "t")
     rows = lambda *r: spark.createDataFrame(r, "k long, v long")
-    table.merge(rows((1, 1), (2, 1)), 0)
-    table.merge(rows((2, 2)), 1)
-    table.merge(rows((2, 2)), 1)
-    KeyedTable(spark, table.path, ["k"], "b").merge(rows((3, 3)), 0)
-    assert rows_of(table.read()) == [(1, 1), (2, 2), (3, 3)] and len(table.versions()) == 3
+    write_batch(rows((1, 1), (2, 1)), 0, path, "a")
+    write_batch(rows((2, 2)), 1, path, "a")
+    write_batch(rows((2, 2)), 1, path, "a")
+    assert rows_of(latest_rows(spark, path, "k")) == [(1, 1), (2, 2)]
+    assert spark.read.parquet(path).count() == 3  # what is written follows the batches, not the table
+
+
+def test_scoring_goes_on_after_a_crash_within_a_batch(spark, scratch, monkeypatch):
+    source = os.path.join(scratch, "requests")
+    os.makedirs(source)
+    requests = spark.createDataFrame([(i % 70, ts(2025, 7, 1) + dt.timedelta(seconds=(i * 37) % 90), i % 9, [float(i % 7)])
+                                      for i in range(120)], schemas.SCORE_REQUESTS)
+    write_parts(requests, source, 0, 4)
+    model = sc.RegisteredModel(2, "Production", ("a",), (0.3,), -0.1)
+    out, ck = os.path.join(scratch, "scored"), os.path.join(scratch, "scored_ck")
+    seen = []
+
+    def crash(rows, batch_id, *where):
+        write_batch(rows, batch_id, *where)
+        seen.append(batch_id)
+        if seen == [0, 1]:
+            raise RuntimeError("made up for the test: the machine is lost before the batch is committed")
+
+    monkeypatch.setattr(jobs, "write_batch", crash)
+    with pytest.raises(Exception, match="machine is lost"):
+        jobs.score_stream(spark, source, out, ck, model, file_glob="part-*.parquet")
+    jobs.score_stream(spark, source, out, ck, model, file_glob="part-*.parquet")
+    assert seen == [0, 1, 1, 2, 3]
+    assert rows_of(latest_rows(spark, out, "RequestId")) == rows_of(sc.score_requests(requests, model))
