@@ -135,3 +135,26 @@ def rfm_as_of_runs(txns: DataFrame, runs: DataFrame, snapshots: list | None = No
             .select("RunId", KEY, "SnapshotDate",
                     F.datediff("SnapshotDate", "last_day").alias("Recency"),
                     F.col("Frequency").cast("long"), "Monetary", F.col("is_high_risk").cast("int")))
+
+
+def label_outcomes(txns: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run and label, what its customers did until the next snapshot date.
+
+    ``inactive_share`` is the share without a payment in that time; of the others, ``refund_share`` had a
+    payment below 0 and ``fraud_share`` a fraudulent one (both null if there are no others).  Runs without a
+    later snapshot date are left out.  Payments are reduced to one row per customer and window first.
+    """
+    labels = distinct_labels(runs)
+    dates = sorted(r[0] for r in labels.select("SnapshotDate").distinct().collect())
+    day, window, own = utc_date("TransactionStartTime"), F.lit(None).cast("int"), F.lit(None).cast("int")
+    for i, date in enumerate(dates[:-1]):
+        window = F.when((day >= F.lit(date)) & (day < F.lit(dates[i + 1])), F.lit(i)).otherwise(window)
+        own = F.when(F.col("SnapshotDate") == F.lit(date), F.lit(i)).otherwise(own)
+    later = (txns.where(F.col(KEY).isNotNull()).withColumn("window", window).where("window IS NOT NULL").groupBy(KEY, "window")
+             .agg(F.max((measure("Amount") < 0).cast("int")).alias("refund"), F.max((F.col("FraudResult") == 1).cast("int")).alias("fraud"),
+                  F.lit(1).alias("active")))
+    share = lambda flag: F.try_divide(F.count_if(F.col(flag) == 1).cast("double"), F.count("active"))
+    return (labels.withColumn("window", own).where("window IS NOT NULL").join(later, [KEY, "window"], "left")
+            .groupBy("RunId", "SnapshotDate", F.col("is_high_risk").cast("int").alias("is_high_risk"))
+            .agg(F.count(F.lit(1)).alias("customers"), F.avg(F.col("active").isNull().cast("double")).alias("inactive_share"),
+                 share("refund").alias("refund_share"), share("fraud").alias("fraud_share")))

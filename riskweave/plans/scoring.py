@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.operators import scoring as sc
 from riskweave.operators.customers import customer_features
-from riskweave.operators.evaluation import class_counts, classification_metrics as _metrics, roc_auc as _auc
+from riskweave.operators.evaluation import auc_by_group, class_counts, classification_metrics as _metrics, roc_auc as _auc
 from riskweave.operators.labels import current_labels
-from riskweave.session import new_output_dir
+from riskweave.session import new_output_dir, written
 from riskweave.sources.tables import read_table
 
 SNAPSHOT = dt.date(2025, 7, 1)
@@ -70,34 +69,17 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = F.array(*[F.struct(F.lit(m.version).alias("version"),
                                m.probability([F.col(c) for c in m.feature_names]).alias("p"))
                       for m in models])
-    long = (base.select("label", F.explode(items).alias("s"))
-            .select("s.version", "label", F.col("s.p").alias("p")).where(F.col("p").isNotNull())
-            .withColumn("prediction", (F.col("p") > 0.5).cast("int"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    metrics = {r["version"]: r for r in _metrics(long, "label", "prediction", ("version",)).collect()}
-
-    def version_auc(m: sc.RegisteredModel) -> float | None:
-        if m.version not in metrics:
-            return None
-        return _auc(long.where(F.col("version") == m.version), "label", "p")
-
-    # The versions' exact AUCs are independent Spark jobs; submit them together.
-    with ThreadPoolExecutor(max_workers=min(8, max(1, len(models)))) as pool:
-        aucs = list(pool.map(version_auc, models))
-    rows = []
-    for m, auc in zip(models, aucs):
-        r = metrics.get(m.version)
-        rows.append([m.version, m.stage, int(r["n"]) if r else 0, r["accuracy"] if r else 0.0,
-                     r["precision"] if r else 0.0, r["recall"] if r else 0.0, r["f1_score"] if r else 0.0, auc])
-    long.unpersist()
-    ranked = [(row[7], -row[0]) for row in rows if row[7] is not None]
-    best = -max(ranked)[1] if ranked else None
-    for row in rows:
-        row.append(row[0] == best)
-    return spark.createDataFrame(
-        [tuple(r) for r in rows],
-        "version bigint, stage string, n bigint, accuracy double, precision double, recall double, "
-        "f1_score double, roc_auc double, is_best boolean")
+    long = written(base.select("label", F.explode(items).alias("s"))
+                   .select("s.version", "label", F.col("s.p").alias("p")).where(F.col("p").isNotNull())
+                   .withColumn("prediction", (F.col("p") > 0.5).cast("int")), "version-scores")
+    stages = spark.createDataFrame([(m.version, m.stage) for m in models], "version bigint, stage string")
+    measured = (stages.join(_metrics(long, "label", "prediction", ("version",)), "version", "left")
+                .join(auc_by_group(long, ("version",), "label", "p").select("version", "roc_auc"), "version", "left"))
+    # One row per registered version, so the window holds a handful of rows.
+    first = F.row_number().over(Window.orderBy(F.desc_nulls_last("roc_auc"), "version"))
+    share = [F.coalesce(c, F.lit(0.0)).alias(c) for c in ("accuracy", "precision", "recall", "f1_score")]
+    return measured.select("version", "stage", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), *share, "roc_auc",
+                           ((first == 1) & F.col("roc_auc").isNotNull()).alias("is_best"))
 
 
 def score_batch(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:

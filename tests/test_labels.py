@@ -71,3 +71,13 @@ def test_attach_label_replaces_existing_column(spark):
     out = lab.attach_risk_label(txns, lab.current_labels(runs))
     assert out.columns.count("is_high_risk") == 1
     assert {r["TransactionId"]: r["is_high_risk"] for r in out.collect()} == {1: 1, 2: None, 3: None}
+
+
+def test_label_outcomes_by_hand(spark):
+    pay = [dict(TransactionId=i, CustomerId=c, TransactionStartTime=t, Amount=a, FraudResult=f) for i, (c, t, a, f) in enumerate([
+        (10, ts(2025, 2, 1), -5.0, 0), (10, ts(2025, 2, 1), -5.0, 0), (10, ts(2025, 3, 1), 5.0, 1), (20, ts(2025, 1, 31), 5.0, 1),
+        (30, ts(2025, 3, 31, 23), float("nan"), 1), (None, ts(2025, 3, 3), -1.0, 1)])]
+    runs = spark.createDataFrame([r for rows in RUNS.values() for r in rows], RUN_SCHEMA)
+    got = {(r["RunId"], r["is_high_risk"]): tuple(r)[3:] for r in lab.label_outcomes(txns_df(spark, pay), runs).collect()}
+    assert got == {(1, 0): (1, 0.0, 1.0, 0.0), (1, 1): (1, 1.0, None, None), (2, 1): (1, 0.0, 0.0, 1.0),
+                   (2, 0): (1, 0.0, 0.0, 1.0), (3, 1): (1, 0.0, 0.0, 1.0)}

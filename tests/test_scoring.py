@@ -3,9 +3,12 @@ import math
 
 import pytest
 
+from riskweave import schemas
 from riskweave.operators.scoring import score_drift
 from riskweave.operators import scoring as sc
 from riskweave.operators.evaluation import classification_metrics, roc_auc
+from riskweave.plans.scoring import model_comparison
+from tests.helpers import ts, txns_df
 
 MODEL = sc.RegisteredModel(6, "Production", ("a", "b"), (0.5, -1.0), 0.25)
 
@@ -87,3 +90,18 @@ def test_drift_of_scores(spark):
     assert rows[10]["share"] == 2 / 3 and rows[10]["training_share"] == 0.5
     psi = (1 / 3 - 0.5) * math.log(2 / 3) + (2 / 3 - 0.5) * math.log(4 / 3)
     assert all(abs(r["psi"] - psi) < 1e-12 for r in rows.values())
+
+
+def test_versions_are_compared_by_hand(spark, scratch):
+    payments = [dict(TransactionId=i, CustomerId=c, TransactionStartTime=ts(2025, 6, 30), Amount=a) for i, (c, a) in enumerate(
+        [(1, 1.0), (2, 2.0), (3, 3.0), (4, 4.0), (5, None)])]
+    txns_df(spark, payments).write.parquet(f"{scratch}/transactions.parquet")
+    labels = [(1, c, y, dt.date(2025, 6, 1), dt.datetime(2025, 6, 1)) for c, y in [(1, 0), (2, 1), (3, 0), (4, 1), (5, 1)]]
+    spark.createDataFrame(labels, schemas.RISK_LABEL_RUNS).write.parquet(f"{scratch}/risk_label_runs.parquet")
+    model = lambda version, name, weight, b: (version, "risk", "None", None, "logistic_regression", [name], [weight], b)
+    spark.createDataFrame([model(1, "TotalAmount", -1.0, 0.0), model(2, "AvgAmount", 1.0, -2.5), model(3, "AvgAmount", 2.0, -5.0),
+                           model(4, "StdAmount", 1.0, 0.0)], schemas.MODEL_REGISTRY).write.parquet(f"{scratch}/model_registry.parquet")
+    got = {r["version"]: tuple(r)[2:] for r in model_comparison(spark, scratch).collect()}
+    # Version 1 also scores customer 5, whose total is 0: ranks 5, 1, 2, 3, 4 by falling score.
+    assert got == {1: (5, 0.4, 0.0, 0.0, 0.0, pytest.approx(3 / 6), False), 2: (4, 0.5, 0.5, 0.5, 0.5, 0.75, True),
+                   3: (4, 0.5, 0.5, 0.5, 0.5, 0.75, False), 4: (0, 0.0, 0.0, 0.0, 0.0, None, False)}
