@@ -6,7 +6,8 @@ buffer.  Two ways avoid that:
 * :func:`exact_quantiles`, for whole columns, picks pivots near each wanted rank with
   ``percentile_approx`` and counts the values below, at and between them.  Either a pivot
   holds the rank, or the search goes on between two pivots, without them.  Every pass
-  leaves fewer values, so it ends; only counts and pivots reach the driver.
+  leaves fewer values, so it ends.  Counts, pivots and at most a few thousand values
+  between two pivots reach the driver.
 * :func:`grouped_quantiles`, for any number of groups, sorts the value counts over all
   partitions and adds up counts within each partition.
 
@@ -30,6 +31,8 @@ from riskweave.session import ensure_checkpoint_dir
 
 #: Relative rank error asked of ``percentile_approx``.
 ACCURACY = 10_000
+#: Values between two pivots that are fetched rather than searched further.
+FETCHED = 10_000
 #: Ranks at which the values between two pivots are sampled for the next ones.
 _STEPS = 1000
 _GRID = [i / _STEPS for i in range(_STEPS + 1)]
@@ -46,6 +49,9 @@ class _Rank:
     low: float = -math.inf
     high: float = math.inf
     value: float | None = None
+    before: int = 0  #: values up to ``low``
+    inside: int = 0  #: values between ``low`` and ``high``
+    following: float | None = None  #: the first value from ``high`` on
 
     def settle(self, value: float, following: float) -> None:
         self.value = value if following == value else value + (following - value) * self.fraction
@@ -90,43 +96,36 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
                     for k, p in enumerate(places)]
     pending = [r for rs in ranks.values() for r in rs]
     while pending:
-        slots = _count_slots(values, pending, accuracy)
+        slots = _count_slots(values, pending)
         for r in pending:
             _advance(r, slots[r.column])
         pending = [r for r in pending if r.value is None]
+        _fetch(values, [r for r in pending if r.inside <= FETCHED])
+        pending = [r for r in pending if r.value is None]
+        _sample(values, pending, accuracy)
     return {c: (first[f"n{i}"], [r.value for r in ranks[c]] or [None] * len(probs))
             for i, c in enumerate(columns)}
 
 
-def _count_slots(values: DataFrame, pending: list[_Rank], accuracy: int) -> dict[int, _Slots]:
-    """Count each column's values per slot, and sample those between a rank's own pivots."""
+def _count_slots(values: DataFrame, pending: list[_Rank]) -> dict[int, _Slots]:
+    """Count each column's values per slot."""
     by_column = defaultdict(list)
     for r in pending:
         by_column[r.column].append(r)
     slots, branches = {}, []
     for column, ranks in by_column.items():
         found = slots[column] = _Slots(sorted({b for r in ranks for b in (*r.pivots, r.low, r.high)}))
-        sampled = [s for s in range(0, 2 * len(found.pivots) + 1, 2) if any(_searched(r, *found.interval(s)) for r in ranks)]
         v = F.col(f"_v{column}")
         slot = reduce(lambda a, b: a + b, [(v >= p).cast("int") + (v > p).cast("int") for p in found.pivots], F.lit(0))
         # One narrow branch per column: its scan reads only that column.
-        branches.append(values.where(v.isNotNull()).select(F.lit(column).alias("column"), slot.alias("slot"), v.alias("v"))
-                        .withColumn("sampled", F.when(F.col("slot").isin(sampled), F.col("v"))))
+        branches.append(values.where(v.isNotNull()).select(F.lit(column).alias("column"), slot.alias("slot"), v.alias("v")))
     counts = (reduce(DataFrame.unionAll, branches).groupBy("column", "slot")
-              .agg(F.count(F.lit(1)).alias("rows"), F.min("v").alias("least"),
-                   F.percentile_approx("sampled", _GRID, accuracy).alias("sample")))
+              .agg(F.count(F.lit(1)).alias("rows"), F.min("v").alias("least")))
     for row in counts.orderBy("column", "slot").collect():
         slots[row["column"]].rows.append(row)
     return slots
 
 
-def _searched(r: _Rank, low: float, high: float) -> bool:
-    """Is this interval one that the rank is expected in?"""
-    if r.pivots:
-        return min(r.pivots) <= low and high <= max(r.pivots)
-    return r.low <= low and high <= r.high
-
-
 def _advance(r: _Rank, slots: _Slots) -> None:
     """Read the rank's value off the counts, or go on within the interval that holds it."""
     before = 0
@@ -134,14 +133,40 @@ def _advance(r: _Rank, slots: _Slots) -> None:
         if before + row["rows"] > r.rank:
             break
         before += row["rows"]
+    following = slots.rows[i + 1]["least"] if i + 1 < len(slots.rows) else None
     if row["slot"] % 2:
         last = r.rank + 1 == before + row["rows"]
-        r.settle(row["least"], slots.rows[i + 1]["least"] if last and i + 1 < len(slots.rows) else row["least"])
+        r.settle(row["least"], following if last and following is not None else row["least"])
         return
     r.low, r.high = slots.interval(row["slot"])
-    r.pivots = []
-    if row["sample"]:
-        step = (r.rank - before + 1) * _STEPS // row["rows"]
+    r.before, r.inside, r.following = before, row["rows"], following
+
+
+def _between(values: DataFrame, ranks: list[_Rank]) -> DataFrame:
+    """The values in the interval of each rank, named by its place in ``ranks``."""
+    return reduce(DataFrame.unionAll, [
+        values.where((F.col(f"_v{r.column}") > r.low) & (F.col(f"_v{r.column}") < r.high))
+        .select(F.lit(k).alias("rank"), F.col(f"_v{r.column}").alias("v")) for k, r in enumerate(ranks)])
+
+
+def _fetch(values: DataFrame, ranks: list[_Rank]) -> None:
+    """Settle ranks whose intervals hold few values by looking at these."""
+    found = defaultdict(list)
+    for row in _between(values, ranks).collect() if ranks else ():
+        found[row["rank"]].append(row["v"])
+    for k, r in enumerate(ranks):
+        near = [*sorted(found[k]), r.following][r.rank - r.before:][:2]
+        r.settle(near[0], near[0] if near[1] is None else near[1])
+
+
+def _sample(values: DataFrame, ranks: list[_Rank], accuracy: int) -> None:
+    """Choose new pivots close to each rank within its interval."""
+    if not ranks:
+        return
+    grid = F.percentile_approx("v", _GRID, accuracy).alias("sample")
+    for row in _between(values, ranks).groupBy("rank").agg(grid).collect():
+        r = ranks[row["rank"]]
+        step = (r.rank - r.before + 1) * _STEPS // r.inside
         r.pivots = sorted({row["sample"][min(_STEPS, max(0, step + d))] for d in (-1, 0, 1, 2)})
 
 

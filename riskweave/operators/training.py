@@ -95,7 +95,7 @@ ROWS_PER_SMALL_PARTITION = 5_000
 SMALL_PARTITIONS = 16
 #: Labelled rows that one forest learns from, about: of larger tables, a share of the ids chosen
 #: by their hash.  Forests are searched by their scores on all rows left out.
-FOREST_ROWS = 20_000
+FOREST_ROWS = 10_000
 
 
 def placed(df: DataFrame, id_col: str = "TransactionId") -> DataFrame:

@@ -46,7 +46,8 @@ HEAVY = [float(v) for v in range(300)] + [300.0] * 700 + [300 + i / 7 for i in r
 
 @pytest.mark.parametrize("accuracy", [5, 50, 10_000])
 @pytest.mark.parametrize("rank", [299, 300, 301, 650, 999, 1000, 1001])
-def test_ranks_around_a_heavy_value(spark, accuracy, rank):
+def test_ranks_around_a_heavy_value(spark, accuracy, rank, monkeypatch):
+    monkeypatch.setattr("riskweave.operators.quantiles.FETCHED", accuracy // 4)  # few, so that the search goes on
     df = spark.createDataFrame([(v,) for v in HEAVY], "x double").repartition(4)
     q = (rank + 0.5) / (len(HEAVY) - 1)
     n, (got,) = exact_quantiles(df, ["x"], [q], accuracy=accuracy)["x"]
