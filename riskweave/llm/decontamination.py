@@ -25,7 +25,7 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t lb oz ml l s sec min h hr hours? minu
 #: Windows of benchmark items that go to every task at once (about 100 MB); more items take more passes.
 WINDOWS_PER_PASS = 1_000_000
 NAME, NUMBER, UNIT, START = "\u0001", "\u0002", "\u0003", "\u0004"
-_BETWEEN_WORDS = r"(?:[^\p{L}\p{N}.,\x01-\x03]|(?<!\p{N})[.,]|[.,](?!\p{N}))+"
+_BETWEEN_WORDS = r"(?:[^\p{L}\p{N}.,\x01-\x04]|(?<!\p{N})[.,]|[.,](?!\p{N}))+"
 
 
 def _marked(text: Column) -> Column:
@@ -40,23 +40,17 @@ def _marked(text: Column) -> Column:
     return F.regexp_replace(text, r"\p{Lu}(?<![\p{L}\p{N}\x01-\x03].)(?=\p{Ll})", f"{START}$0")
 
 
-def _plain(marked: Column) -> Column:
-    """Sentence starts as they are."""
-    return F.translate(marked, START, "")
-
-
-def _named(marked: Column) -> Column:
-    """Sentence starts as names."""
-    return F.translate(marked, START, NAME)
-
-
 def _words(marked: Column) -> Column:
+    """The words with their marks, in lower case."""
     return F.filter(F.split(F.lower(marked), _BETWEEN_WORDS), lambda w: w != "")
 
 
-def _template(marked: Column) -> Column:
-    """The words with only the mark left of names, numbers and units."""
-    return _words(F.regexp_replace(marked, r"([\x01-\x03])[\p{L}\p{N}]+(?:[.,]\p{N}+)*", "$1"))
+def _template(words: Column, start: Column | None = None) -> Column:
+    """Only the mark of names, numbers and units; sentence starts as they are, or as ``start``."""
+    def one(w: Column) -> Column:
+        return (F.when(w < START, F.substring(w, 1, 1))  # the other marks come before this one
+                .when(w.startswith(START), F.substring(w, 2, 1_000_000) if start is None else start).otherwise(w))
+    return F.transform(words, one)
 
 
 def _windows(words: Column, size: int) -> Column:
@@ -77,25 +71,29 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     as one.  Documents without a leak have no row.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    marked = F.col("marked")
-    templates = {"plain": _template(_plain(marked)), "named": _template(_named(marked))}
-    both = F.arrays_zip(_windows(F.col("plain"), window).alias("plain"), _windows(F.col("named"), window).alias("named"))
+    words = F.col("words")
+    templates = {"plain": _template(words), "named": _template(words, F.lit(NAME))}
+    # a window's own words go with it, so that no row carries its whole text
+    slices = F.transform(F.sequence(F.lit(1), F.size(words) - window + 1), lambda i: F.slice(words, i, window))
+    windows = F.when(F.size(words) >= window, F.arrays_zip(
+        _windows(F.col("plain"), window).alias("plain"), _windows(F.col("named"), window).alias("named"), slices.alias("words")))
     hashes = F.array_distinct(F.array("w.plain", "w.named"))  # they differ only near sentence starts
-    items = (benchmark.select(F.col(item_col).alias("item"), _marked(F.col(item_text_col)).alias("marked"))
-             .withColumns(templates).select("item", _words(_named(marked)).alias("values"), _words(_plain(marked)).alias("sure"), F.posexplode(both).alias("at", "w"))
+    items = (benchmark.select(F.col(item_col).alias("item"), _words(_marked(F.col(item_text_col))).alias("words"))
+             .withColumns(templates).select("item", F.posexplode(windows).alias("at", "w"))
              .select("item", "at", F.col("w.plain").alias("window"), F.posexplode(hashes).alias("named", "hash"),
-                     F.slice("values", F.col("at") + 1, window).alias("item_values"), F.slice("sure", F.col("at") + 1, window).alias("sure_values"))
+                     F.transform("w.words", lambda w: F.translate(w, START, NAME)).alias("item_values"),
+                     F.transform("w.words", lambda w: F.translate(w, START, "")).alias("sure_values"))
              .distinct().checkpoint())
     passes = max(1, -(-items.count() // WINDOWS_PER_PASS))
-    texts = docs.select(F.col(id_col).alias("id"), _marked(F.col(text_col)).alias("marked"))
-    windows = (texts.withColumns(templates).select("id", "marked", F.posexplode(both).alias("doc_at", "w"))
-               .select("id", "marked", "doc_at", F.explode(hashes).alias("hash")))
+    texts = docs.select(F.col(id_col).alias("id"), _words(_marked(F.col(text_col))).alias("words"))
+    candidates = (texts.withColumns(templates).select("id", F.posexplode(windows).alias("doc_at", "w"))
+                  .select("id", "doc_at", F.col("w.words").alias("doc_values"), F.explode(hashes).alias("hash")))
 
     def found(part: int) -> DataFrame:
         some = items.filter(F.pmod(F.xxhash64("hash"), F.lit(passes)) == part)
-        return (windows.join(F.broadcast(some), "hash")  # at most about WINDOWS_PER_PASS rows
-                .select("id", "item", "window", "named", (F.col("doc_at") - F.col("at")).alias("shift"), "item_values", "sure_values",
-                        F.slice(_words(_plain(marked)), F.col("doc_at") + 1, window).alias("doc_values")))
+        return (candidates.join(F.broadcast(some), "hash")  # at most about WINDOWS_PER_PASS rows
+                .select("id", "item", "window", "named", (F.col("doc_at") - F.col("at")).alias("shift"),
+                        "item_values", "sure_values", "doc_values"))
 
     hits = reduce(DataFrame.unionByName, map(found, range(passes))).checkpoint()
     # windows without a sentence start as a name count in both comparisons
@@ -105,7 +103,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     slots = (hits.select(*place, values, "doc_values")
              .select(*place, F.explode(F.arrays_zip("item_values", "doc_values")).alias("s"))
              .filter(F.col("s.item_values").rlike("^[\\x01-\\x03]")))
-    value = F.translate("s.doc_values", NAME + NUMBER + UNIT, "")
+    value = F.translate("s.doc_values", NAME + NUMBER + UNIT + START, "")
     unlike = (slots.groupBy(*place, "s.item_values").agg(F.min(value).alias("a"), F.max(value).alias("b"))
               .filter("a <> b").select(*place).distinct())
     sizes = items.groupBy("item").agg(F.countDistinct("window").alias("n_windows"))

@@ -7,12 +7,15 @@ that share an anchor may still share windows.  Such runs are the reference shard
 each anchor's runs go into one small suffix automaton that knows the first document
 of every sequence, and each run is streamed through it for matching statistics.
 Anchors with very many different runs, such as the edge of a passage quoted
-everywhere, are settled window by window, so no task gets an unbounded group.
+everywhere, have their runs parted by longer anchors, again and again, until the
+groups are small.  The longest anchor is a whole window, of which only the first
+document matters, so no task gets an unbounded group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -24,7 +27,9 @@ from pyspark.sql import functions as F
 from riskweave.session import ensure_checkpoint_dir, written
 
 ANCHOR_WORDS = 10
-#: Anchors with more different runs than this are settled window by window.
+#: The anchors that part the runs of a shorter anchor, in shares of a window.
+LONGER_ANCHORS = (0.5, 0.8)
+#: Runs that one automaton takes; an anchor with more of them is parted.
 MOST_RUNS = 100
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -57,14 +62,14 @@ class _Hashes:
         return h ^ (h >> np.uint64(29))
 
 
-def runs_of(words: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+def runs_of(words: np.ndarray, window: int, anchor: int = ANCHOR_WORDS) -> tuple[np.ndarray, ...]:
     """Per run: its anchor's hash, its own hash, its first window and its number of windows."""
     if len(words) < window:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int64))
     hashes = _Hashes(words)
-    short = np.arange(len(words) - ANCHOR_WORDS + 1)
-    anchors = hashes(short, short + ANCHOR_WORDS)
-    inside = np.lib.stride_tricks.sliding_window_view(anchors, window - ANCHOR_WORDS + 1)
+    short = np.arange(len(words) - anchor + 1)
+    anchors = hashes(short, short + anchor)
+    inside = np.lib.stride_tricks.sliding_window_view(anchors, window - anchor + 1)
     at = inside.argmin(axis=1) + np.arange(len(inside))
     first = np.concatenate([[0], np.flatnonzero(np.diff(at)) + 1])
     count = np.diff(np.append(first, len(at)))
@@ -190,36 +195,48 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         cut_out, "anchor long, run long, runs long, doc long, words binary").checkpoint()
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("part", "anchor", "run", "doc", "place", "words"))))
         for _, shard in groupby(rows, key=lambda r: r[0]):
-            automaton, shard = SuffixAutomaton(), [(*r[:4], np.frombuffer(r[4], np.uint64).tolist()) for r in shard]
-            for *_, doc, words in shard:
+            automaton, shard = SuffixAutomaton(), [(*r[1:5], np.frombuffer(r[5], np.uint64).tolist()) for r in shard]
+            for _, _, doc, _, words in shard:
                 automaton.add(words, doc)
             automaton.finish()
-            found = [(anchor, run, sum(1 << i for i, first in enumerate(automaton.first_documents(words, window))
-                                       if first is not None and first < doc)) for anchor, run, _, doc, words in shard]
+            found = [(anchor, run, sum(1 << place + i for i, first in enumerate(automaton.first_documents(words, window))
+                                       if first is not None and first < doc)) for anchor, run, doc, place, words in shard]
             yield _table([("anchor", int64), ("run", int64), ("windows", int64)], zip(*found))
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = [(n, int64) for n in ("anchor", "run", "doc", "place", "hash")]
-        for batch in batches:
-            for anchor, run, _, doc, words in zip(*(c.to_pylist() for c in batch.columns)):
-                hashes = _Hashes(np.frombuffer(words, np.uint64))
-                place = np.arange(len(words) // 8 - window + 1)
-                same = [np.full(len(place), x) for x in (anchor, run, doc)]
-                yield _table(schema, [*same, place, hashes(place, place + window).view(np.int64)])
-
-    matched = (passages.filter(F.col("runs") <= MOST_RUNS).repartition(partitions, "anchor").sortWithinPartitions("anchor")
-               .mapInArrow(match, "anchor long, run long, windows long").filter("windows <> 0"))
-    single = passages.filter(F.col("runs") > MOST_RUNS).mapInArrow(
-        windows, "anchor long, run long, doc long, place long, hash long")
-    earliest = (single.groupBy("anchor", "hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    def parted(size: int):
+        def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            schema = [(n, int64) for n in ("part", "anchor", "run", "doc", "place")] + [("words", binary)]
+            for batch in batches:
+                rows = []
+                for anchor, run, doc, place, words in zip(*(batch[c].to_pylist() for c in ("anchor", "run", "doc", "place", "words"))):
+                    hashes = np.frombuffer(words, np.uint64)
+                    parts, _, first, count = runs_of(hashes, window, size)
+                    rows += [(p, anchor, run, doc, place + f, hashes[f:f + n + window - 1].tobytes() if size < window else b"")
+                             for p, f, n in zip(parts.tolist(), first.tolist(), count.tolist())]
+                yield _table(schema, zip(*rows) if rows else [()] * 6)
+        return part
+
+    part_schema = "part long, anchor long, run long, doc long, place long, words binary"
+    groups = passages.select(F.col("anchor").alias("part"), "anchor", "run", "doc", F.lit(0).cast("long").alias("place"), "words", "runs")
+    matched = []
+    for share in (*LONGER_ANCHORS, 1):
+        matched.append(groups.filter(F.col("runs") <= MOST_RUNS).repartition(partitions, "part").sortWithinPartitions("part")
+                       .mapInArrow(match, "anchor long, run long, windows long").filter("windows <> 0"))
+        groups = groups.filter(F.col("runs") > MOST_RUNS).mapInArrow(parted(max(ANCHOR_WORDS + 1, int(share * window))), part_schema)
+        if share < 1:
+            groups = groups.checkpoint()
+            sizes = groups.groupBy("part").agg(F.count(F.lit(1)).alias("runs")).filter("runs > 1").repartition(partitions)
+            groups = groups.join(sizes, "part")
+    earliest = (groups.groupBy("part").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
                 .filter("first < last").repartition(partitions))
-    settled = (single.join(earliest, ["anchor", "hash"]).filter("first < doc")
-               .groupBy("anchor", "run").agg(F.expr("bit_or(shiftleft(1L, cast(place as int)))").alias("windows")))
+    matched.append(groups.join(earliest, "part").filter("first < doc")
+                   .select("anchor", "run", F.expr("shiftleft(1L, cast(place as int))").alias("windows")))
+    settled = reduce(DataFrame.unionByName, matched).groupBy("anchor", "run").agg(F.bit_or("windows").alias("windows"))
 
     equal = different.filter("first.doc < last").select("anchor", "run", F.col("first.doc").alias("first"))
-    known = (equal.join(matched.unionByName(settled), ["anchor", "run"], "full")
+    known = (equal.join(settled, ["anchor", "run"], "full")
              .select("anchor", "run", "first", F.coalesce("windows", F.lit(0)).alias("windows"))
              .repartition(partitions))  # dealt anew, so that the join below can split a common run
     removed = (all_runs.join(known, ["anchor", "run"])

@@ -56,7 +56,9 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)", re.IGNORECASE)
+        self.special_starts = {text[0] for token in special for text in (token.lower(), token.upper())}
         self.lowers = self.tokenizer.normalizer is not None
         self.pieces = _Store(self._piece, MAX_PIECES)
         self.words = _Store(self._word if self.lowers else self._spaced, MAX_WORDS)
@@ -89,6 +91,8 @@ class TextEncoder:
         return self._whole(ending)
 
     def __call__(self, text: str) -> bytes:
+        if any(start in text for start in self.special_starts) and self.special.search(text):
+            return self._whole(text)
         if self.lowers:
             if _RARE_SPACE.search(text):
                 return self._whole(text)

@@ -14,15 +14,13 @@ from riskweave.llm.token_ids import encoder, tokenizer_file
 from riskweave.llm.token_store import read_token_store, restore_ids, shuffle_planes, write_token_store
 
 TEXTS = ["", None, "a", "a  b", "a\n\nb", " a ", "\n", "x\ty", "It's o'k THEY'RE (well) 'tis", "éa ́b é",
-         "ΑΣ Σ", "İstanbul", "12345 a1b2 3.5%", "<|endoftext|> hi<|startoftext|>", "a b", "a \n b", "漢字 かな",
+         "ΑΣ Σ", "İstanbul", "12345 a1b2 3.5%", "<|endoftext|> hi<|startoftext|>", "a <|EndOfText|> b", "a b", "a \n b", "漢字 かな",
          "a\x1cb", "😀 x😀y.", "ﬁne ǅ", "word,*** word!!", "the cat sat\non the mat. " * 3000]
 
 
 @lru_cache
 def library(name):
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(tokenizer_file(name))
 
 
 def direct(name, text, end=2):
