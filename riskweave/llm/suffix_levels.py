@@ -183,6 +183,7 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sorted_out() -> pa.RecordBatch:
             keys, sent = (np.concatenate(c) for c in zip(*waiting))
+            keys = np.where(np.isin(sent["anchor"], common >> np.uint64(32)), sent["run"], keys)
             shard = (keys >> np.uint64(24)) % np.uint64(partitions)
             order = np.argsort(shard.astype(np.int32), kind="stable")
             return _rows("shard long, runs binary", *_cut(sent[order], shard[order].astype(np.int64)))
@@ -195,8 +196,7 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 sent = np.zeros(len(own), _SENT)
                 runs = runs[own]
                 sent["anchor"], sent["run"], sent["doc"] = runs["anchor"] >> np.uint64(32), runs["run"], doc
-                alone = np.isin(runs["anchor"] >> np.uint64(32), common >> np.uint64(32)) if len(common) else False
-                waiting.append((np.where(alone, runs["run"], runs["anchor"]), sent))
+                waiting.append((runs["anchor"], sent))
                 size += len(sent)
                 if size > 2 ** 19:
                     yield sorted_out()
