@@ -45,18 +45,33 @@ def _words(marked: Column) -> Column:
     return F.filter(F.split(F.lower(marked), _BETWEEN_WORDS), lambda w: w != "")
 
 
-def _template(words: Column, start: Column | None = None) -> Column:
-    """Only the mark of names, numbers and units; sentence starts as they are, or as ``start``."""
-    def one(w: Column) -> Column:
-        return (F.when(w < START, F.substring(w, 1, 1))  # the other marks come before this one
-                .when(w.startswith(START), F.substring(w, 2, 1_000_000) if start is None else start).otherwise(w))
-    return F.transform(words, one)
+def _template(word: Column) -> Column:
+    """Only the mark of a name, number or unit; other words as they are, sentence starts without their mark."""
+    return (F.when(word < START, F.substring(word, 1, 1))  # the other marks come before this one
+            .when(word.startswith(START), F.substring(word, 2, 1_000_000)).otherwise(word))
 
 
-def _windows(words: Column, size: int) -> Column:
-    """Hashes of all windows of ``size`` words; none if there are fewer words."""
-    last = F.size(words) - size + 1
-    return F.when(last >= 1, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, size))))
+def _windows(texts: DataFrame, keep: str, size: int) -> DataFrame:
+    """One row per window of ``size`` words and template: ``at``, its ``window`` hash, its ``hash``, whether only
+    names at sentence starts tell the two apart (``named``), and the ``words`` of the whole text.
+
+    Words are hashed once.  What follows the explosion is generated code that reads the arrays in place,
+    so a row is only built for a window that a later join keeps.  The outer explosion keeps the optimizer
+    from testing for empty texts first, which would mark and split every text twice.
+    """
+    name = F.xxhash64(F.lit(NAME))
+    named = F.zip_with("words", "plain", lambda w, h: F.when(w.startswith(START), name).otherwise(h))
+
+    def window(column: str) -> Column:
+        return F.xxhash64(*[F.get(column, F.col("at") + k) for k in range(size)])
+
+    return (texts.select(keep, "words", F.transform("words", lambda w: F.xxhash64(_template(w))).alias("plain"))
+            .select(keep, "words", "plain", named.alias("other"))
+            .select(keep, "words", "plain", "other", F.posexplode_outer("plain").alias("at", "word"))
+            .filter(F.col("at") <= F.size("plain") - size)
+            .select(keep, "words", "at", window("plain").alias("window"), window("other").alias("other"))
+            .select(keep, "words", "at", "window", F.posexplode(  # they differ only near sentence starts
+                F.when(F.col("window") == F.col("other"), F.array("window")).otherwise(F.array("window", "other"))).alias("named", "hash")))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -71,29 +86,21 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     as one.  Documents without a leak have no row.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    words = F.col("words")
-    templates = {"plain": _template(words), "named": _template(words, F.lit(NAME))}
-    # a window's own words go with it, so that no row carries its whole text
-    slices = F.transform(F.sequence(F.lit(1), F.size(words) - window + 1), lambda i: F.slice(words, i, window))
-    windows = F.when(F.size(words) >= window, F.arrays_zip(
-        _windows(F.col("plain"), window).alias("plain"), _windows(F.col("named"), window).alias("named"), slices.alias("words")))
-    hashes = F.array_distinct(F.array("w.plain", "w.named"))  # they differ only near sentence starts
-    items = (benchmark.select(F.col(item_col).alias("item"), _words(_marked(F.col(item_text_col))).alias("words"))
-             .withColumns(templates).select("item", F.posexplode(windows).alias("at", "w"))
-             .select("item", "at", F.col("w.plain").alias("window"), F.posexplode(hashes).alias("named", "hash"),
-                     F.transform("w.words", lambda w: F.translate(w, START, NAME)).alias("item_values"),
-                     F.transform("w.words", lambda w: F.translate(w, START, "")).alias("sure_values"))
+    own_words = F.slice("words", F.col("at") + 1, window)
+    items = (_windows(benchmark.select(F.col(item_col).alias("item"), _words(_marked(F.col(item_text_col))).alias("words")), "item", window)
+             .select("item", "at", "window", "named", "hash",
+                     F.transform(own_words, lambda w: F.translate(w, START, NAME)).alias("item_values"),
+                     F.transform(own_words, lambda w: F.translate(w, START, "")).alias("sure_values"))
              .distinct().checkpoint())
     passes = max(1, -(-items.count() // WINDOWS_PER_PASS))
     texts = docs.select(F.col(id_col).alias("id"), _words(_marked(F.col(text_col))).alias("words"))
-    candidates = (texts.withColumns(templates).select("id", F.posexplode(windows).alias("doc_at", "w"))
-                  .select("id", "doc_at", F.col("w.words").alias("doc_values"), F.explode(hashes).alias("hash")))
+    candidates = _windows(texts, "id", window).select("id", "words", F.col("at").alias("doc_at"), "hash")
 
     def found(part: int) -> DataFrame:
         some = items.filter(F.pmod(F.xxhash64("hash"), F.lit(passes)) == part)
         return (candidates.join(F.broadcast(some), "hash")  # at most about WINDOWS_PER_PASS rows
                 .select("id", "item", "window", "named", (F.col("doc_at") - F.col("at")).alias("shift"),
-                        "item_values", "sure_values", "doc_values"))
+                        "item_values", "sure_values", F.slice("words", F.col("doc_at") + 1, window).alias("doc_values")))
 
     hits = reduce(DataFrame.unionByName, map(found, range(passes))).checkpoint()
     # windows without a sentence start as a name count in both comparisons
