@@ -68,6 +68,28 @@ def test_notices_in_other_wordings(documents):
         (1, "All-Rights-Reserved"), (2, "MIT"), (3, "MIT"), (4, "Apache-2.0"), (4, "MIT"), (5, "MIT"), (7, "All-Rights-Reserved")]
 
 
+def test_whole_licenses_headers_and_headings(documents):
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+           "following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this list "
+           "of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright "
+           "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with "
+           "the distribution.\n\n")
+    third = ("3. Neither the name of the author nor the names of its contributors may be used to endorse or promote products derived "
+             "from this software without specific prior written permission.\n\n")
+    end = "THIS SOFTWARE IS PROVIDED \"AS IS\". Other text."
+    texts = {1: bsd + third + end, 2: bsd + end, 3: "This is not licensed under the MIT License.",
+             4: "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public "
+                "License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any "
+                "later version.",
+             5: "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+                "provided that the above copyright notice and this permission notice appear in all copies.\n\n" + end,
+             6: "// SPDX-License-Identifier: MIT\npackage main", 7: "# MIT License\n\nCopyright 2020",
+             8: "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+             9: "Licensed under the GNU Library General Public License, version 2."}
+    assert sorted((r.doc_id, r.license) for r in license_notices(documents(texts)).collect()) == [
+        (1, "BSD-3-Clause"), (2, "BSD-2-Clause"), (4, "GPL-3.0"), (5, "ISC"), (6, "MIT"), (7, "MIT"), (8, "CC-BY-SA-4.0")]
+
+
 def test_each_layout_of_a_host_has_its_own_article(spark):
     pages = {1: TOP + "<article><p>In an article</article>" + END,
              2: TOP + "<h1>Title</h1><p>Text right below the body</p><ul><li>one<li>two</ul>" + END,
