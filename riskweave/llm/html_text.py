@@ -2,10 +2,11 @@
 
 A page is read as the sequence of its text blocks, each named by the elements
 around it.  Repeated runs fold into groups, and pages of a host are aligned one
-after another: what only some of them have becomes optional.  The wrapper that
-results also holds how much text each slot carries, which tells the article from
-what surrounds it.  Wrappers are first made within each task and then merged, so all
-pages count and no task sees a whole host's pages.
+after another: what only some of them have becomes optional.  Texts are aligned too: where pages
+of a host differ, the wrapper has a text slot; an element that says the same on all of
+them is template and no part of an article.  The wrapper also holds how much text each slot carries, which tells
+the article from what surrounds it.  Wrappers are made within each task and merged in
+steps, so all pages count and no task sees a whole host's pages.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from __future__ import annotations
 import html
 import json
 import re
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from itertools import groupby
 
@@ -34,12 +36,14 @@ _VOID = set("area base br col embed hr img input link meta source track wbr".spl
 _BESIDE = set("nav header footer aside form button dialog menu head title".split())
 _BESIDE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                     "disclaimer footer header menu modal nav navbar navigation newsletter notice pagination popup promo "
-                    "related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+                    "gdpr related share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar widget".split())
 #: Words that say where or how such an element is, as in "sidebar-left".
-_PLACE_NAMES = set("area bar block bottom box container content group inner item items left links list main outer panel primary right "
-                   "section secondary site slot top unit wrap wrapper".split())
+_PLACE_NAMES = set("area bar block bottom box button buttons container content dialog form group inner item items left links list main "
+                   "outer page panel posts primary reader readers right section secondary site slot thread top unit user wrap "
+                   "wrapper".split())
+_HIDDEN = re.compile(r"(?:\"[^\"]*\"|'[^']*'|[^\"'])*?\shidden(?![\w-])|.*\bstyle\s*=\s*[\"']?[^\"'>]*display\s*:\s*none", re.S | re.I)
 _ARTICLE = {"article", "main"}
-_NEVER_BESIDE = _ARTICLE | {"html", "body"}
+_NEVER_BESIDE = {"html", "body", "main"}
 #: Elements that hold text of an article rather than an article.
 _TEXT = set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption blockquote pre figure figcaption "
             "address details summary".split())
@@ -97,9 +101,14 @@ def _is_beside(tag: str, attributes: str | None) -> bool:
     """Whether the element is beside the article: by its kind, or by a name that says nothing else."""
     if tag in _BESIDE or tag in _NEVER_BESIDE:
         return tag in _BESIDE
-    names = [set(re.findall(r"[^\W\d_]+", name)) for m in _NAMED.finditer(attributes or "")
+    if not attributes:
+        return False
+    if ("hidden" in attributes.lower() or "none" in attributes.lower()) and _HIDDEN.match(attributes):
+        return True
+    names = [set(re.findall(r"[^\W\d_]+", name)) for m in _NAMED.finditer(attributes)
              for name in (m[1] or m[2] or m[3] or "").lower().split()]
-    return any(words & _BESIDE_NAMES and words <= _BESIDE_NAMES | _PLACE_NAMES for words in names)
+    beside = [bool(words & _BESIDE_NAMES) and words <= _BESIDE_NAMES | _PLACE_NAMES for words in names]
+    return bool(beside) and all(beside) if tag == "article" else any(beside)  # a comment may be an article, too
 
 
 Wrapper = list[list]  # of groups [slots, repeated, optional]; slots are names of surrounding elements
@@ -141,14 +150,46 @@ def expression(wrapper: Wrapper) -> str:
                     for slots, more, maybe in wrapper)
 
 
-def _merge(wrappers: Iterator[str]) -> str:
-    """Merges wrappers given as JSON ``[groups, text per slot]``; their order does not matter."""
-    merged, sizes = None, Counter()
-    for text in sorted(set(wrappers)):
-        groups, mass = json.loads(text)
-        merged = groups if merged is None else align(merged, groups)
-        sizes.update(mass)
-    return json.dumps([merged or [], dict(sorted(sizes.items()))])
+#: A text that this many different pages of a host share, always in the same place, is template.
+TEMPLATE_PAGES = 5
+Slots = dict[str, list]  # per slot: its characters, up to TEMPLATE_PAGES different texts, as many different pages
+
+
+def _add(slots: Slots, name: str, size: int, texts: list[int], pages: list[int]) -> None:
+    known = slots.setdefault(name, [0, [], []])
+    known[0] += size
+    for i, more in ((1, texts), (2, pages)):
+        if len(known[i]) < TEMPLATE_PAGES:
+            known[i] = sorted({*known[i], *more})[:TEMPLATE_PAGES]
+
+
+def _merge(wrappers: Iterable[str]) -> str:
+    """Merges wrappers given as JSON ``[groups, slots]``."""
+    merged, slots = None, {}
+    for text in sorted(wrappers):
+        groups, more = json.loads(text)
+        if groups != merged:
+            merged = groups if merged is None else align(merged, groups)
+        for name, known in more.items():
+            _add(slots, name, *known)
+    return json.dumps([merged or [], dict(sorted(slots.items()))])
+
+
+def _element(slot: str) -> str:
+    """The innermost element around a slot that holds paragraphs, headings or lists rather than being one."""
+    names = slot.split("/")
+    while names and names[-1].partition(".")[0] in _TEXT:
+        names.pop()
+    return "/".join(names)
+
+
+def text_sizes(slots: Slots) -> dict[str, int]:
+    """The characters of each slot, without those of elements that say the same on all pages: these are template.
+
+    A heading that all pages repeat above their own text belongs to that text.
+    """
+    own = {_element(name) for name, (_, texts, pages) in slots.items() if len(texts) > 1 or len(pages) < TEMPLATE_PAGES}
+    return {name: known[0] for name, known in slots.items() if _element(name) in own}
 
 
 #: Share of a layout's text that an element must hold to be taken for the article.
@@ -156,13 +197,13 @@ MOST_TEXT = 0.8
 
 
 def article_slots(layout: frozenset[str], mass: dict[str, int]) -> set[str]:
-    """The slots of a page layout that carry the article; ``mass`` is the text per slot on all pages of the host.
+    """The slots of a page layout that carry the article; ``mass`` is the text per text slot on all pages of the host.
 
-    Slots inside menus, notices and the like never do.  Of the others, those inside an
+    Template, and slots inside menus, notices and the like, never do.  Of the others, those inside an
     article element do if the layout has one; else those of the innermost element that
     holds most of the text.
     """
-    free = {s for s in layout if "-" not in {n[:1] for n in s.split("/")}}
+    free = {s for s in layout if s in mass and "-" not in {n[:1] for n in s.split("/")}}
     tag = lambda name: name.partition(".")[0]
     inside = {s for s in free if _ARTICLE & {tag(n) for n in s.split("/")}}
     if inside:
@@ -189,6 +230,10 @@ def host(url: Column) -> Column:
 MAX_SENT_CHARS = 64_000_000
 
 
+#: Wrappers of a host are merged in this many parts first.
+MERGED_PARTS = 64
+
+
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(host, wrapper)`` of all pages; pages without a host share the empty one."""
 
@@ -196,21 +241,26 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
         for batch in batches:
             rows = []
             for name, group in batch.groupby("host"):
-                seen: dict[tuple, Counter] = {}
+                layouts, slots = set(), {}
                 for page in group["html"]:
-                    found = blocks(page)
-                    sizes = seen.setdefault(tuple(slot for slot, _ in found), Counter())
+                    found, sizes, texts = blocks(page), Counter(), Counter()
                     for slot, text in found:
                         sizes[slot] += len(text)
-                rows.append((name, _merge(json.dumps([fold(list(slots)), sizes]) for slots, sizes in seen.items())))
+                        texts[slot] = zlib.crc32(text.encode("utf-8", "replace"), texts[slot])
+                    layouts.add(tuple(slot for slot, _ in found))
+                    whole = zlib.crc32(repr(sorted(texts.items())).encode("utf-8", "replace"))
+                    for slot, size in sizes.items():
+                        _add(slots, slot, size, [texts[slot]], [whole])
+                rows.append((name, _merge([json.dumps([fold(list(one)), {}]) for one in layouts] + [json.dumps([[], slots])])))
             yield pd.DataFrame(rows, columns=["host", "wrapper"])
 
     def merged(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": group["host"][:1], "wrapper": [_merge(group["wrapper"])]})
 
     schema = "host string, wrapper string"
-    return (pages.select(host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-            .mapInPandas(per_task, schema).groupBy("host").applyInPandas(merged, schema))
+    made = (pages.select(host(F.col(url_col)).alias("host"), F.col(html_col).alias("html")).mapInPandas(per_task, schema)
+            .withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(MERGED_PARTS))))
+    return made.groupBy("host", "part").applyInPandas(merged, schema).groupBy("host").applyInPandas(merged, schema)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -226,7 +276,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     @F.pandas_udf("string")
     def main_text(page: pd.Series, wrapper: pd.Series) -> pd.Series:
-        masses, chosen, texts = {w: json.loads(w)[1] for w in wrapper.unique()}, {}, []
+        masses, chosen, texts = {w: text_sizes(json.loads(w)[1]) for w in wrapper.unique()}, {}, []
         for p, w in zip(page, wrapper):
             found = blocks(p)
             layout = frozenset(slot for slot, _ in found)

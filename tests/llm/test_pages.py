@@ -99,6 +99,24 @@ def test_each_layout_of_a_host_has_its_own_article(spark):
     assert got == {1: "In an article", 2: "Title\nText right below the body\none\ntwo", 3: "Other\nA second layout of the same host"}
 
 
+def test_text_that_all_pages_repeat_is_template(spark):
+    beside = "".join(f"<div class={name}><p>About {i}</p></div>" for i, name in enumerate(["qzx", "wvk", "jjr"]))
+    rows = [(i, f"https://a.org/{i}", f"<article><h1>Title {i}</h1>{beside}<p>Text {i}</p><h2>Summary</h2><p>End {i % 2}</p></article>")
+            for i in range(8)]
+    rows += [(i, "https://b.org/same", "<article><h1>Copied</h1><p>everywhere</p></article>") for i in range(10, 20)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Title 3\nText 3\nSummary\nEnd 1" and got[12] == "Copied\neverywhere"
+
+
+def test_elements_that_no_reader_takes_for_the_article():
+    free = lambda page: [text for slot, text in blocks(page) if "-" not in {n[:1] for n in slot.split("/")}]
+    names = ("reader-comments comment-thread page-footer newsletter-signup related-posts share-buttons promo-teaser gdpr-banner "
+             "cookie-consent-dialog").split()
+    page = "<article class='post'><p>a</p>" + "".join(f"<div class={n}><p>{n}</p></div>" for n in names) + \
+        "<div hidden>b</div><p title='not hidden here'>c</p><p style='display: none'>d</p></article><article class=comment>e</article>"
+    assert free(page) == ["a", "c"]
+
+
 def test_names_of_elements_count_as_a_whole():
     free = lambda page: [text for slot, text in blocks(page) if "-" not in {n[:1] for n in slot.split("/")}]
     page = "<body class='no-sidebar menu'><article class='post comment-open'><p>a</p><div class='sidebar-left'>b</div>" \
