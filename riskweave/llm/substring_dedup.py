@@ -6,8 +6,8 @@ windows with one anchor form a run.  Equal runs are counted by hash; different r
 that share an anchor may still share windows.  Such runs are the reference shards:
 each anchor's runs go into one small suffix automaton that knows the first document
 of every sequence, and each run is streamed through it for matching statistics.
-Anchors with very many different runs, such as the edge of a passage quoted
-everywhere, are settled window by window, so no task gets an unbounded group.
+Anchors with more different runs than an automaton in memory can hold, such as the edge
+of a passage quoted everywhere, are settled window by window, with the same result.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from riskweave.session import ensure_checkpoint_dir, written
 
 ANCHOR_WORDS = 10
-#: Anchors with more different runs than this are settled window by window.
-MOST_RUNS = 100
+#: The automaton of so many runs takes about 150 MB; anchors with more different runs are settled window by window.
+MOST_RUNS = 4_000
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 

@@ -21,7 +21,7 @@ def brute_force(texts, size):
     return result
 
 
-@pytest.mark.parametrize("most_runs", [100, 3])
+@pytest.mark.parametrize("most_runs", [4_000, 3])
 def test_removed_words_match_brute_force(documents, monkeypatch, most_runs):
     monkeypatch.setattr("riskweave.llm.substring_dedup.MOST_RUNS", most_runs)
     pick = random.Random(6)
