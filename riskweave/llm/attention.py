@@ -14,7 +14,7 @@ import numpy as np
 
 CLASSES, WIDTH = 96, 16
 CONTEXT, NEW = 32, 28  # ids in a window, and how many of them are new after a text's first window
-_WINDOWS_AT_ONCE, _WINDOWS_A_STEP = 256, 64  # in scoring and in training
+_WINDOWS_AT_ONCE, _WINDOWS_A_STEP = 128, 64  # in scoring and in training
 _CAUSAL = np.tril(np.ones((CONTEXT, CONTEXT), np.float32))
 
 
@@ -46,7 +46,8 @@ class Attention:
     def look(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
         """What each place of the windows ``x`` (classes) gathers from those up to it, last; and what training needs."""
         vectors, places, qkv, _, _ = self.weights
-        e = vectors[x] + places
+        e = vectors.take(x, axis=0)
+        e += places
         q, k, v = np.split((e.reshape(-1, WIDTH) @ qkv).reshape(*x.shape, 3 * WIDTH), 3, axis=2)
         q, k = np.clip(q, -4, 4), np.clip(k, -4, 4)  # keeps the exponentials below finite
         a = np.matmul(q, k.transpose(0, 2, 1)) * np.float32(WIDTH ** -0.5)
@@ -58,15 +59,10 @@ class Attention:
     def odds(self, h: np.ndarray, x: np.ndarray) -> np.ndarray:
         """Odds of each class after places that gathered ``h`` and hold the classes ``x``."""
         _, _, _, out, table = self.weights
-        logits = (h.reshape(-1, WIDTH) @ out).reshape(*x.shape, CLASSES)
-        logits += table[x]
+        logits = table.take(x, axis=0)
+        logits += h @ out
         return np.exp(np.minimum(logits, 60, out=logits), out=logits)
 
-    def forward(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Odds of each class after each place of the windows ``x`` (classes), and their sums."""
-        odds = self.odds(self.look(x)[-1], x)
-        return odds, odds.sum(axis=2)
-
     def log_probabilities(self, texts: list[np.ndarray], start_id: int) -> Iterator[np.ndarray]:
         """Natural log probability of each id of each text, every id scored once, in its latest window."""
         lengths = np.array([len(t) for t in texts])
@@ -84,10 +80,10 @@ class Attention:
             here = at[part, None] + place
             scored = (here < end[part, None]) & (first[part, None] | (place >= CONTEXT - NEW))
             here = np.minimum(here, end[part, None] - 1)
-            odds, total = self.forward(kinds[here])
-            rows, columns = np.nonzero(scored)
-            target = here[rows, columns] + 1
-            result[target] = np.log(odds[rows, columns, kinds[target]] / total[rows, columns] + 1e-30)
+            x = kinds[here]
+            odds, target = self.odds(self.look(x)[-1][scored], x[scored]), here[scored] + 1
+            total = odds @ np.ones(CLASSES, odds.dtype)
+            result[target] = np.log(odds[np.arange(len(target)), kinds[target]] / total + 1e-30)
         result += self.share[ids]
         for b, n in zip(begins, lengths):
             yield result[b + 1:b + 1 + n]
