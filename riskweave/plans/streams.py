@@ -1,6 +1,6 @@
 """Streaming jobs run over a tables folder until every file present has been consumed.
 
-Each run streams ``<name>.parquet`` out of the tables folder, writes its
+Each run streams the table ``<name>.parquet``, a file or a folder of files, writes its
 batches and checkpoint under a fresh folder in ``spark.checkpoint.dir``,
 and returns the latest row of every key.
 """
@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskweave.operators.scoring import production_model
 from riskweave.session import new_output_dir
-from riskweave.sources.tables import read_table
+from riskweave.sources.tables import read_table, stream_path
 from riskweave.streaming import jobs
 from riskweave.streaming.batches import latest_rows
 
 SNAPSHOT = dt.date(2025, 7, 1)
+#: Input of one micro-batch.  Each batch writes most keys again, so small ones would multiply the output.
+BATCH_BYTES = 512 << 20
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -29,7 +31,7 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 def customer_aggregates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-customer amount aggregates kept current from the streamed transactions."""
     table, checkpoint = _folders(spark, "customer_aggregates_stream")
-    jobs.customer_aggregates_stream(spark, tables_dir, table, checkpoint, file_glob="transactions.parquet")
+    jobs.customer_aggregates_stream(spark, stream_path(tables_dir, "transactions"), table, checkpoint, batch_bytes=BATCH_BYTES)
     return latest_rows(spark, table, "CustomerId")
 
 

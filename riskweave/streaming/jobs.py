@@ -1,7 +1,7 @@
 """Streaming jobs over delivered payment records and scoring requests.
 
 Sources are folders of Parquet files read in file order, a bounded number
-of files per micro-batch.  No watermark drops data: payments may arrive
+of files or of bytes per micro-batch.  No watermark drops data: payments may arrive
 weeks late and still count.  Aggregating streams keep their per-key state in
 the checkpoint's state store (configure the RocksDB provider for large key
 counts); every stream keeps its progress there, so a stopped stream resumes
@@ -26,8 +26,10 @@ from riskweave.streaming.batches import read_batches, write_batch
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType, file_glob: str | None = None,
-                files_per_batch: int = 1) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+                batch_bytes: int | None = None) -> DataFrame:
+    """The files as a stream, one per micro-batch, or as many as ``batch_bytes`` hold (at least one)."""
+    limit = ("maxBytesPerTrigger", batch_bytes) if batch_bytes else ("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema).option(*limit)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source_dir)
@@ -44,17 +46,17 @@ def _run(frame: DataFrame, checkpoint: str, handler, mode: str, once: bool = Tru
 
 
 def customer_aggregates_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint: str,
-                               file_glob: str | None = None, once: bool = True):
+                               file_glob: str | None = None, once: bool = True, batch_bytes: int | None = None):
     """Keep per-customer amount aggregates current; each batch writes the customers it has touched."""
-    records = read_stream(spark, source_dir, schemas.TRANSACTIONS, file_glob)
+    records = read_stream(spark, source_dir, schemas.TRANSACTIONS, file_glob, batch_bytes)
     aggs = records.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*aggregate_exprs())
     return _run(aggs, checkpoint, lambda df, batch_id: write_batch(df, batch_id, output_path, checkpoint), "update", once)
 
 
 def customer_rfm_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint: str,
-                        snapshot: dt.date, file_glob: str | None = None, once: bool = True):
+                        snapshot: dt.date, file_glob: str | None = None, once: bool = True, batch_bytes: int | None = None):
     """Keep per-customer recency, frequency and monetary value at ``snapshot`` current."""
-    records = read_stream(spark, source_dir, schemas.TRANSACTIONS, file_glob)
+    records = read_stream(spark, source_dir, schemas.TRANSACTIONS, file_glob, batch_bytes)
     state = (records.where(F.col(KEY).isNotNull()).groupBy(KEY)
              .agg(F.max("TransactionStartTime").alias("last_start"),
                   F.count(F.lit(1)).alias("Frequency"),
@@ -69,13 +71,13 @@ def customer_rfm_stream(spark: SparkSession, source_dir: str, output_path: str,
 
 
 def upsert_transactions_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint: str,
-                               file_glob: str | None = None, once: bool = True):
+                               file_glob: str | None = None, once: bool = True, batch_bytes: int | None = None):
     """Collect payment records, of which :func:`latest_payments` reads the latest version of each.
 
     Each micro-batch is reduced to its latest record per id and written; as the latest
     ReceivedAt wins, replaying records changes nothing.
     """
-    records = read_stream(spark, source_dir, schemas.TRANSACTIONS, file_glob)
+    records = read_stream(spark, source_dir, schemas.TRANSACTIONS, file_glob, batch_bytes)
     return _run(records, checkpoint, lambda df, batch_id: write_batch(latest_per_key(df), batch_id, output_path, checkpoint),
                 "append", once)
 
@@ -86,7 +88,7 @@ def latest_payments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def score_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint: str,
-                 model: RegisteredModel, file_glob: str | None = None, once: bool = True):
+                 model: RegisteredModel, file_glob: str | None = None, once: bool = True, batch_bytes: int | None = None):
     """Score requests as they arrive with a model loaded once at start.
 
     The state store keeps each request's earliest delivery; a micro-batch
@@ -94,7 +96,7 @@ def score_stream(spark: SparkSession, source_dir: str, output_path: str, checkpo
     RequestId counts, so a retry never adds a row and a delayed original delivery
     replaces its earlier-seen retry.  These rows equal batch scoring.
     """
-    requests = read_stream(spark, source_dir, schemas.SCORE_REQUESTS, file_glob)
+    requests = read_stream(spark, source_dir, schemas.SCORE_REQUESTS, file_glob, batch_bytes)
     first = (requests.groupBy("RequestId")
              .agg(F.min(F.struct("ReceivedAt", "CustomerId", "features")).alias("first"))
              .select("RequestId", "first.ReceivedAt", "first.CustomerId", "first.features"))
@@ -114,9 +116,9 @@ def score_stream(spark: SparkSession, source_dir: str, output_path: str, checkpo
 
 
 def label_runs_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint: str,
-                      file_glob: str | None = None, once: bool = True):
+                      file_glob: str | None = None, once: bool = True, batch_bytes: int | None = None):
     """Collect labelling runs as they land; :func:`latest_labels` reads the current label per customer."""
-    runs = read_stream(spark, source_dir, schemas.RISK_LABEL_RUNS, file_glob)
+    runs = read_stream(spark, source_dir, schemas.RISK_LABEL_RUNS, file_glob, batch_bytes)
     return _run(runs, checkpoint, lambda df, batch_id: write_batch(df, batch_id, output_path, checkpoint), "append", once)
 
 

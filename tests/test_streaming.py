@@ -7,6 +7,7 @@ from riskweave import schemas
 from riskweave.operators import customers as cust
 from riskweave.operators import scoring as sc
 from riskweave.operators.ingest import latest_per_key
+from riskweave.plans import streams
 from riskweave.streaming import jobs
 from riskweave.streaming.batches import latest_rows, write_batch
 from tests.helpers import rows_of, ts, txns_df
@@ -137,3 +138,9 @@ def test_scoring_goes_on_after_a_crash_within_a_batch(spark, scratch, monkeypatc
     jobs.score_stream(spark, source, out, ck, model, file_glob="part-*.parquet")
     assert seen == [0, 1, 1, 2, 3]
     assert rows_of(latest_rows(spark, out, "RequestId")) == rows_of(sc.score_requests(requests, model))
+
+
+def test_aggregates_stream_from_a_table_of_several_files(spark, scratch):
+    records = payments(spark, 0, 200)
+    records.repartition(3).write.parquet(os.path.join(scratch, "transactions.parquet"))
+    assert rows_of(streams.customer_aggregates_stream(spark, scratch), 12) == rows_of(cust.customer_aggregates(records), 12)
