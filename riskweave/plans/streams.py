@@ -38,7 +38,7 @@ def customer_aggregates_stream(spark: SparkSession, tables_dir: str) -> DataFram
 def customer_rfm_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-customer RFM at the snapshot kept current from the streamed transactions."""
     table, checkpoint = _folders(spark, "customer_rfm_stream")
-    jobs.customer_rfm_stream(spark, tables_dir, table, checkpoint, SNAPSHOT, file_glob="transactions.parquet")
+    jobs.customer_rfm_stream(spark, stream_path(tables_dir, "transactions"), table, checkpoint, SNAPSHOT, batch_bytes=BATCH_BYTES)
     return latest_rows(spark, table, "CustomerId")
 
 

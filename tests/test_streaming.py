@@ -144,3 +144,9 @@ def test_aggregates_stream_from_a_table_of_several_files(spark, scratch):
     records = payments(spark, 0, 200)
     records.repartition(3).write.parquet(os.path.join(scratch, "transactions.parquet"))
     assert rows_of(streams.customer_aggregates_stream(spark, scratch), 12) == rows_of(cust.customer_aggregates(records), 12)
+
+
+def test_rfm_stream_from_a_table_of_several_files(spark, scratch):
+    records = payments(spark, 0, 200)
+    records.repartition(3).write.parquet(os.path.join(scratch, "transactions.parquet"))
+    assert rows_of(streams.customer_rfm_stream(spark, scratch), 12) == rows_of(cust.customer_rfm(records, streams.SNAPSHOT), 12)
