@@ -53,5 +53,5 @@ def score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed scoring requests scored once each with the production model."""
     model = production_model(read_table(spark, tables_dir, "model_registry"))
     table, checkpoint = _folders(spark, "score_stream")
-    jobs.score_stream(spark, tables_dir, table, checkpoint, model, file_glob="score_requests.parquet")
+    jobs.score_stream(spark, stream_path(tables_dir, "score_requests"), table, checkpoint, model, batch_bytes=BATCH_BYTES)
     return latest_rows(spark, table, "RequestId")

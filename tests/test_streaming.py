@@ -150,3 +150,13 @@ def test_rfm_stream_from_a_table_of_several_files(spark, scratch):
     records = payments(spark, 0, 200)
     records.repartition(3).write.parquet(os.path.join(scratch, "transactions.parquet"))
     assert rows_of(streams.customer_rfm_stream(spark, scratch), 12) == rows_of(cust.customer_rfm(records, streams.SNAPSHOT), 12)
+
+
+def test_score_stream_from_a_table_of_several_files(spark, scratch, monkeypatch):
+    requests = spark.createDataFrame([(i % 70, ts(2025, 7, 1) + dt.timedelta(seconds=(i * 37) % 90), i % 9, [float(i % 7)])
+                                      for i in range(120)], schemas.SCORE_REQUESTS)
+    requests.repartition(3).write.parquet(os.path.join(scratch, "score_requests.parquet"))
+    model = sc.RegisteredModel(2, "Production", ("a",), (0.3,), -0.1)
+    monkeypatch.setattr(streams, "read_table", lambda *_: None)
+    monkeypatch.setattr(streams, "production_model", lambda _: model)
+    assert rows_of(streams.score_stream(spark, scratch)) == rows_of(sc.score_requests(requests, model))
