@@ -45,7 +45,7 @@ def customer_rfm_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_transactions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest delivered version of every payment, upserted from the stream."""
     table, checkpoint = _folders(spark, "upsert_transactions_stream")
-    jobs.upsert_transactions_stream(spark, tables_dir, table, checkpoint, file_glob="transactions.parquet")
+    jobs.upsert_transactions_stream(spark, stream_path(tables_dir, "transactions"), table, checkpoint, batch_bytes=BATCH_BYTES)
     return jobs.latest_payments(spark, table)
 
 

@@ -160,3 +160,9 @@ def test_score_stream_from_a_table_of_several_files(spark, scratch, monkeypatch)
     monkeypatch.setattr(streams, "read_table", lambda *_: None)
     monkeypatch.setattr(streams, "production_model", lambda _: model)
     assert rows_of(streams.score_stream(spark, scratch)) == rows_of(sc.score_requests(requests, model))
+
+
+def test_upsert_stream_from_a_table_of_several_files(spark, scratch):
+    records = payments(spark, 0, 200)
+    records.repartition(3).write.parquet(os.path.join(scratch, "transactions.parquet"))
+    assert rows_of(streams.upsert_transactions_stream(spark, scratch)) == rows_of(latest_per_key(records))
