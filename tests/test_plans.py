@@ -1,5 +1,7 @@
 """Physical plans of the row-level jobs: built-in expressions only, pushdown and partial aggregation."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +92,7 @@ def test_labelling_joins_split_a_heavy_customer(spark, split_early, sf001, job):
     joined = labelled_rows(txns, runs) if job == "training rows" else labelled_transactions(txns)
     joined.collect()
     assert "skew=true" in plan_text(joined)
+
+
+def test_attaching_aggregates_sorts_no_payments(spark, split_early, sf001):
+    assert "Sort" not in plan_text(customers.attach_aggregates(spark, sf001))
