@@ -96,3 +96,8 @@ def test_labelling_joins_split_a_heavy_customer(spark, split_early, sf001, job):
 
 def test_attaching_aggregates_sorts_no_payments(spark, split_early, sf001):
     assert "Sort" not in plan_text(customers.attach_aggregates(spark, sf001))
+
+
+def test_attaching_labels_sorts_no_payments(spark, split_early, sf001):
+    text = plan_text(labels.attach_risk_label(spark, sf001))
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
