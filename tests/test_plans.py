@@ -101,3 +101,8 @@ def test_attaching_aggregates_sorts_no_payments(spark, split_early, sf001):
 def test_attaching_labels_sorts_no_payments(spark, split_early, sf001):
     text = plan_text(labels.attach_risk_label(spark, sf001))
     assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_labelled_table_sorts_no_payments(spark, split_early, sf001):
+    text = plan_text(labelled_transactions(read_table(spark, sf001, "transactions")))
+    assert re.findall(r"\w+Join", text)[0] == "ShuffledHashJoin"  # the joins below it are those of customers
