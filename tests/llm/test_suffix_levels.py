@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from riskweave.llm import suffix_levels
-from riskweave.llm.suffix_levels import SuffixLevels, repeated_bytes, runs_of
+from riskweave.llm.suffix_levels import CONTESTED, SuffixLevels, _compare_runs, _to_send, repeated_bytes, runs_of
 
 
 def brute_force(texts, size=50):
@@ -71,6 +71,15 @@ def test_every_window_lies_in_one_run():
     assert (np.concatenate([np.arange(r["first"], r["first"] + r["windows"]) for r in runs]) == np.arange(4951)).all()
 
 
+@pytest.mark.parametrize("shared, compared", [(30, False), (50, True)])
+def test_only_runs_that_may_share_a_window_are_compared(shared, compared):
+    pick = random.Random(7)
+    phrase = pick.randbytes(shared)
+    sent = [_to_send(doc, pick.randbytes(200) + phrase + pick.randbytes(200), 50)[1] for doc in range(40)]
+    docs, answers = _compare_runs(np.concatenate(sent), np.zeros(0, np.uint64))
+    assert set(docs[answers["kind"] == CONTESTED]) == (set(range(40)) if compared else set())
+
+
 def test_levels_grow_geometrically():
     index, pick = SuffixLevels(50), np.random.default_rng(2)
     for doc in range(16):
