@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.columns import linear_score
+from riskweave.operators.counted_forests import CountedForestModel
 from riskweave.operators.forests import node_table
 from riskweave.operators.scoring import RegisteredModel
 from riskweave.session import written
@@ -53,16 +54,16 @@ def with_effects(model: PipelineModel, rows: DataFrame, features: Sequence[str])
     effect is the sum of the changes at its splits, averaged over the trees.
     """
     filled, last = model.stages[0].transform(rows), model.stages[-1]
-    if not isinstance(last, RandomForestClassificationModel):
+    if not isinstance(last, (CountedForestModel, RandomForestClassificationModel)):
         columns = [F.col(c) for c in features]
         return filled.withColumns({"effects": F.array(*[F.lit(w) * c for w, c in zip(last.weights, columns)]),
                                    "score": linear_score(columns, last.weights, last.bias)})
-    sent = rows.sparkSession.sparkContext.broadcast(node_table(last))
+    sent = rows.sparkSession.sparkContext.broadcast(last.trees() if isinstance(last, CountedForestModel) else node_table(last))
 
     @F.pandas_udf("struct<effects: array<double>, score: double>")
     def walk(*columns: pd.Series) -> pd.DataFrame:
-        x, table = pd.concat(columns, axis=1).to_numpy(float), sent.value
-        return pd.DataFrame({"effects": list(table.effects(x)), "score": table.probabilities(x, [(len(table.roots), table.depth)])[:, 0]})
+        x = pd.concat(columns, axis=1).to_numpy(float)
+        return pd.DataFrame({"effects": list(sent.value.effects(x)), "score": sent.value.scores(x)})
 
     return filled.withColumn("_walk", walk(*[F.col(c).cast("double") for c in features])).select(
         *filled.columns, "_walk.effects", "_walk.score")
