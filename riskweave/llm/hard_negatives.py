op13_hard_negatives: anchors are scored in blocks of 64

Symptom: searching hard negatives took 958 CPU seconds per GB over 51,282 vectors, 813 of them in Python.
Evidence: the stage that searches negatives took 15 of about 20 task seconds. For every anchor it copied the look-up places of all rows and fetched each subset sum alone.
Fix: the subset sums of 64 anchors lie side by side, so one look-up of a row's byte serves all of them; scores are 32-bit where they fit. Rows below an anchor's kept rows are passed over early.
Effect: at 0.6 GB of input CPU 397 -> 189 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 8402 -> 790 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 341 -> 20 s, peak JVM execution memory of a task 73 -> 73 MB; with hot keys, at 0.6 GB of input CPU 285 -> 171 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -24,6 +24,10 @@ from riskweave.session import shuffle_partitions, written
 ANCHORS_PER_PASS = 8192
 #: Scaled components have to be smaller, so that scores of up to 8,000 components are exact.
 LARGEST = 2 ** 20
+#: Anchors whose scores are looked up together.
+ANCHORS_AT_ONCE = 64
+#: The band of scores, in hundredths, that holds all of them.
+ANY_SCORE = (-2 ** 62, 2 ** 62)
 
 
 def pack_planes(values: np.ndarray, planes: int) -> np.ndarray:
@@ -51,16 +55,23 @@ def subset_sums(anchor: np.ndarray) -> np.ndarray:
     return anchor.reshape(-1, 8) @ subsets.T.astype(np.int64)
 
 
-class _Scorer:
-    """Scores of one batch of packed rows."""
+def block_scores(packed: np.ndarray, planes: int, anchors: np.ndarray) -> np.ndarray:
+    """Scores of packed rows (down) with the integers of anchors (across).
 
-    def __init__(self, packed: np.ndarray, planes: int):
-        groups = packed.shape[1] // planes
-        self.places = packed.astype(np.intp) + np.tile(np.arange(groups) * 256, planes)
-        self.shifts = np.repeat(_weights(planes), groups).astype(np.float64)
-
-    def __call__(self, sums: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return (sums.ravel().take(self.places[rows]) @ self.shifts).astype(np.int64)
+    The anchors' subset sums lie side by side, so each byte of a row is looked up once for all anchors.
+    """
+    narrow = anchors.shape[1] << 2 * planes - 2 < 2 ** 31
+    sums = subset_sums(anchors).reshape(len(anchors), -1, 256).transpose(1, 2, 0)
+    sums = np.ascontiguousarray(sums, np.int32 if narrow else np.int64)
+    places = np.ascontiguousarray(packed.T).reshape(planes, len(sums), -1)
+    total = np.zeros((len(packed), len(anchors)), sums.dtype)
+    for plane in reversed(range(planes)):
+        total *= 2
+        for group, place in zip(sums, places[plane]):
+            total += group.take(place, axis=0)
+        if plane == planes - 1:  # the highest plane counts as negative
+            total *= -1
+    return total
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, n: int) -> np.ndarray:
@@ -77,31 +88,44 @@ _FOUND = "anchor_id long, slot int, id long, score long"
 
 def _search(packed: DataFrame, anchors: dict, planes: int, keep: int, bands: dict | None) -> DataFrame:
     """Per anchor, the best rows of its label, or the best of other labels in each of its score bands."""
+    slots = dict.fromkeys(anchors, [ANY_SCORE]) if bands is None else bands
+    wanted = sorted(slots, key=lambda a: anchors[a][0])  # blocks then have few labels
+    blocks = [wanted[i:i + ANCHORS_AT_ONCE] for i in range(0, len(wanted), ANCHORS_AT_ONCE)]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        tables = {a: subset_sums(v) for a, (_, v) in anchors.items()} if len(anchors) <= 512 else None
+        lows = {a: [low for low, _ in slots[a]] for a in wanted}  # raised once better rows are kept
         for batch in batches:
             if not batch.num_rows:
                 continue
             ids, labels = batch["id"].to_numpy(), batch["label"].to_numpy()
             rows = np.frombuffer(b"".join(batch["planes"].to_pylist()), np.uint8).reshape(len(ids), -1)
-            scorer = _Scorer(rows, planes)
-            alike = {label: np.flatnonzero((labels == label) == (bands is None)) for label in {a[0] for a in anchors.values()}}
-            for anchor, (label, values) in anchors.items():
-                if not len(alike[label]) or bands is not None and anchor not in bands:
-                    continue
-                scores = scorer(tables[anchor] if tables else subset_sums(values), alike[label])
-                others = ids[alike[label]]
-                for slot, (low, high) in enumerate([(None, None)] if bands is None else bands[anchor]):
-                    fits = others != anchor if low is None else (100 * scores >= low) & (100 * scores <= high)
-                    at = np.flatnonzero(fits)
-                    if len(at):
-                        s, i = scores[at], others[at]
-                        if (anchor, slot) in kept:
-                            s, i = np.append(kept[anchor, slot][0], s), np.append(kept[anchor, slot][1], i)
-                        best = _best(s, i, keep)
-                        kept[anchor, slot] = s[best], i[best]
+            for block in blocks:
+                own = {anchors[a][0] for a in block}
+                if bands is None:
+                    among = np.flatnonzero(np.isin(labels, [*own]))
+                else:
+                    among = np.flatnonzero(labels != min(own)) if len(own) == 1 else np.arange(len(ids))
+                found = block_scores(rows[among], planes, np.stack([anchors[a][1] for a in block]))
+                useful = found >= np.array([-(-min(lows[a]) // 100) for a in block])
+                for column, anchor in enumerate(block):
+                    at = np.flatnonzero(useful[:, column])
+                    at = at[(labels[among[at]] == anchors[anchor][0]) == (bands is None)]
+                    if bands is None:
+                        at = at[ids[among[at]] != anchor]
+                    if not len(at):
+                        continue
+                    hits, others = found[at, column].astype(np.int64), ids[among[at]]
+                    for slot, (_, high) in enumerate(slots[anchor]):
+                        fits = (100 * hits >= lows[anchor][slot]) & (100 * hits <= high)
+                        if fits.any():
+                            s, i = hits[fits], others[fits]
+                            if (anchor, slot) in kept:
+                                s, i = np.append(kept[anchor, slot][0], s), np.append(kept[anchor, slot][1], i)
+                            best = _best(s, i, keep)
+                            kept[anchor, slot] = s[best], i[best]
+                            if len(best) == keep:
+                                lows[anchor][slot] = 100 * int(s[best[-1]])
         if kept:
             sizes = [len(s) for s, _ in kept.values()]
             yield pa.RecordBatch.from_arrays([

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskweave.llm.hard_negatives import hard_negatives, pack_planes, subset_sums, unpack_planes
+from riskweave.llm.hard_negatives import block_scores, hard_negatives, pack_planes, subset_sums, unpack_planes
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score long"
 
@@ -52,3 +52,21 @@ def test_subset_sums_give_the_inner_product():
     sums, planes = subset_sums(values[0]), packed[3].reshape(10, 2)
     looked_up = sum((-1 if p == 9 else 1) * sum(int(sums[g, planes[p, g]]) for g in range(2)) * 2 ** p for p in range(10))
     assert looked_up == values[0] @ values[3]
+
+
+@pytest.mark.parametrize("planes", [1, 10, 20])
+def test_one_look_up_scores_a_block_of_anchors(planes):
+    values = np.random.default_rng(2).integers(-2 ** (planes - 1), 2 ** (planes - 1), (30, 24))
+    found = block_scores(pack_planes(values, planes), planes, values[:7])
+    assert (found == values @ values[:7].T).all()
+    assert found.itemsize == (8 if planes == 20 else 4)  # wider only for scores that need it
+    assert block_scores(pack_planes(values, planes)[:0], planes, values[:7]).shape == (0, 7)
+
+
+def test_repeated_rows_take_a_place_each(spark):
+    rows = [(5, [1.0], 1, 0)] * 2 + [(6, [1.0], 1, 0)] * 2 + [(7, [0.75], 2, 0)] * 2 + [(5, [0.5], 2, 0), (8, [0.5], None, 0)]
+    table = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    got = sorted(tuple(r) for r in hard_negatives(table, F.col("vec_id") == 5).collect())
+    product = 256 * 256
+    assert got == sorted([(5, 6, 1, 7, product, product * 3 // 4), (5, 6, 2, 7, product, product * 3 // 4),
+                          (5, 6, 3, 5, product, product // 2)] * 2)
