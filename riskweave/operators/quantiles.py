summary_statistics: exact quantiles scan all columns together

Symptom: exact quartiles of ten columns read 55,026,000 rows of a table that has 2,038,000.
Evidence: counting values around the pivots scanned the table once per column (80 tasks), and looking between pivots once per wanted rank (128 tasks).
Fix: one scan counts the values around up to 50 pivots of any columns, and one scan fetches the values of all intervals.
Effect: at 1 GB of input CPU 462 -> 427 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.52 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 1445 -> 1527 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 21.81 -> 15.17 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 498 -> 446 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.53 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -20,8 +20,9 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ from riskweave.session import ensure_checkpoint_dir
 ACCURACY = 10_000
 #: Values between two pivots that are fetched rather than searched further.
 FETCHED = 10_000
+#: Pivots counted in one scan, with two counts each: Spark compiles steps of up to 100 columns (``spark.sql.codegen.maxFields``).
+PIVOTS_PER_SCAN = 50
 #: Ranks at which the values between two pivots are sampled for the next ones.
 _STEPS = 1000
 _GRID = [i / _STEPS for i in range(_STEPS + 1)]
@@ -40,34 +43,20 @@ _GRID = [i / _STEPS for i in range(_STEPS + 1)]
 
 @dataclass
 class _Rank:
-    """A wanted rank; once counted, its value lies strictly between ``low`` and ``high``."""
+    """A wanted rank; once counted, its value lies strictly between ``low`` and ``high``, where given."""
 
     column: int
     rank: int
-    fraction: float
     pivots: list[float]
-    low: float = -math.inf
-    high: float = math.inf
+    low: float | None = None
+    high: float | None = None
     value: float | None = None
     before: int = 0  #: values up to ``low``
     inside: int = 0  #: values between ``low`` and ``high``
-    following: float | None = None  #: the first value from ``high`` on
 
-    def settle(self, value: float, following: float) -> None:
-        self.value = value if following == value else value + (following - value) * self.fraction
-
-
-@dataclass
-class _Slots:
-    """Counts of one column: slot 2i lies below pivot i, slot 2i + 1 is pivot i itself."""
-
-    pivots: list[float]
-    rows: list = field(default_factory=list)
-
-    def interval(self, slot: int) -> tuple[float, float]:
-        i = slot // 2
-        return (self.pivots[i - 1] if i else -math.inf,
-                self.pivots[i] if i < len(self.pivots) else math.inf)
+    @property
+    def interval(self) -> tuple[int, float | None, float | None]:
+        return self.column, self.low, self.high
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
@@ -89,85 +78,92 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     first = values.agg(F.count(F.lit(1)), *aggs, *[e.alias(f"extra_{k}") for k, e in extra.items()]).first()
     extra.update({k: first[f"extra_{k}"] for k in extra})
 
-    ranks: dict[str, list[_Rank]] = {}
-    for i, c in enumerate(columns):
-        places = [q * (first[f"n{i}"] - 1) for q in probs] if first[f"n{i}"] else []
-        ranks[c] = [_Rank(i, math.floor(p), p - math.floor(p), first[f"p{i}"][2 * k:2 * k + 2])
-                    for k, p in enumerate(places)]
-    pending = [r for rs in ranks.values() for r in rs]
+    # A quantile lies between the values of two ranks, which mostly share their pivots.
+    ranks: dict[tuple[int, int], _Rank] = {}
+    for i in range(len(columns)):
+        for k, q in enumerate(probs if first[f"n{i}"] else ()):
+            lower = math.floor(q * (first[f"n{i}"] - 1))
+            for rank in (lower, min(lower + 1, first[f"n{i}"] - 1)):
+                ranks.setdefault((i, rank), _Rank(i, rank, [])).pivots += first[f"p{i}"][2 * k:2 * k + 2]
+    pending = [*ranks.values()]
     while pending:
-        slots = _count_slots(values, pending)
+        counts = _count(values, pending)
         for r in pending:
-            _advance(r, slots[r.column])
+            _advance(r, counts[r.column], first[f"n{r.column}"])
         pending = [r for r in pending if r.value is None]
         _fetch(values, [r for r in pending if r.inside <= FETCHED])
         pending = [r for r in pending if r.value is None]
         _sample(values, pending, accuracy)
-    return {c: (first[f"n{i}"], [r.value for r in ranks[c]] or [None] * len(probs))
-            for i, c in enumerate(columns)}
-
-
-def _count_slots(values: DataFrame, pending: list[_Rank]) -> dict[int, _Slots]:
-    """Count each column's values per slot."""
-    by_column = defaultdict(list)
-    for r in pending:
-        by_column[r.column].append(r)
-    slots, branches = {}, []
-    for column, ranks in by_column.items():
-        found = slots[column] = _Slots(sorted({b for r in ranks for b in (*r.pivots, r.low, r.high)}))
-        v = F.col(f"_v{column}")
-        slot = reduce(lambda a, b: a + b, [(v >= p).cast("int") + (v > p).cast("int") for p in found.pivots], F.lit(0))
-        # One narrow branch per column: its scan reads only that column.
-        branches.append(values.where(v.isNotNull()).select(F.lit(column).alias("column"), slot.alias("slot"), v.alias("v")))
-    counts = (reduce(DataFrame.unionAll, branches).groupBy("column", "slot")
-              .agg(F.count(F.lit(1)).alias("rows"), F.min("v").alias("least")))
-    for row in counts.orderBy("column", "slot").collect():
-        slots[row["column"]].rows.append(row)
-    return slots
 
+    def quantile(i: int, n: int, q: float) -> float:
+        lower = math.floor(q * (n - 1))
+        value, following = ranks[i, lower].value, ranks[i, min(lower + 1, n - 1)].value
+        return value if following == value else value + (following - value) * (q * (n - 1) - lower)
 
-def _advance(r: _Rank, slots: _Slots) -> None:
+    return {c: (n, [quantile(i, n, q) if n else None for q in probs])
+            for i, c in enumerate(columns) for n in (first[f"n{i}"],)}
+
+
+def _count(values: DataFrame, pending: list[_Rank]) -> dict[int, list[tuple[float, int, int]]]:
+    """Per column its pivots in order, each with the number of values below it and up to it."""
+    pivots = sorted({(r.column, p) for r in pending for p in (*r.pivots, r.low, r.high) if p is not None})
+    scans = []
+    for start in range(0, len(pivots), PIVOTS_PER_SCAN):
+        parts = [F.count_if(x) for c, p in pivots[start:start + PIVOTS_PER_SCAN]
+                 for x in (F.col(f"_v{c}") < p, F.col(f"_v{c}") <= p)]
+        scans.append(values.agg(F.array(*parts).alias("counts")).select(F.lit(start).alias("start"), "counts"))
+    found = [n for row in sorted(reduce(DataFrame.unionAll, scans).collect()) for n in row["counts"]]
+    counts = defaultdict(list)
+    for (column, pivot), below, upto in zip(pivots, found[::2], found[1::2]):
+        counts[column].append((pivot, below, upto))
+    return counts
+
+
+def _advance(r: _Rank, counts: list[tuple[float, int, int]], n: int) -> None:
     """Read the rank's value off the counts, or go on within the interval that holds it."""
-    before = 0
-    for i, row in enumerate(slots.rows):
-        if before + row["rows"] > r.rank:
-            break
-        before += row["rows"]
-    following = slots.rows[i + 1]["least"] if i + 1 < len(slots.rows) else None
-    if row["slot"] % 2:
-        last = r.rank + 1 == before + row["rows"]
-        r.settle(row["least"], following if last and following is not None else row["least"])
-        return
-    r.low, r.high = slots.interval(row["slot"])
-    r.before, r.inside, r.following = before, row["rows"], following
+    for pivot, below, upto in (*counts, (None, n, n)):
+        if r.rank < below:
+            r.high, r.inside = pivot, below - r.before
+            return
+        if r.rank < upto:
+            r.value = pivot
+            return
+        r.low, r.before = pivot, upto
 
 
 def _between(values: DataFrame, ranks: list[_Rank]) -> DataFrame:
-    """The values in the interval of each rank, named by its place in ``ranks``."""
-    return reduce(DataFrame.unionAll, [
-        values.where((F.col(f"_v{r.column}") > r.low) & (F.col(f"_v{r.column}") < r.high))
-        .select(F.lit(k).alias("rank"), F.col(f"_v{r.column}").alias("v")) for k, r in enumerate(ranks)])
+    """The values in the intervals of the ranks, each interval named by its ``column``, ``low`` and ``high``; in one scan."""
+    inside, found = [], []
+    for column, low, high in {r.interval for r in ranks}:
+        v = F.col(f"_v{column}")
+        inside.append(v.isNotNull() & (F.lit(True) if low is None else v > low) & (F.lit(True) if high is None else v < high))
+        names = [F.lit(x).cast(kind).alias(name) for x, kind, name in
+                 ((column, "int", "column"), (low, "double", "low"), (high, "double", "high"))]
+        found.append(F.when(inside[-1], F.struct(*names, v.alias("v"))))
+    return values.where(reduce(or_, inside)).select(F.inline(F.array_compact(F.array(*found))))
 
 
 def _fetch(values: DataFrame, ranks: list[_Rank]) -> None:
     """Settle ranks whose intervals hold few values by looking at these."""
     found = defaultdict(list)
-    for row in _between(values, ranks).collect() if ranks else ():
-        found[row["rank"]].append(row["v"])
-    for k, r in enumerate(ranks):
-        near = [*sorted(found[k]), r.following][r.rank - r.before:][:2]
-        r.settle(near[0], near[0] if near[1] is None else near[1])
+    for *interval, v in _between(values, ranks).collect() if ranks else ():
+        found[tuple(interval)].append(v)
+    for inside in found.values():
+        inside.sort()
+    for r in ranks:
+        r.value = found[r.interval][r.rank - r.before]
 
 
 def _sample(values: DataFrame, ranks: list[_Rank], accuracy: int) -> None:
     """Choose new pivots close to each rank within its interval."""
     if not ranks:
         return
-    grid = F.percentile_approx("v", _GRID, accuracy).alias("sample")
-    for row in _between(values, ranks).groupBy("rank").agg(grid).collect():
-        r = ranks[row["rank"]]
+    grid = F.percentile_approx("v", _GRID, accuracy)
+    samples = {tuple(interval): sample
+               for *interval, sample in _between(values, ranks).groupBy("column", "low", "high").agg(grid).collect()}
+    for r in ranks:
         step = (r.rank - r.before + 1) * _STEPS // r.inside
-        r.pivots = sorted({row["sample"][min(_STEPS, max(0, step + d))] for d in (-1, 0, 1, 2)})
+        r.pivots = sorted({samples[r.interval][min(_STEPS, max(0, step + d))] for d in (-1, 0, 1, 2)})
 
 
 def grouped_quantiles(df: DataFrame, column: str, probs: Sequence[float], groups: Sequence[str]) -> DataFrame:

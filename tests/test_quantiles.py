@@ -2,6 +2,7 @@ import math
 
 import pytest
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 
 from riskweave.operators.quantiles import exact_quantiles, grouped_quantiles
 
@@ -54,6 +55,30 @@ def test_ranks_around_a_heavy_value(spark, accuracy, rank, monkeypatch):
     assert n == len(HEAVY) and got == pytest.approx(interpolated(HEAVY, q), rel=1e-12)
 
 
+def test_columns_share_their_scans(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    names = ["a", "b", "c"]
+    df = spark.range(1000).selectExpr("double(id) a", "double(id % 7) b", "double(7 * id) c")
+    got = exact_quantiles(df.mapInArrow(counted, df.schema), names, [0.25, 0.5, 0.75], accuracy=50)
+    assert got["a"] == (1000, [249.75, 499.5, 749.25]) and got["b"] == (1000, [1.0, 3.0, 5.0])
+    assert read.value == 3 * 1000  # one scan each for pivots, counts and the values between them
+
+
+def test_many_columns_and_infinite_values(spark):
+    values = [-math.inf, -math.inf, *map(float, range(9)), math.inf, math.inf, math.inf, None, math.nan]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(3)
+    df = df.select(*[(F.col("x") + i).alias(f"x{i}") for i in range(30)], F.lit(None).cast("double").alias("none"))
+    got = exact_quantiles(df, df.columns, [0.0, 0.5, 1.0])
+    assert got.pop("none") == (0, [None] * 3)
+    assert got == {f"x{i}": (14, [-math.inf, i + 4.5, math.inf]) for i in range(30)}
+
+
 def test_heavy_values_per_group(spark):
     rows = [("a", v) for v in HEAVY] + [(None, -v) for v in HEAVY] + [("b", 1.0), ("c", None)]
     probs = [0.0, 299.5 / 1498, 0.5, 999.5 / 1498, 1.0]
